@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from harbourline.plans import gold, silver
+from harbourline.plans import gold, marts, silver
 from harbourline.sources import storage
 from harbourline.sources.raw import RawTables
 
@@ -140,4 +140,43 @@ def lga_monthly_metrics(spark: SparkSession, raw_dir: str) -> DataFrame:
     return storage.write_table(metrics, storage.new_run_dir(spark, "lga_monthly_metrics"))
 
 
+# --------------------------------------------------------------------------- marts
+
+
+def neighbourhood_mart(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Neighbourhood mart, published as a view named ``neighbourhood_mart``."""
+    mart = marts.neighbourhood_mart(build_fact(RawTables(spark, raw_dir)))
+    return storage.publish(mart, "neighbourhood_mart", kind="view")
+
+
+def property_type_mart(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Property and room type mart, published as a view named ``property_type_mart``."""
+    mart = marts.property_type_mart(build_fact(RawTables(spark, raw_dir)))
+    return storage.publish(mart, "property_type_mart", kind="view")
+
+
+def host_lga_mart(spark: SparkSession, raw_dir: str) -> DataFrame:
+    raw = RawTables(spark, raw_dir)
+    return marts.host_lga_mart(build_fact(raw), silver.staged_suburbs(raw.suburbs))
+
+
+def price_by_area(spark: SparkSession, raw_dir: str) -> DataFrame:
+    raw = RawTables(spark, raw_dir)
+    return marts.price_by_area(
+        build_fact(raw),
+        gold.suburb_dimension(silver.staged_suburbs(raw.suburbs)),
+        gold.lga_dimension(silver.staged_lga_codes(raw.lga_codes)),
+    )
+
+
+def review_trends(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return marts.review_trends(build_fact(RawTables(spark, raw_dir)))
+
+
+def top_hosts(spark: SparkSession, raw_dir: str) -> DataFrame:
+    raw = RawTables(spark, raw_dir)
+    staged = silver.staged_listings(raw.listings)
+    return marts.top_hosts(build_fact(raw, staged), silver.host_lookup(staged))
+
+
 __all__ = [name for name in dir() if not name.startswith("_") and name not in {"DataFrame", "SparkSession", "F"}]
