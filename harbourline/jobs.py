@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from harbourline.plans import gold, marts, silver
+from harbourline.plans import analyses, gold, marts, silver
 from harbourline.sources import storage
 from harbourline.sources.raw import RawTables
 
@@ -179,4 +179,40 @@ def top_hosts(spark: SparkSession, raw_dir: str) -> DataFrame:
     return marts.top_hosts(build_fact(raw, staged), silver.host_lookup(staged))
 
 
+# --------------------------------------------------------------------------- analyses
+
+
+def _demographics(raw: RawTables) -> DataFrame:
+    return silver.lga_demographics(silver.canonical_lga_codes(raw.lga_codes), silver.census_medians(raw.census_g02))
+
+
+def lga_extremes_profile(spark: SparkSession, raw_dir: str) -> DataFrame:
+    raw = RawTables(spark, raw_dir)
+    return analyses.lga_extremes_profile(build_metrics(raw), _demographics(raw))
+
+
+def lga_growth_ranking(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return analyses.lga_growth_ranking(build_metrics(RawTables(spark, raw_dir)))
+
+
+def best_listing_type(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return analyses.best_listing_type(build_analysis(RawTables(spark, raw_dir)))
+
+
+def host_concentration(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return analyses.host_concentration(build_analysis(RawTables(spark, raw_dir)))
+
+
+def mortgage_coverage(spark: SparkSession, raw_dir: str) -> DataFrame:
+    raw = RawTables(spark, raw_dir)
+    return analyses.mortgage_coverage(
+        build_analysis(raw), silver.canonical_lga_codes(raw.lga_codes), silver.census_medians(raw.census_g02)
+    )
+
+
+def age_revenue_correlation(spark: SparkSession, raw_dir: str) -> DataFrame:
+    raw = RawTables(spark, raw_dir)
+    return analyses.age_revenue_correlation(build_metrics(raw), _demographics(raw))
+
+
 __all__ = [name for name in dir() if not name.startswith("_") and name not in {"DataFrame", "SparkSession", "F"}]
