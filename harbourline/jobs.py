@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from harbourline.plans import analyses, gold, marts, silver
+from harbourline.plans import analyses, gold, market, marts, silver
 from harbourline.sources import storage
 from harbourline.sources.raw import RawTables
 
@@ -215,4 +215,50 @@ def age_revenue_correlation(spark: SparkSession, raw_dir: str) -> DataFrame:
     return analyses.age_revenue_correlation(build_metrics(raw), _demographics(raw))
 
 
+# --------------------------------------------------------------------------- market monitoring
+
+
+def area_price_percentiles(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return market.area_price_percentiles(build_analysis(RawTables(spark, raw_dir)))
+
+
+def approx_area_median_price(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return market.approx_area_median_price(build_analysis(RawTables(spark, raw_dir)))
+
+
+def approx_distinct_hosts(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return market.approx_distinct_hosts(_staged(spark, raw_dir))
+
+
+def monthly_top_areas(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return market.monthly_top_areas(build_metrics(RawTables(spark, raw_dir)))
+
+
+def listing_lifetimes(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return market.listing_lifetimes(_staged(spark, raw_dir))
+
+
+def listing_density_by_area(spark: SparkSession, raw_dir: str) -> DataFrame:
+    raw = RawTables(spark, raw_dir)
+    return market.listing_density_by_area(
+        build_metrics(raw), silver.canonical_lga_codes(raw.lga_codes), silver.census_population(raw.census_g01)
+    )
+
+
+def host_portfolio_monthly(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return market.host_portfolio_monthly(build_analysis(RawTables(spark, raw_dir)))
+
+
+def listing_price_changes(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return market.listing_price_changes(_staged(spark, raw_dir))
+
+
+def listing_churn_monthly(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return market.listing_churn_monthly(_staged(spark, raw_dir))
+
+
+def superhost_status_changes(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return market.superhost_status_changes(silver.typed_listings(RawTables(spark, raw_dir).listings))
+
+
 __all__ = [name for name in dir() if not name.startswith("_") and name not in {"DataFrame", "SparkSession", "F"}]
