@@ -20,6 +20,7 @@ MICROS_PER_DAY = 86_400_000_000
 
 DAY_FIRST_SHAPE = r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}\z"
 ISO_DATE_SHAPE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
+INTEGER_SHAPE = r"^ *[+-]?[0-9]+ *\z"
 
 
 def blank_to_null(c: Column) -> Column:
@@ -123,11 +124,13 @@ def area_code(c: Column) -> Column:
 
 
 def readable_long(c: Column) -> Column:
-    return F.try_cast(c, "bigint").isNotNull() & c.rlike(r"^\s*[+-]?[0-9]+\s*\z")
+    """Whole integer text (spaces around allowed) that fits 64 bits."""
+    return c.rlike(INTEGER_SHAPE) & F.trim(c).try_cast("bigint").isNotNull()
 
 
 def readable_int(c: Column) -> Column:
-    return F.try_cast(c, "int").isNotNull() & c.rlike(r"^\s*[+-]?[0-9]+\s*\z")
+    """Whole integer text (spaces around allowed) that fits 32 bits."""
+    return c.rlike(INTEGER_SHAPE) & F.trim(c).try_cast("int").isNotNull()
 
 
 def readable_decimal(c: Column, precision: int, scale: int) -> Column:

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from harbourline.plans import analyses, gold, market, marts, silver
+from harbourline.plans import analyses, audits, gold, market, marts, silver
 from harbourline.sources import storage
 from harbourline.sources.raw import RawTables
 
@@ -261,4 +261,57 @@ def superhost_status_changes(spark: SparkSession, raw_dir: str) -> DataFrame:
     return market.superhost_status_changes(silver.typed_listings(RawTables(spark, raw_dir).listings))
 
 
+# --------------------------------------------------------------------------- audits
+
+
+def bronze_row_counts(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return audits.bronze_row_counts(RawTables(spark, raw_dir))
+
+
+def payload_key_profile(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return audits.payload_key_profile(RawTables(spark, raw_dir))
+
+
+def duplicate_raw_lines(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return audits.duplicate_raw_lines(RawTables(spark, raw_dir))
+
+
+def listing_file_lateness(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return audits.listing_file_lateness(RawTables(spark, raw_dir).listings)
+
+
+def listing_preview(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return audits.listing_preview(RawTables(spark, raw_dir).listings)
+
+
+def warehouse_data_tests(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Runs the four data tests and records their results, failing or not, as a table."""
+    raw = RawTables(spark, raw_dir)
+    staged = silver.staged_listings(raw.listings)
+    results = audits.warehouse_data_tests(staged, silver.host_lookup(staged), silver.typed_listings(raw.listings))
+    return storage.write_table(results.coalesce(1), storage.new_run_dir(spark, "warehouse_data_tests"))
+
+
+def unparseable_value_quarantine(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Writes the quarantine table of unreadable raw listing values."""
+    bad = audits.unparseable_value_quarantine(RawTables(spark, raw_dir).listings)
+    return storage.write_table(bad, storage.new_run_dir(spark, "unparseable_value_quarantine"))
+
+
+def host_lookup_duplicates(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return audits.host_lookup_duplicates(silver.host_lookup(_staged(spark, raw_dir)))
+
+
+def suburb_mapping_conflicts(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return audits.suburb_mapping_conflicts(silver.staged_suburbs(RawTables(spark, raw_dir).suburbs))
+
+
+def census_code_coverage(spark: SparkSession, raw_dir: str) -> DataFrame:
+    raw = RawTables(spark, raw_dir)
+    return audits.census_code_coverage(
+        silver.canonical_lga_codes(raw.lga_codes), silver.census_population(raw.census_g01),
+        silver.census_medians(raw.census_g02),
+    )
+
+
 __all__ = [name for name in dir() if not name.startswith("_") and name not in {"DataFrame", "SparkSession", "F"}]
