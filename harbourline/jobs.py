@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from harbourline.plans import analyses, audits, gold, market, marts, silver
+from harbourline.plans import analyses, audits, gold, history, market, marts, silver
 from harbourline.sources import storage
 from harbourline.sources.raw import RawTables
 
@@ -314,4 +314,33 @@ def census_code_coverage(spark: SparkSession, raw_dir: str) -> DataFrame:
     )
 
 
+# --------------------------------------------------------------------------- history
+
+
+def _typed_with_load(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return silver.typed_listings(RawTables(spark, raw_dir).listings, keep_load=True)
+
+
+def _commit_history(spark: SparkSession, name: str, hist: DataFrame) -> DataFrame:
+    """Write the history as a whole new version of its table and return that version."""
+    table = storage.VersionedTable(spark, storage.new_run_dir(spark, name))
+    return table.commit(hist, note="backfill over all loads")
+
+
+def host_history(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return _commit_history(spark, "host_history", history.host_history(_typed_with_load(spark, raw_dir)))
+
+
+def lga_history(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return _commit_history(spark, "lga_history", history.lga_history(_typed_with_load(spark, raw_dir)))
+
+
+def suburb_history(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return _commit_history(spark, "suburb_history", history.suburb_history(_typed_with_load(spark, raw_dir)))
+
+
+def current_host_dimension(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return history.current_host_dimension(history.host_history(_typed_with_load(spark, raw_dir)))
+
+
 __all__ = [name for name in dir() if not name.startswith("_") and name not in {"DataFrame", "SparkSession", "F"}]

@@ -94,12 +94,14 @@ def staged_listings(raw_listings: DataFrame) -> DataFrame:
     return winners.withColumn("rn", F.lit(1).cast("bigint")).select(*STAGED_COLUMNS)
 
 
-def typed_listings(raw_listings: DataFrame) -> DataFrame:
+def typed_listings(raw_listings: DataFrame, keep_load: bool = False) -> DataFrame:
     """Typed silver listings from upper-case keys, one row per line with a LISTING_ID.
 
     No dedupe: repeated lines and reloads stay. ``scraped_date`` is the UTC
-    date of the load, not a date from the payload.
+    date of the load, not a date from the payload. ``keep_load=True`` also
+    carries ``ingested_at``, which the history and streaming jobs order loads by.
     """
+    load = [F.col("ingested_at")] if keep_load else []
     return raw_listings.filter(p("LISTING_ID").isNotNull()).select(
         p("LISTING_ID").cast("bigint").alias("listing_id"),
         p("HOST_ID").cast("bigint").alias("host_id"),
@@ -116,6 +118,7 @@ def typed_listings(raw_listings: DataFrame) -> DataFrame:
         read_number(p("NUMBER_OF_REVIEWS"), "int").alias("number_of_reviews"),
         read_number(p("REVIEW_SCORES_RATING"), "decimal(5,2)").alias("review_scores_rating"),
         utc_date(F.col("ingested_at")).alias("scraped_date"),
+        *load,
     )
 
 
