@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from harbourline.plans import analyses, audits, gold, history, market, marts, silver
+from harbourline.plans import analyses, audits, gold, history, incremental, market, marts, silver
 from harbourline.sources import storage
 from harbourline.sources.raw import RawTables
 
@@ -343,4 +343,23 @@ def current_host_dimension(spark: SparkSession, raw_dir: str) -> DataFrame:
     return history.current_host_dimension(history.host_history(_typed_with_load(spark, raw_dir)))
 
 
+# --------------------------------------------------------------------------- incremental
+
+
+def staged_listings_upsert(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Merges the listing loads one by one, in load order, into a stored staged table."""
+    raw = RawTables(spark, raw_dir)
+    return incremental.upsert_staged_listings(spark, raw.listings, storage.new_run_dir(spark, "staged_listings_upsert"))
+
+
+def listing_fact_month_upsert(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Applies the listing loads one by one, refreshing only the fact and mart months each changes."""
+    raw = RawTables(spark, raw_dir)
+    refresher = incremental.refresh_fact_by_month(
+        spark, raw.listings, silver.staged_suburbs(raw.suburbs), silver.staged_lga_codes(raw.lga_codes),
+        storage.new_run_dir(spark, "listing_fact_month_upsert"),
+    )
+    return refresher.fact_rows()
+
+
 __all__ = [name for name in dir() if not name.startswith("_") and name not in {"DataFrame", "SparkSession", "F"}]

@@ -38,7 +38,8 @@ def suburb_geography(suburbs: DataFrame, codes: DataFrame) -> DataFrame:
     return joined.select(F.lower("suburb_name").alias("__suburb_key"), "suburb_name", "lga_name", "lga_code")
 
 
-def listing_fact(staged: DataFrame, hosts: DataFrame, suburbs: DataFrame, codes: DataFrame) -> DataFrame:
+def listing_fact(staged: DataFrame, hosts: DataFrame, suburbs: DataFrame, codes: DataFrame,
+                 geography: DataFrame | None = None) -> DataFrame:
     """Priced staged listings with host, type, suburb and LGA lookups, one row per match.
 
     Host name and flag come from the host lookup, so a host with several name
@@ -46,13 +47,15 @@ def listing_fact(staged: DataFrame, hosts: DataFrame, suburbs: DataFrame, codes:
     and repeated code rows. The type lookups are the distinct non-NULL values
     of the staged table itself, so their join returns the row's own value:
     ``property_type_name`` and ``room_type_name`` are copied instead of joined.
+    ``geography`` may pass a prepared ``suburb_geography`` for repeated use.
     """
     priced = staged.filter(F.col("price").isNotNull()).select(
         "listing_id", "host_id", "property_type", "room_type", "price", "number_of_reviews",
         "review_scores_rating", "availability_30", "scraped_date", "listing_neighbourhood",
     )
     with_host = priced.join(hosts.select("host_id", "host_name", "host_is_superhost"), "host_id", "left")
-    geography = checked_broadcast(suburb_geography(suburbs, codes))
+    if geography is None:
+        geography = checked_broadcast(suburb_geography(suburbs, codes))
     with_geo = with_host.withColumn("__suburb_key", F.lower("listing_neighbourhood")).join(geography, "__suburb_key", "left")
     return with_geo.select(
         *FACT_COLUMNS[:11],

@@ -61,11 +61,20 @@ def _supply_measures(scale: int, suffix: str) -> list[Column]:
     ]
 
 
-def supply_mart(fact: DataFrame, keys: list[str], scale: int, suffix: str) -> DataFrame:
-    """Monthly supply, price, host, rating, stay and revenue measures per key and month."""
+def supply_measures(fact: DataFrame, keys: list[str], scale: int, suffix: str) -> DataFrame:
+    """The per-month measures of a supply mart, before the month-on-month changes."""
     base = mart_base(fact)
     agg = base.groupBy(*keys, "month_date").agg(*_supply_measures(scale, suffix))
-    agg = agg.select(*keys, "month_date", month_label(F.col("month_date")).alias("month_year"), *agg.columns[len(keys) + 1:])
+    return agg.select(*keys, "month_date", month_label(F.col("month_date")).alias("month_year"), *agg.columns[len(keys) + 1:])
+
+
+def supply_mart(fact: DataFrame, keys: list[str], scale: int, suffix: str) -> DataFrame:
+    """Monthly supply, price, host, rating, stay and revenue measures per key and month."""
+    return add_supply_changes(supply_measures(fact, keys, scale, suffix), keys, scale, suffix)
+
+
+def add_supply_changes(agg: DataFrame, keys: list[str], scale: int, suffix: str) -> DataFrame:
+    """Changes of active and inactive rows against each key's previous present month."""
     agg = agg.withColumn("__inactive", F.col("total_listings") - F.col("active_listings"))
     changed = period_change(
         agg, keys, "month_date",

@@ -143,3 +143,82 @@ class VersionedTable:
         ).withColumn("committed_at", F.current_timestamp())
         entry.coalesce(1).write.mode("append").parquet(self.log_path)
         return written
+
+
+class MonthlyTable:
+    """A table stored as one folder per month, replaced month by month.
+
+    Each commit writes only the months it changes, into a new version folder
+    (``root/v000007/__part=2020-05-01``), then appends to the manifest
+    ``root/_manifest`` the full month-to-folder map of the new version. Readers
+    take the newest version in the manifest, so the previous version stays
+    readable until the new one is committed, and untouched months are never
+    rewritten. The manifest has one row per month and version: its size is
+    bounded by the calendar, not by the data. One writer per table is assumed;
+    the writer keeps the newest map in memory between its own commits.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, schema: str, month_col: str = "month"):
+        self.spark = spark
+        self.root = root.rstrip("/")
+        self.schema = schema
+        self.month_col = month_col
+        self.manifest_path = f"{self.root}/_manifest"
+        self._version, self._paths = self._load_manifest()
+
+    def _load_manifest(self) -> tuple[int, dict]:
+        try:
+            manifest = self.spark.read.schema("version int, month date, path string").parquet(self.manifest_path)
+            rows = manifest.collect()  # one row per month and version
+        except Exception:  # nothing committed yet
+            return 0, {}
+        if not rows:
+            return 0, {}
+        version = max(r["version"] for r in rows)
+        return version, {r["month"]: r["path"] for r in rows if r["version"] == version and r["month"] is not None}
+
+    def version(self) -> int:
+        return self._version
+
+    def month_paths(self, version: int | None = None) -> dict:
+        """Month -> folder of the given (default: newest) version."""
+        if version is None or version == self._version:
+            return dict(self._paths)
+        manifest = self.spark.read.schema("version int, month date, path string").parquet(self.manifest_path)
+        rows = manifest.filter(F.col("version") == version).filter(F.col("month").isNotNull()).collect()
+        return {r["month"]: r["path"] for r in rows}
+
+    def read(self, months=None, version: int | None = None) -> DataFrame:
+        """Rows of the newest (or given) version, optionally only of the given months."""
+        paths = self.month_paths(version)
+        if months is not None:
+            wanted = set(months)
+            paths = {m: p for m, p in paths.items() if m in wanted}
+        if not paths:
+            return self.spark.createDataFrame([], self.schema)
+        return self.spark.read.schema(self.schema).parquet(*sorted(paths.values()))
+
+    def commit(self, rows: DataFrame, months, present=None) -> int:
+        """Replace the given months by ``rows`` (which hold only those months); returns the new version.
+
+        A listed month without rows is removed from the table. ``present`` may
+        name the months known to have rows, which saves a pass over ``rows``.
+        """
+        months = sorted(set(months))
+        version = self._version + 1
+        folder = f"{self.root}/v{version:06d}"
+        part = "__part"
+        with_part = rows.select(*[F.col(c) for c in rows.columns], F.col(self.month_col).alias(part))
+        if present is None:
+            present = {r[0] for r in with_part.select(part).distinct().collect()}
+        present = set(present)
+        with_part.repartition(part).write.mode("errorifexists").partitionBy(part).parquet(folder)
+        paths = {m: p for m, p in self._paths.items() if m not in set(months)}
+        for m in months:
+            if m in present:
+                paths[m] = f"{folder}/{part}={m.isoformat()}"
+        entries = [(version, m, p) for m, p in sorted(paths.items())] or [(version, None, None)]
+        self.spark.createDataFrame(entries, "version int, month date, path string") \
+            .coalesce(1).write.mode("append").parquet(self.manifest_path)
+        self._version, self._paths = version, paths
+        return version
