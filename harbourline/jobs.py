@@ -21,10 +21,20 @@ from harbourline.sources.raw import RawTables
 # --------------------------------------------------------------------------- silver
 
 
+def written_staged(raw: RawTables) -> DataFrame:
+    """The staged table, written partitioned by scrape month and read back.
+
+    Jobs that use the staged rows more than once (the fact joins them to a host
+    lookup built from them) read this written table, so the dedupe of the raw
+    lines runs once and later stages prune columns and months.
+    """
+    staged = silver.staged_listings(raw.listings)
+    return storage.write_by_month(staged, storage.new_run_dir(raw.spark, "staged_listings"), "scraped_date")
+
+
 def staged_listings(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Staged listings, written partitioned by scrape month."""
-    staged = silver.staged_listings(RawTables(spark, raw_dir).listings)
-    return storage.write_by_month(staged, storage.new_run_dir(spark, "staged_listings"), "scraped_date")
+    return written_staged(RawTables(spark, raw_dir))
 
 
 def typed_listings(spark: SparkSession, raw_dir: str) -> DataFrame:
@@ -95,8 +105,8 @@ def lga_demographics(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 
 def build_fact(raw: RawTables, staged: DataFrame | None = None) -> DataFrame:
-    """The listing fact as a plan over the raw tables (or over given staged rows)."""
-    staged = silver.staged_listings(raw.listings) if staged is None else staged
+    """The listing fact over the written staged table (or over given staged rows)."""
+    staged = written_staged(raw) if staged is None else staged
     return gold.listing_fact(
         staged, silver.host_lookup(staged), silver.staged_suburbs(raw.suburbs), silver.staged_lga_codes(raw.lga_codes)
     )
@@ -124,7 +134,7 @@ def monthly_kpis(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 
 def build_analysis(raw: RawTables) -> DataFrame:
-    return gold.analysis_listings(silver.staged_listings(raw.listings))
+    return gold.analysis_listings(written_staged(raw))
 
 
 def analysis_listings(spark: SparkSession, raw_dir: str) -> DataFrame:
@@ -176,7 +186,7 @@ def review_trends(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 def top_hosts(spark: SparkSession, raw_dir: str) -> DataFrame:
     raw = RawTables(spark, raw_dir)
-    staged = silver.staged_listings(raw.listings)
+    staged = written_staged(raw)
     return marts.top_hosts(build_fact(raw, staged), silver.host_lookup(staged))
 
 

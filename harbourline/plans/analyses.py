@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from harbourline.functions.cleaning import area_code
 from harbourline.functions.measures import compound_annual_growth, exact_round
-from harbourline.operators.relational import checked_broadcast, series_endpoints, trailing_months
+from harbourline.operators.relational import checked_broadcast, trailing_months
 from harbourline.operators.windows import rank_extremes
 from harbourline.plans import gold, silver
 
@@ -89,17 +89,18 @@ def lga_growth_ranking(metrics: DataFrame, as_of: str = AS_OF, months: int = TRA
         .otherwise(F.lit(0).cast(RATIO_TYPE))
     monthly = recent.select("lga_name", "month_year", r.alias("r"))
     this_month = F.trunc(F.lit(as_of).cast("date"), "month")
+    p, v = F.col("month_year"), F.col("r")
+    # One aggregation per area: mean, this month's value and both growth endpoints.
     summary = monthly.groupBy("lga_name").agg(
-        decimal_mean(F.col("r")).cast("double").alias("avg_rev_per_active_112m"),
-        F.max(F.when(F.col("month_year") == this_month, F.col("r"))).cast("double").alias("latest_rev_per_active"),
+        decimal_mean(v).cast("double").alias("avg_rev_per_active_112m"),
+        F.max(F.when(p == this_month, v)).cast("double").alias("latest_rev_per_active"),
+        F.min(F.when(v > 0, F.struct(p.alias("p"), v.alias("v")))).alias("__first"),
+        F.max(F.struct(p.alias("p"), v.alias("v"))).alias("__last"),
     )
-    ends = series_endpoints(monthly, ["lga_name"], "month_year", "r")
     cagr = compound_annual_growth(
-        F.col("first_value").cast("double"), F.col("last_value").cast("double"), F.col("first_period"), F.col("last_period")
+        F.col("__first.v").cast("double"), F.col("__last.v").cast("double"), F.col("__first.p"), F.col("__last.p")
     )
-    growth = ends.select(F.col("lga_name").alias("__area"), cagr.alias("cagr"))
-    joined = summary.join(growth, F.col("lga_name").eqNullSafe(F.col("__area")), "left") \
-        .select("lga_name", "avg_rev_per_active_112m", "latest_rev_per_active", "cagr")
+    joined = summary.select("lga_name", "avg_rev_per_active_112m", "latest_rev_per_active", cagr.alias("cagr"))
     w = Window.orderBy(F.col("avg_rev_per_active_112m").desc_nulls_last())
     return joined.withColumn("performance_rank", F.rank().over(w).cast("int")).orderBy("performance_rank", "lga_name")
 
