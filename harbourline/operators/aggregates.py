@@ -1,0 +1,89 @@
+"""Aggregation steps: summaries, filtered and conditional measures, exact medians, ratios.
+
+All are one ``groupBy().agg()`` (A8 is two), so Spark combines partial
+aggregates on the map side before the shuffle, and a group holding a large
+share of the rows never gathers those rows in one task. Exact distinct counts
+and the exact median keep per-group state proportional to distinct values,
+not to rows.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Mapping, Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from harbourline.functions.measures import mean_of
+
+AGGREGATES: dict[str, Callable[[Column], Column]] = {
+    "min": F.min,
+    "max": F.max,
+    "sum": F.sum,
+    "avg": mean_of,
+    "count": F.count,
+}
+
+
+def group_summary(df: DataFrame, keys: Sequence[str], measures: Mapping[str, Column]) -> DataFrame:
+    """``COUNT``, ``SUM``, ``AVG``... per group (or over all rows when ``keys`` is empty)."""
+    grouped = df.groupBy(*keys) if keys else df.groupBy()
+    return grouped.agg(*[expr.alias(name) for name, expr in measures.items()])
+
+
+def filtered_summary(df: DataFrame, keys: Sequence[str], cond: Column,
+                     measures: Mapping[str, tuple[str, str]]) -> DataFrame:
+    """Aggregates over the rows meeting ``cond`` (``agg(x) FILTER (WHERE cond)``).
+
+    ``measures`` maps output names to ``(aggregate, column)``, the aggregate
+    being one of min, max, sum, avg, count. NULL when no row qualifies
+    (0 for count).
+    """
+    cols = {name: AGGREGATES[fn](F.when(cond, F.col(c))) for name, (fn, c) in measures.items()}
+    return group_summary(df, keys, cols)
+
+
+def conditional_totals(df: DataFrame, keys: Sequence[str], cond: Column, measures: Mapping[str, Column]) -> DataFrame:
+    """``SUM(CASE WHEN cond THEN x ELSE 0 END)`` per measure: 0, not NULL, when no row qualifies."""
+    return group_summary(df, keys, {name: F.sum(F.when(cond, x).otherwise(F.lit(0))) for name, x in measures.items()})
+
+
+def distinct_counts(df: DataFrame, keys: Sequence[str], cols: Mapping[str, str], cond: Column | None = None) -> DataFrame:
+    """Exact distinct non-NULL values per group, optionally among rows meeting ``cond``."""
+    def value(c: str) -> Column:
+        return F.col(c) if cond is None else F.when(cond, F.col(c))
+
+    return group_summary(df, keys, {name: F.count_distinct(value(c)) for name, c in cols.items()})
+
+
+def group_median(df: DataFrame, keys: Sequence[str], col: str, cond: Column | None = None,
+                 name: str = "median") -> DataFrame:
+    """Exact interpolated median of the qualifying values (not an approximation)."""
+    value = F.col(col) if cond is None else F.when(cond, F.col(col))
+    return group_summary(df, keys, {name: F.percentile(value, 0.5)})
+
+
+def groups_having(df: DataFrame, keys: Sequence[str], measures: Mapping[str, Column],
+                  predicate: Callable[[DataFrame], Column]) -> DataFrame:
+    """Groups kept by a condition on their aggregates (``HAVING``)."""
+    summary = group_summary(df, keys, measures)
+    return summary.filter(predicate(summary))
+
+
+def pooled_ratio(df: DataFrame, keys: Sequence[str], num: str, den: str, empty: Column | None = None,
+                 name: str = "ratio") -> DataFrame:
+    """``sum(num) / sum(den)`` per group; ``empty`` (default NULL) when the denominator sum is not positive."""
+    n, d = F.sum(num), F.sum(den)
+    fallback = F.lit(None) if empty is None else empty
+    ratio = F.when(d > 0, F.try_divide(n.cast("double"), d.cast("double"))).otherwise(fallback)
+    return group_summary(df, keys, {name: ratio})
+
+
+def mean_period_ratio(df: DataFrame, keys: Sequence[str], period: str, num: str, den: str,
+                      name: str = "mean_ratio") -> DataFrame:
+    """Unweighted mean over periods of each period's ``sum(num) / sum(den)`` (0 when nothing in the period).
+
+    Differs from ``pooled_ratio``: every period weighs the same.
+    """
+    per_period = pooled_ratio(df, [*keys, period], num, den, empty=F.lit(0.0), name="__r")
+    return group_summary(per_period, keys, {name: F.avg("__r")})

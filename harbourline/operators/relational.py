@@ -161,3 +161,32 @@ def series_endpoints(df: DataFrame, keys: Sequence[str], period: str, value: str
         F.col("__last.p").alias("last_period"),
         F.col("__last.v").alias("last_value"),
     )
+
+
+def filter_rows(df: DataFrame, predicate: Column) -> DataFrame:
+    """Keep rows where ``predicate`` is true; a NULL result never passes (``IS TRUE``)."""
+    return df.filter(F.coalesce(predicate, F.lit(False)))
+
+
+def value_at_period(df: DataFrame, period: str, as_of) -> DataFrame:
+    """Rows of the calendar month of ``as_of`` (the current month), as a filter, not a join."""
+    return df.filter(F.col(period) == F.trunc(F.lit(as_of).cast("date"), "month"))
+
+
+def crosswalk_join(df: DataFrame, name_col: str, codes: DataFrame, census: DataFrame,
+                   census_cols: Sequence[str]) -> DataFrame:
+    """Name -> integer code -> census values, and the code formatted as 'LGA' + 5 digits.
+
+    ``codes`` has ``lga_code`` and ``lga_name``; a row's name must equal a code
+    row's name exactly (case-sensitive). ``census`` has ``lga_code`` and
+    ``census_cols``. Both lookups are left joins (each match a row) on tables
+    bounded by the country's areas, broadcast behind a row-count check. Adds
+    ``lga_code``, ``code_name``, ``lga_code_2016`` and the census columns.
+    """
+    from harbourline.functions.cleaning import area_code
+
+    by_name = checked_broadcast(codes.select(F.col("lga_name").alias(name_col), "lga_code",
+                                             F.col("lga_name").alias("code_name")))
+    by_code = checked_broadcast(census.select("lga_code", *census_cols))
+    joined = df.join(by_name, name_col, "left").join(by_code, "lga_code", "left")
+    return joined.withColumn("lga_code_2016", F.when(F.col("lga_code").isNotNull(), area_code(F.col("lga_code"))))

@@ -15,9 +15,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from harbourline.functions.cleaning import area_code
 from harbourline.functions.measures import compound_annual_growth, exact_round
-from harbourline.operators.relational import checked_broadcast, trailing_months
+from harbourline.operators.relational import checked_broadcast, crosswalk_join, trailing_months
+from harbourline.operators.sets import category_shares
 from harbourline.operators.windows import rank_extremes
 from harbourline.plans import gold, silver
 
@@ -161,10 +161,8 @@ def host_concentration(analysis: DataFrame) -> DataFrame:
         F.sum(F.when(F.col("n_areas") > 1, 1)).cast("bigint").alias("distributed_multi_lga"),
         F.sum(F.lit(1)).cast("bigint").alias("total"),
     )
-    shares = totals.unpivot("total", ["concentrated_one_lga", "distributed_multi_lga"], "category", "hosts")
-    return shares.select(
-        "category", "hosts", exact_round(F.col("hosts"), F.col("total"), 100).alias("pct")
-    ).orderBy("category")
+    shares = category_shares(totals, ["concentrated_one_lga", "distributed_multi_lga"], "total")
+    return shares.select("category", F.col("count").alias("hosts"), "pct").orderBy("category")
 
 
 def mortgage_coverage(analysis: DataFrame, codes: DataFrame, medians: DataFrame) -> DataFrame:
@@ -186,14 +184,9 @@ def mortgage_coverage(analysis: DataFrame, codes: DataFrame, medians: DataFrame)
         .select("host_id")
     )
     rows = revenue.join(singles, "host_id", "left_semi")
-    code_rows = checked_broadcast(codes.select(F.col("lga_name").alias("area"), "lga_code", F.col("lga_name").alias("code_name")))
-    mortgage = checked_broadcast(medians.select(
-        "lga_code", (F.col("median_mortgage_repay_monthly") * F.lit(12)).alias("mortgage")
-    ))
-    coded = rows.join(code_rows, "area", "left").join(mortgage, "lga_code", "left")
-    coded = coded.select(
-        "host_id", "code_name",
-        F.when(F.col("lga_code").isNotNull(), area_code(F.col("lga_code"))).alias("lga_code_2016"),
+    yearly = medians.select("lga_code", (F.col("median_mortgage_repay_monthly") * F.lit(12)).alias("mortgage"))
+    coded = crosswalk_join(rows, "area", codes, yearly, ["mortgage"]).select(
+        "host_id", "code_name", "lga_code_2016",
         F.coalesce(F.col("revenue") >= F.col("mortgage"), F.lit(False)).alias("covers"),
     )
     out = coded.groupBy("lga_code_2016", "code_name").agg(

@@ -22,6 +22,7 @@ from harbourline.functions.cleaning import (
     readable_long,
     utc_date,
 )
+from harbourline.functions.steps import explode_payload
 from harbourline.operators.quality import check_not_null, check_unique, test_result
 from harbourline.operators.relational import payload_value as p
 from harbourline.operators.sets import row_count_audit, union_labelled
@@ -38,7 +39,7 @@ def payload_key_profile(raw: RawTables) -> DataFrame:
     """Per table, file and key: rows carrying the key, NULL values and blank values."""
     frames = {}
     for table in RAW_TABLES:
-        entries = raw[table].select("src_file", F.explode("payload").alias("key", "value"))
+        entries = explode_payload(raw[table].select("src_file", "payload"))
         frames[table] = entries.groupBy("src_file", "key").agg(
             F.count(F.lit(1)).alias("records"),
             F.count_if(F.col("value").isNull()).alias("null_values"),

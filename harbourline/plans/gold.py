@@ -14,9 +14,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from harbourline.functions.cleaning import month_label, month_start, text_flag_to_bool
-from harbourline.functions.measures import booked_nights_clamped, booked_nights_unclamped, exact_round, mean_of
+from harbourline.functions.measures import exact_round, mean_of
+from harbourline.functions.steps import estimate_occupancy
 from harbourline.operators.relational import checked_broadcast
-from harbourline.operators.windows import period_change, truncated_quotient
+from harbourline.operators.windows import truncated_quotient
 from harbourline.plans import silver
 
 FACT_COLUMNS = [
@@ -105,15 +106,13 @@ def monthly_kpis(typed: DataFrame) -> DataFrame:
     counts as integers, so any change strictly between -100% and +100% is 0.
     """
     month = month_start(F.col("scraped_date")).alias("month")
-    active = F.col("has_availability")
-    nights = booked_nights_unclamped(F.col("availability_30"))
-    totals = typed.groupBy(month).agg(
+    occupied = estimate_occupancy(typed, "kpi")
+    totals = occupied.groupBy(month).agg(
         F.count(F.lit(1)).alias("total_listings"),
-        F.count_if(active).alias("active_listings"),
+        F.count_if("is_active").alias("active_listings"),
         mean_of(F.col("price")).alias("avg_price"),
-        F.sum(F.when(active, nights).otherwise(0)).cast("bigint").alias("total_stays"),
-        F.sum(F.when(active, nights * F.coalesce(F.col("price"), F.lit(0)))
-              .otherwise(0)).cast("decimal(38,2)").alias("est_revenue_active_listings"),
+        F.sum("booked_nights").cast("bigint").alias("total_stays"),
+        F.sum("est_revenue").cast("decimal(38,2)").alias("est_revenue_active_listings"),
     )
     hosts = host_counts_by(
         typed.withColumn("month", month_start(F.col("scraped_date"))), ["month"], flag="host_is_superhost"
@@ -154,16 +153,18 @@ def add_kpi_changes(kpis: DataFrame) -> DataFrame:
 
 def analysis_listings(staged: DataFrame) -> DataFrame:
     """Staged listings with month label, clamped booked nights, revenue and active flag."""
-    nights = booked_nights_clamped(F.col("availability_30")).cast("int")
-    has_availability = text_flag_to_bool(F.col("has_availability"))
-    return staged.select(
+    rows = staged.select(
         "listing_id", "host_id", "listing_neighbourhood", "property_type", "room_type", "accommodates",
-        "price",
-        has_availability.alias("has_availability"),
+        "price", text_flag_to_bool(F.col("has_availability")).alias("has_availability"), "availability_30",
         month_label(F.col("scraped_date")).alias("month_label"),
-        nights.alias("booked_nights"),
-        (nights * F.col("price")).cast("decimal(12,2)").alias("est_revenue"),
-        F.coalesce(has_availability, F.lit(False)).alias("is_active"),
+    )
+    rows = estimate_occupancy(rows, "analysis")
+    return rows.select(
+        "listing_id", "host_id", "listing_neighbourhood", "property_type", "room_type", "accommodates",
+        "price", "has_availability", "availability_30", "month_label",
+        F.col("booked_nights").cast("int").alias("booked_nights"),
+        F.col("est_revenue").cast("decimal(12,2)").alias("est_revenue"),
+        "is_active",
     )
 
 
@@ -260,6 +261,7 @@ FROM lagged ORDER BY month
 ANALYSIS_BODY_SQL = """
 SELECT listing_id, host_id, listing_neighbourhood, property_type, room_type, accommodates, price,
   CASE has_availability WHEN 't' THEN true WHEN 'f' THEN false END AS has_availability,
+  availability_30,
   strftime(scraped_date, '%Y-%m') AS month_label,
   CAST(greatest(0, least(30, 30 - coalesce(availability_30, 0))) AS INTEGER) AS booked_nights,
   CAST(greatest(0, least(30, 30 - coalesce(availability_30, 0))) * price AS DECIMAL(12,2)) AS est_revenue,

@@ -14,8 +14,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from harbourline.functions.cleaning import month_label, month_start
-from harbourline.functions.measures import booked_nights_clamped, exact_round, mean_of, ratio
+from harbourline.functions.measures import exact_round, mean_of, ratio
+from harbourline.functions.steps import estimate_occupancy
 from harbourline.operators.relational import checked_broadcast
+from harbourline.operators.ordering import top_k
 from harbourline.operators.windows import period_change
 from harbourline.plans import gold
 
@@ -23,17 +25,14 @@ MART_SCALE = 11000
 
 
 def mart_base(fact: DataFrame) -> DataFrame:
-    """Fact rows with month keys and the mart's active flag, stays and revenue."""
-    a = F.coalesce(F.col("availability_30"), F.lit(0))
-    return fact.select(
+    """Fact rows with month keys and the mart's occupancy rule (active, nights, revenue)."""
+    with_months = fact.select(
         "*",
         month_start(F.col("scraped_date")).alias("month_date"),
         month_label(F.col("scraped_date")).alias("month_year"),
-        (a > 0).alias("is_active"),
-        booked_nights_clamped(F.col("availability_30")).alias("stays"),
-        (F.col("price") * F.greatest(F.lit(0), F.lit(30) - a)).alias("revenue"),
         F.coalesce(F.col("host_is_superhost").cast("boolean"), F.lit(False)).alias("is_superhost"),
     )
+    return estimate_occupancy(with_months, "mart")
 
 
 def _supply_measures(scale: int, suffix: str) -> list[Column]:
@@ -56,8 +55,8 @@ def _supply_measures(scale: int, suffix: str) -> list[Column]:
         scaled(F.count_distinct("host_id"), "distinct_hosts"),
         scaled(mean_of(F.when(active, F.col("is_superhost").cast("int"))), "superhost_rate"),
         scaled(mean_of(when_active("review_scores_rating")), "avg_rating_active"),
-        scaled(F.sum("stays").cast("bigint"), "total_stays"),
-        scaled(mean_of(when_active("revenue")), "avg_est_rev_per_active"),
+        scaled(F.sum("booked_nights").cast("bigint"), "total_stays"),
+        scaled(mean_of(when_active("est_revenue")), "avg_est_rev_per_active"),
     ]
 
 
@@ -109,8 +108,8 @@ def host_lga_mart(fact: DataFrame, suburbs: DataFrame, scale: int = MART_SCALE)
         joined.groupBy("host_neighbourhood_lga", "month_year")
         .agg(
             (hosts * F.lit(scale)).alias("distinct_hosts_x11000"),
-            (mean_of(F.when(F.col("is_active"), F.col("revenue"))) * F.lit(scale)).alias("avg_est_revenue_active_x11000"),
-            (ratio(F.sum("revenue"), hosts) * F.lit(scale)).alias("est_revenue_per_host_x11000"),
+            (mean_of(F.when(F.col("is_active"), F.col("est_revenue"))) * F.lit(scale)).alias("avg_est_revenue_active_x11000"),
+            (ratio(F.sum("est_revenue"), hosts) * F.lit(scale)).alias("est_revenue_per_host_x11000"),
         )
         .orderBy("host_neighbourhood_lga", "month_year")
     )
@@ -168,10 +167,9 @@ def top_hosts(fact: DataFrame, hosts: DataFrame, k: int = 10) -> DataFrame:
     grouped = joined.groupBy(
         F.col("h_id").alias("host_id"), F.col("h_name").alias("host_name"), F.col("h_flag").alias("host_is_superhost")
     ).agg(F.sum("n").cast("bigint").alias("total_listings"), F.sum("r").cast("bigint").alias("total_reviews"))
-    return grouped.orderBy(
-        F.col("total_reviews").desc_nulls_first(), F.col("host_id").asc_nulls_last(),
-        F.col("host_name").asc_nulls_last(), F.col("host_is_superhost").asc_nulls_last(),
-    ).limit(k)
+    order = [("total_reviews", "desc", "first"), ("host_id", "asc", "last"),
+             ("host_name", "asc", "last"), ("host_is_superhost", "asc", "last")]
+    return top_k(grouped, order, k)
 
 
 # ---------------------------------------------------------------------------

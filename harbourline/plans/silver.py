@@ -27,7 +27,8 @@ from harbourline.functions.cleaning import (
     read_number,
     utc_date,
 )
-from harbourline.operators.relational import dedupe_by_key, filter_has_key, payload_value as p
+from harbourline.functions.steps import field_by_pattern
+from harbourline.operators.relational import dedupe_by_key, distinct_lookup, filter_has_key, payload_value as p
 
 STAGED_COLUMNS = [
     "listing_id", "scrape_id", "scraped_date", "host_id", "host_name", "host_is_superhost",
@@ -124,7 +125,7 @@ def typed_listings(raw_listings: DataFrame, keep_load: bool = False) -> DataFram
 
 def host_lookup(staged: DataFrame) -> DataFrame:
     """Distinct (host_id, host_name, host_is_superhost) with a host id; not unique per host."""
-    return staged.filter(F.col("host_id").isNotNull()).select("host_id", "host_name", "host_is_superhost").distinct()
+    return distinct_lookup(staged, ["host_id", "host_name", "host_is_superhost"], required=["host_id"])
 
 
 def property_type_lookup(staged: DataFrame) -> DataFrame:
@@ -179,19 +180,10 @@ def lga_code_conflicts(raw_codes: DataFrame) -> DataFrame:
 LGA_NAME_KEY_PATTERN = "(?i)lga.*name"
 
 
-def _lga_name_by_pattern() -> F.Column:
-    matches = F.filter(F.map_entries(F.col("payload")), lambda e: e["key"].rlike(LGA_NAME_KEY_PATTERN))
-    ordered = F.sort_array(
-        F.transform(matches, lambda e: F.struct(F.octet_length(e["key"]).alias("n"), e["key"].alias("k"), e["value"].alias("v")))
-    )
-    return F.get(ordered, 0)["v"]
-
-
 def suburb_mapping(raw_suburbs: DataFrame, ordered: bool = False) -> DataFrame:
     """Distinct (trimmed suburb_name, untrimmed lga_name) of records with a SUBURB_NAME key."""
-    rows = filter_has_key(raw_suburbs, "SUBURB_NAME").select(
-        F.trim(p("SUBURB_NAME")).alias("suburb_name"), _lga_name_by_pattern().alias("lga_name")
-    ).distinct()
+    with_lga = field_by_pattern(filter_has_key(raw_suburbs, "SUBURB_NAME"), LGA_NAME_KEY_PATTERN, "lga_name")
+    rows = with_lga.select(F.trim(p("SUBURB_NAME")).alias("suburb_name"), "lga_name").distinct()
     return rows.orderBy(F.col("suburb_name").asc_nulls_last(), F.col("lga_name").asc_nulls_last()) if ordered else rows
 
 

@@ -108,7 +108,7 @@ def _fact(spark, availabilities):
 def test_occupancy_rule_mart(spark):
     base = marts.mart_base(_fact(spark, [0, 10, 35])).orderBy("availability_30").collect()
     assert [r["is_active"] for r in base] == [False, True, True]
-    assert [r["revenue"] for r in base] == [Decimal("3000.00"), Decimal("2000.00"), Decimal("0.00")]
+    assert [r["est_revenue"] for r in base] == [Decimal("3000.00"), Decimal("2000.00"), Decimal("0.00")]
 
 
 def test_occupancy_rule_analysis(spark):
