@@ -8,9 +8,8 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 # Upper bound on the rows of a lookup that may be broadcast. Lookups built from
 # the geography and census tables hold one row per suburb or area of a country
@@ -98,16 +97,13 @@ def restrict_to_keys(df: DataFrame, keys: DataFrame, on: str | Sequence[str]) ->
     return df.join(keys, on=on, how="left_semi")
 
 
-def _sort_value(c: Column, data_type: T.DataType, descending: bool) -> Column:
-    if not descending:
-        return c
-    if isinstance(data_type, T.TimestampType | T.TimestampNTZType):
-        return -F.unix_micros(c.cast("timestamp"))
-    if isinstance(data_type, T.DateType):
-        return -F.unix_date(c)
-    if isinstance(data_type, T.NumericType):
-        return -c
-    raise TypeError(f"descending order is supported for numbers and times, not {data_type}")
+def _sort_key(name: str, direction: str) -> Column:
+    c = F.col(name)
+    if direction == "asc":
+        return c.asc_nulls_last()
+    if direction == "desc":
+        return c.desc_nulls_last()
+    raise ValueError(f"unknown direction {direction!r}")
 
 
 def best_per_group(df: DataFrame, keys: Sequence[str], order: Sequence[tuple[str, str]]) -> DataFrame:
@@ -117,21 +113,15 @@ def best_per_group(df: DataFrame, keys: Sequence[str], order: Sequence[tuple[str
     order column are equal in those columns; pass all other columns to make
     the choice deterministic. NULL keys form one group.
 
-    Implemented as ``groupBy(keys).agg(min(struct(sort key, row)))`` rather than
-    a ``row_number`` window: the aggregate combines rows inside each map task
-    before the shuffle, so a key holding a large share of all rows (a huge
-    host, or all records missing an id) sends one row per task across the
-    network instead of all of its rows into one task.
+    Planned as ``row_number() = 1`` over the key: Catalyst turns the filter into
+    a ``WindowGroupLimit`` that runs before the shuffle as well as after it, so
+    each map task sends only its best row per key. A key holding a large share
+    of all rows (a huge host, or all records missing an id) therefore never
+    gathers its rows in one task.
     """
-    types = {f.name: f.dataType for f in df.schema.fields}
-    fields = []
-    for i, (name, direction) in enumerate(order):
-        value = _sort_value(F.col(name), types[name], direction == "desc")
-        fields += [F.col(name).isNull().alias(f"n{i}"), value.alias(f"v{i}")]
-    rest = [c for c in df.columns if c not in keys]
-    packed = F.struct(*fields, F.struct(*[F.col(c) for c in rest]).alias("row"))
-    best = df.groupBy(*keys).agg(F.min(packed).alias("__best"))
-    return best.select(*[F.col(k) for k in keys], *[F.col(f"__best.row.{c}").alias(c) for c in rest]).select(*df.columns)
+    w = Window.partitionBy(*keys).orderBy(*[_sort_key(c, d) for c, d in order])
+    rn = "__best_rank"
+    return df.withColumn(rn, F.row_number().over(w)).filter(F.col(rn) == 1).drop(rn)
 
 
 def dedupe_by_key(df: DataFrame, keys: Sequence[str], order: Sequence[tuple[str, str]] | None = None) -> DataFrame:
