@@ -70,8 +70,10 @@ def write_by_month(df: DataFrame, path: str, date_col: str, month_col: str = "mo
     """
     columns = df.columns
     with_month = df.withColumn(month_col, F.trunc(F.col(date_col), "month"))
-    # Cluster rows of one month together so each task writes few files.
-    with_month = with_month.repartition(month_col)
+    # No shuffle by month: that would give each month (a twelfth of the data)
+    # to one task. Every task writes its own rows, sorted by month by the file
+    # writer, so it keeps one file open at a time and writes at most one file
+    # per month it holds.
     written = write_table(with_month, path, [month_col])
     return written.select(*columns)
 
@@ -212,7 +214,7 @@ class MonthlyTable:
         if present is None:
             present = {r[0] for r in with_part.select(part).distinct().collect()}
         present = set(present)
-        with_part.repartition(part).write.mode("errorifexists").partitionBy(part).parquet(folder)
+        with_part.write.mode("errorifexists").partitionBy(part).parquet(folder)
         paths = {m: p for m, p in self._paths.items() if m not in set(months)}
         for m in months:
             if m in present:
