@@ -350,6 +350,11 @@ def suburb_history(spark: SparkSession, raw_dir: str) -> DataFrame:
     return _commit_history(spark, "suburb_history", history.suburb_history(_typed_with_load(spark, raw_dir)))
 
 
+def host_history_by_load_date(spark: SparkSession, raw_dir: str) -> DataFrame:
+    hist = history.host_history_by_load_date(_typed_with_load(spark, raw_dir))
+    return _commit_history(spark, "host_history_by_load_date", hist)
+
+
 def current_host_dimension(spark: SparkSession, raw_dir: str) -> DataFrame:
     return history.current_host_dimension(history.host_history(_typed_with_load(spark, raw_dir)))
 
