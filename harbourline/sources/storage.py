@@ -102,48 +102,47 @@ class VersionedTable:
     append-only Parquet log at ``root/_versions`` records each committed
     version after its data is fully written. Readers take the newest logged
     version, so a half-written version is never visible and the previous one
-    stays readable until the new one is committed.
+    stays readable until the new one is committed. One writer per table is
+    assumed; it keeps the newest version number in memory between commits.
     """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
         self.log_path = f"{self.root}/_versions"
+        self._version = self._load_version()
 
-    def _log(self) -> DataFrame | None:
+    def _load_version(self) -> int:
         try:
-            return self.spark.read.parquet(self.log_path)
+            row = self.spark.read.parquet(self.log_path).agg(F.max("version").alias("v")).first()
         except Exception:  # no version committed yet
-            return None
-
-    def latest_version(self) -> int:
-        log = self._log()
-        if log is None:
             return 0
-        row = log.agg(F.max("version").alias("v")).first()
         return int(row["v"]) if row and row["v"] is not None else 0
 
+    def latest_version(self) -> int:
+        return self._version
+
     def path_of(self, version: int) -> str:
         return f"{self.root}/v{version:06d}"
 
     def read(self, schema: str | None = None) -> DataFrame | None:
-        version = self.latest_version()
-        if version == 0:
+        if self._version == 0:
             return None
         reader = self.spark.read
         if schema is not None:
             reader = reader.schema(schema)
-        return reader.parquet(self.path_of(version))
+        return reader.parquet(self.path_of(self._version))
 
     def commit(self, df: DataFrame, partition_by: list[str] | None = None, note: str = "") -> DataFrame:
         """Write ``df`` as the next version, then log it; returns the new version's scan."""
-        version = self.latest_version() + 1
+        version = self._version + 1
         path = self.path_of(version)
         written = write_table(df, path, partition_by)
         entry = self.spark.createDataFrame(
             [(version, path, note)], "version int, path string, note string"
         ).withColumn("committed_at", F.current_timestamp())
         entry.coalesce(1).write.mode("append").parquet(self.log_path)
+        self._version = version
         return written
 
 

@@ -53,14 +53,18 @@ class MonthlyKpiState:
         self.totals = VersionedTable(spark, f"{root}/month_totals")
         self.hosts = MonthlyTable(spark, f"{root}/month_hosts", HOSTS_SCHEMA)
         self.kpis = MonthlyTable(spark, f"{root}/kpis", KPI_SCHEMA)
+        self._last_batch: int | None = None
 
     def read_totals(self) -> DataFrame:
         totals = self.totals.read(TOTALS_SCHEMA)
         return totals if totals is not None else self.spark.createDataFrame([], TOTALS_SCHEMA)
 
     def last_batch(self) -> int:
-        row = self.read_totals().agg(F.max("last_batch_id")).first()
-        return -1 if row is None or row[0] is None else int(row[0])
+        """Id of the last applied batch (read once, then kept by this writer)."""
+        if self._last_batch is None:
+            row = self.read_totals().agg(F.max("last_batch_id")).first()
+            self._last_batch = -1 if row is None or row[0] is None else int(row[0])
+        return self._last_batch
 
     def apply(self, raw_batch: DataFrame, batch_id: int) -> list:
         """Fold one micro-batch of raw listing lines into the state; returns the KPI months rewritten."""
@@ -112,6 +116,7 @@ class MonthlyKpiState:
         # Totals last: their batch id marks the batch as applied.
         self.totals.commit(totals.select(*[f.split()[0] for f in TOTALS_SCHEMA.split(", ")]).coalesce(1),
                            note=f"batch {batch_id}")
+        self._last_batch = batch_id
         for df in (typed, merged_hosts, kpis):
             df.unpersist()
         return changed
