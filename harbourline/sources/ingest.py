@@ -164,3 +164,32 @@ def ingest_files(spark: SparkSession, landing_root: str, loads: DataFrame, raw_r
         log.warning("landing file %s has no data rows; skipped", r["src_file"])
     rows.filter(F.col("table_name").isNotNull()).write.mode("append").partitionBy("table_name").parquet(raw_root)
     return read_raw_tables(spark, raw_root)
+
+
+def append_bronze(records: DataFrame, raw_root: str, table: str, ingested_at) -> None:
+    """Append parsed records ``(src_file, payload)`` to one raw table with one load timestamp.
+
+    Appending the same file again adds its lines again: loads are append-only.
+    """
+    stamped = records.select("payload", "src_file", F.lit(ingested_at).cast("timestamp").alias("ingested_at"))
+    stamped.write.mode("append").parquet(f"{raw_root.rstrip('/')}/table_name={table}")
+
+
+def ingest_manifest(spark: SparkSession, landing_root: str, manifest: dict[str, str], raw_root: str,
+                    ingested_at) -> DataFrame:
+    """Create missing raw tables, then load each ``{relative path: table}`` file as one load.
+
+    All files of the manifest share the load timestamp ``ingested_at``; a file
+    without data lines only logs a warning.
+    """
+    create_raw_tables(spark, raw_root)
+    files = landing_files(spark, landing_root)
+    records = read_csv_payload(spark, files, landing_root).persist()
+    present = {r[0] for r in records.select("src_file").distinct().collect()}  # one value per file
+    for path, table in manifest.items():
+        if path not in present:
+            log.warning("landing file %s has no data rows; skipped", path)
+            continue
+        append_bronze(records.filter(F.col("src_file") == path), raw_root, table, ingested_at)
+    records.unpersist()
+    return read_raw_tables(spark, raw_root)
