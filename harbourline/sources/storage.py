@@ -37,14 +37,6 @@ def workspace_root(spark: SparkSession) -> str:
     return root
 
 
-def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """Make ``DataFrame.checkpoint()`` write under the workspace root."""
-    root = workspace_root(spark)
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(f"{root}/rdd-checkpoints")
-    return root
-
-
 def new_run_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder for one run of one job: ``<root>/harbourline/<name>/<stamp>-<id>``."""
     stamp = _dt.datetime.now(_dt.timezone.utc).strftime("%Y%m%dT%H%M%S")
@@ -78,17 +70,18 @@ def write_by_month(df: DataFrame, path: str, date_col: str, month_col: str = "mo
     return written.select(*columns)
 
 
-def publish(df: DataFrame, name: str, kind: str = "view", path: str | None = None) -> DataFrame:
+def publish(df: DataFrame, name: str, kind: str = "view", path: str | None = None,
+            partition_by: list[str] | None = None) -> DataFrame:
     """Publish a result for later steps to read by name.
 
-    ``kind='table'`` writes Parquet at ``path`` and registers a view over the
-    written files; ``kind='view'`` registers the plan itself as a temporary view,
-    recomputed on each read.
+    ``kind='table'`` writes Parquet at ``path`` (a fresh folder; optionally
+    partitioned) and registers a view over the written files; ``kind='view'``
+    registers the plan itself as a temporary view, recomputed on each read.
     """
     if kind == "table":
         if path is None:
             raise ValueError("a table needs a path")
-        df = write_table(df, path, mode="overwrite")
+        df = write_table(df, path, partition_by)
     elif kind != "view":
         raise ValueError(f"unknown kind {kind!r}")
     df.createOrReplaceTempView(name)
