@@ -44,13 +44,15 @@ class HostHistoryState:
         return df if df is not None else self.spark.createDataFrame([], schema)
 
     def applied_loads(self) -> set:
+        """Loads already applied, as microseconds since the epoch (time-zone free)."""
         try:
-            rows = self.spark.read.schema(APPLIED_SCHEMA).parquet(self.applied_path).select("ingested_at").collect()
+            log = self.spark.read.schema(APPLIED_SCHEMA).parquet(self.applied_path)
+            rows = log.select(F.unix_micros("ingested_at")).collect()
         except Exception:  # no load applied yet
             return set()
         return {r[0] for r in rows}
 
-    def apply_load(self, load_rows: DataFrame, ingested_at, batch_id: int) -> None:
+    def apply_load(self, load_rows: DataFrame, load_micros: int, batch_id: int) -> None:
         """Apply one snapshot run for one load (raw listing lines of that load)."""
         typed = silver.typed_listings(load_rows).select("host_id", F.col("host_since").alias("updated_at"), *HOST_ATTRS)
         load_best = reduce_run(typed, "host_id", "updated_at", HOST_ATTRS)
@@ -59,20 +61,22 @@ class HostHistoryState:
         run_rows = reduce_run(touched.unionByName(load_best), "host_id", "updated_at", HOST_ATTRS).persist()
         new_best = old_best.join(run_rows.select("host_id"), "host_id", "left_anti").unionByName(run_rows)
         history = scd2_merge(self._read(self.history, HISTORY_SCHEMA), run_rows, "host_id", "updated_at", HOST_ATTRS)
-        self.best.commit(new_best, note=f"load {ingested_at}")
-        self.history.commit(history, note=f"load {ingested_at}")
-        self.spark.createDataFrame([(ingested_at, batch_id)], APPLIED_SCHEMA).coalesce(1) \
-            .write.mode("append").parquet(self.applied_path)
+        self.best.commit(new_best, note=f"load {load_micros}")
+        self.history.commit(history, note=f"load {load_micros}")
+        self.spark.createDataFrame([(load_micros, batch_id)], "micros bigint, batch_id bigint").select(
+            F.timestamp_micros("micros").alias("ingested_at"), "batch_id"
+        ).coalesce(1).write.mode("append").parquet(self.applied_path)
         run_rows.unpersist()
 
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
         """Apply every load of a micro-batch in ``ingested_at`` order, skipping loads already applied."""
         done = self.applied_loads()
-        loads = sorted(r[0] for r in batch.select("ingested_at").distinct().collect())  # loads in this batch
+        micros = F.unix_micros("ingested_at")
+        loads = sorted(r[0] for r in batch.select(micros).distinct().collect())  # loads in this batch
         for load in loads:
             if load in done:
                 continue
-            self.apply_load(batch.filter(F.col("ingested_at") == F.lit(load)), load, batch_id)
+            self.apply_load(batch.filter(micros == F.lit(load)), load, batch_id)
 
     def read_history(self) -> DataFrame:
         return self._read(self.history, HISTORY_SCHEMA).select(
