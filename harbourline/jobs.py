@@ -268,6 +268,10 @@ def listing_churn_monthly(spark: SparkSession, raw_dir: str) -> DataFrame:
     return market.listing_churn_monthly(_staged(spark, raw_dir))
 
 
+def area_occupancy_monthly(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return market.area_occupancy_monthly(_staged(spark, raw_dir))
+
+
 def superhost_status_changes(spark: SparkSession, raw_dir: str) -> DataFrame:
     return market.superhost_status_changes(silver.typed_listings(RawTables(spark, raw_dir).listings))
 

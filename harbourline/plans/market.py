@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from harbourline.functions.cleaning import month_start
 from harbourline.functions.measures import ratio
+from harbourline.functions.steps import estimate_occupancy
 from harbourline.operators.relational import checked_broadcast
 from harbourline.plans import gold, silver
 
@@ -215,6 +216,38 @@ def superhost_status_changes(typed: DataFrame) -> DataFrame:
     )
 
 
+OCCUPANCY_RULES = ["kpi", "mart", "analysis"]
+
+
+def area_occupancy_monthly(staged: DataFrame) -> DataFrame:
+    """The three occupancy rules side by side per area and month.
+
+    For each rule: active rows, booked nights and estimated revenue, over the
+    same staged rows, so a reader sees how far the estimates behind the KPIs,
+    the marts and the analyses differ. ``available_nights`` is the sum of
+    availability (NULL as 0), clamped to 0..30 per row.
+    """
+    base = staged.select(
+        "listing_neighbourhood", month_start(F.col("scraped_date")).alias("month"), "price", "availability_30",
+        F.coalesce(F.col("has_availability") == "t", F.lit(False)).alias("has_availability"),
+    )
+    measures = [
+        F.count(F.lit(1)).alias("rows"),
+        F.sum(F.greatest(F.lit(0), F.least(F.lit(30), F.coalesce(F.col("availability_30"), F.lit(0)))))
+        .cast("bigint").alias("available_nights"),
+    ]
+    for rule in OCCUPANCY_RULES:
+        base = estimate_occupancy(base, rule).withColumnsRenamed(
+            {"is_active": f"{rule}_active", "booked_nights": f"{rule}_nights", "est_revenue": f"{rule}_revenue"}
+        )
+        measures += [
+            F.count_if(f"{rule}_active").alias(f"{rule}_active_rows"),
+            F.sum(F.when(F.col(f"{rule}_active"), F.col(f"{rule}_nights"))).cast("bigint").alias(f"{rule}_booked_nights"),
+            F.sum(F.when(F.col(f"{rule}_active"), F.col(f"{rule}_revenue"))).cast("decimal(38,2)").alias(f"{rule}_revenue"),
+        ]
+    return base.groupBy("listing_neighbourhood", "month").agg(*measures)
+
+
 # ---------------------------------------------------------------------------
 # DuckDB statements of the same results (exact queries only).
 # ---------------------------------------------------------------------------
@@ -315,3 +348,21 @@ lagged AS (SELECT *, lag(scraped_date) OVER w AS previous_date, lag(status) OVER
 SELECT host_id, scraped_date AS change_date, previous_date, status AS new_status
 FROM lagged WHERE previous_status IS NOT NULL AND status <> previous_status
 """
+
+AREA_OCCUPANCY_MONTHLY_SQL = f"""
+WITH staged_listings AS ({silver.STAGED_LISTINGS_SQL}),
+b AS (SELECT listing_neighbourhood, CAST(date_trunc('month', scraped_date) AS DATE) AS month, price,
+        coalesce(availability_30, 0) AS a, coalesce(has_availability = 't', false) AS av FROM staged_listings)
+SELECT listing_neighbourhood, month, CAST(count(*) AS BIGINT) AS rows,
+  CAST(sum(greatest(0, least(30, a))) AS BIGINT) AS available_nights,
+  CAST(count(*) FILTER (WHERE av) AS BIGINT) AS kpi_active_rows,
+  CAST(sum(30 - a) FILTER (WHERE av) AS BIGINT) AS kpi_booked_nights,
+  CAST(sum((30 - a) * coalesce(price, 0)) FILTER (WHERE av) AS DECIMAL(38,2)) AS kpi_revenue,
+  CAST(count(*) FILTER (WHERE a > 0) AS BIGINT) AS mart_active_rows,
+  CAST(sum(greatest(0, least(30, 30 - a))) FILTER (WHERE a > 0) AS BIGINT) AS mart_booked_nights,
+  CAST(sum(price * greatest(0, 30 - a)) FILTER (WHERE a > 0) AS DECIMAL(38,2)) AS mart_revenue,
+  CAST(count(*) FILTER (WHERE av) AS BIGINT) AS analysis_active_rows,
+  CAST(sum(greatest(0, least(30, 30 - a))) FILTER (WHERE av) AS BIGINT) AS analysis_booked_nights,
+  CAST(sum(greatest(0, least(30, 30 - a)) * price) FILTER (WHERE av) AS DECIMAL(38,2)) AS analysis_revenue
+FROM b GROUP BY 1, 2
+"""
