@@ -103,3 +103,33 @@ def test_ingest_manifest_loads_each_file_once(spark):
                              f"{root}/raw", dt.datetime(2021, 5, 3, 9, 0))
     assert tables.filter(F.col("table_name") == "lga_code_records").count() == 1
     assert tables.filter(F.col("table_name") == "suburb_records").count() == 0
+
+
+def test_relational_steps(spark, sales):
+    ends = {r["area"]: r for r in R.series_endpoints(sales, ["area"], "month", "revenue").collect()}
+    assert (ends["A"]["first_period"], ends["A"]["first_value"]) == (dt.date(2021, 1, 1), 100)
+    assert (ends["A"]["last_period"], ends["A"]["last_value"]) == (dt.date(2021, 2, 1), 0)
+    names = spark.createDataFrame([("a", "x"), ("A ", "y"), (None, "z")], "name string, v string")
+    joined = R.casefold_join(sales.select("area").distinct(), names, "area", "name")
+    assert sorted((r["area"], r["v"]) for r in joined.collect()) == [("A", "x"), ("B", None)]
+    keys = spark.createDataFrame([("B",), ("B",)], "area string")
+    assert R.restrict_to_keys(sales, keys, "area").count() == 2
+    assert R.trailing_months(sales, "month", 1, "2021-02-15", anchor="month").count() == 4
+    assert R.trailing_months(sales, "month", 1, "2021-02-15", anchor="day").count() == 2
+    # Made-up payload rows.
+    raw = spark.createDataFrame([({"K": " a ", "N": "1"},), ({"K": "", "N": None},)], "payload map<string,string>")
+    typed = R.project_payload(raw, [("k", R.payload_value("K")), ("n", R.payload_value("N").cast("int"))])
+    assert R.require_fields(typed, ["k"], non_blank=True).count() == 1
+    assert R.distinct_lookup(typed.union(typed), ["k", "n"], required=["n"]).count() == 1
+
+
+def test_check_strategy_history(spark):
+    from harbourline.operators.history import scd2_check_backfill
+
+    # Made-up loads of one key: the attribute changes at the second and fourth load only.
+    rows = [(1, "k", "A", dt.date(2021, 1, 1)), (2, "k", "B", dt.date(2021, 2, 1)),
+            (3, "k", "B", dt.date(2021, 3, 1)), (4, "k", None, dt.date(2021, 4, 1))]
+    df = spark.createDataFrame(rows, "run int, k string, a string, u date")
+    got = sorted((r["a"] or "", r["valid_from"], r["valid_to"]) for r in scd2_check_backfill(df, "k", "run", "u", ["a"]).collect())
+    assert got == [("", dt.date(2021, 4, 1), None), ("A", dt.date(2021, 1, 1), dt.date(2021, 2, 1)),
+                   ("B", dt.date(2021, 2, 1), dt.date(2021, 4, 1))]
