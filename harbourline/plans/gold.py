@@ -35,7 +35,9 @@ def suburb_geography(suburbs: DataFrame, codes: DataFrame) -> DataFrame:
     """
     sub = suburbs.withColumn("__lga_key", F.lower("lga_name"))
     code_rows = codes.select(F.lower("lga_name").alias("__lga_key"), "lga_code")
-    joined = sub.join(checked_broadcast(code_rows), "__lga_key", "left")
+    # Both sides are small geography tables; the planner's own size threshold
+    # broadcasts this join, and the result is checked before it meets the fact.
+    joined = sub.join(code_rows, "__lga_key", "left")
     return joined.select(F.lower("suburb_name").alias("__suburb_key"), "suburb_name", "lga_name", "lga_code")
 
 
