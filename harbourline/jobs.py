@@ -10,7 +10,6 @@ is responsible for under the session's shared workspace
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from harbourline import pipeline
 from harbourline.plans import analyses, audits, gold, history, incremental, market, marts, silver
@@ -389,5 +388,3 @@ def warehouse_full_refresh(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Rebuilds every layer and lists what was published."""
     return pipeline.full_refresh(spark, raw_dir)
 
-
-__all__ = [name for name in dir() if not name.startswith("_") and name not in {"DataFrame", "SparkSession", "F"}]
