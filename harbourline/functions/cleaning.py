@@ -33,9 +33,18 @@ def clean_text(c: Column) -> Column:
     return F.nullif(F.trim(c), F.lit(""))
 
 
-def read_number(c: Column, data_type: str) -> Column:
-    """Empty text becomes NULL, anything else is cast strictly (no trimming)."""
-    return blank_to_null(c).cast(data_type)
+def cast_as(c: Column, data_type: str, on_error: str = "raise") -> Column:
+    """Cast strictly (``on_error='raise'``) or give NULL for unreadable text (``'null'``)."""
+    if on_error == "raise":
+        return c.cast(data_type)
+    if on_error == "null":
+        return c.try_cast(data_type)
+    raise ValueError(f"unknown on_error {on_error!r}")
+
+
+def read_number(c: Column, data_type: str, on_error: str = "raise") -> Column:
+    """Empty text becomes NULL, anything else is cast (no trimming)."""
+    return cast_as(blank_to_null(c), data_type, on_error)
 
 
 def flag_is_true(c: Column) -> Column:
@@ -66,27 +75,29 @@ def digits_to_int(c: Column, data_type: str = "int", extra: str = "") -> Column:
     return blank_to_null(keep_characters(c, "0-9" + extra)).cast(data_type)
 
 
-def money_unsigned(c: Column, data_type: str = "decimal(10,2)") -> Column:
+def money_unsigned(c: Column, data_type: str = "decimal(10,2)", on_error: str = "raise") -> Column:
     """Keep digits and dots only, so a minus sign or currency word is dropped."""
-    return blank_to_null(keep_characters(c, "0-9.")).cast(data_type)
+    return cast_as(blank_to_null(keep_characters(c, "0-9.")), data_type, on_error)
 
 
-def money_signed(c: Column, data_type: str = "decimal(10,2)") -> Column:
+def money_signed(c: Column, data_type: str = "decimal(10,2)", on_error: str = "raise") -> Column:
     """Keep digits, dots and minus signs."""
-    return blank_to_null(keep_characters(c, "0-9.\\-")).cast(data_type)
+    return cast_as(blank_to_null(keep_characters(c, "0-9.\\-")), data_type, on_error)
 
 
-def money_symbols(c: Column, data_type: str = "decimal(12,2)") -> Column:
+def money_symbols(c: Column, data_type: str = "decimal(12,2)", on_error: str = "raise") -> Column:
     """Remove only '$', ',' and spaces; text that is empty once trimmed is NULL."""
-    return F.when(F.trim(c) != "", F.regexp_replace(c, "[$, ]", "").cast(data_type))
+    return F.when(F.trim(c) != "", cast_as(F.regexp_replace(c, "[$, ]", ""), data_type, on_error))
 
 
-def day_first_date(c: Column) -> Column:
+def day_first_date(c: Column, on_error: str = "raise") -> Column:
     """Parse d/m/yyyy text (1-2, 1-2 and 4 digits); other shapes give NULL.
 
-    An impossible date of the right shape (31/02/2015) fails under ANSI mode.
+    An impossible date of the right shape (31/02/2015) fails under ANSI mode,
+    or gives NULL with ``on_error='null'``.
     """
-    return F.when(c.rlike(DAY_FIRST_SHAPE), F.to_date(c, "d/M/yyyy"))
+    parse = F.try_to_date(c, "d/M/yyyy") if on_error == "null" else F.to_date(c, "d/M/yyyy")
+    return F.when(c.rlike(DAY_FIRST_SHAPE), parse)
 
 
 def iso_date_or_null(c: Column) -> Column:

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from harbourline.functions.cleaning import (
+    cast_as,
     clean_text,
     day_first_date,
     digits_to_int,
@@ -45,31 +46,33 @@ STAGED_SCHEMA = (
 )
 
 
-def staged_listing_lines(raw_listings: DataFrame) -> DataFrame:
+def staged_listing_lines(raw_listings: DataFrame, on_error: str = "raise") -> DataFrame:
     """Every raw listing line read by lower-case keys, before the dedupe.
 
     Carries ``ingested_at`` for the dedupe order. Lines written with other
-    key spellings give NULL fields but still count.
+    key spellings give NULL fields but still count. With ``on_error='null'``
+    unreadable text gives NULL instead of failing (see the quarantine audit).
     """
+    e = on_error
     return raw_listings.select(
-        read_number(p("id"), "bigint").alias("listing_id"),
+        read_number(p("id"), "bigint", e).alias("listing_id"),
         F.lit(None).cast("bigint").alias("scrape_id"),
         F.coalesce(
-            p("last_scraped").cast("date"), p("scraped_date").cast("date"), utc_date(F.col("ingested_at"))
+            cast_as(p("last_scraped"), "date", e), cast_as(p("scraped_date"), "date", e), utc_date(F.col("ingested_at"))
         ).alias("scraped_date"),
-        read_number(p("host_id"), "bigint").alias("host_id"),
+        read_number(p("host_id"), "bigint", e).alias("host_id"),
         clean_text(p("host_name")).alias("host_name"),
         flag_as_text(p("host_is_superhost")).alias("host_is_superhost"),
         clean_text(p("host_neighbourhood")).alias("host_neighbourhood"),
         F.coalesce(clean_text(p("neighbourhood_cleansed")), clean_text(p("neighbourhood"))).alias("listing_neighbourhood"),
         clean_text(p("property_type")).alias("property_type"),
         p("room_type").alias("room_type"),
-        read_number(p("accommodates"), "int").alias("accommodates"),
-        money_unsigned(p("price"), "decimal(10,2)").alias("price"),
+        read_number(p("accommodates"), "int", e).alias("accommodates"),
+        money_unsigned(p("price"), "decimal(10,2)", e).alias("price"),
         flag_as_text(p("has_availability")).alias("has_availability"),
-        read_number(p("availability_30"), "int").alias("availability_30"),
-        read_number(p("number_of_reviews"), "int").alias("number_of_reviews"),
-        read_number(p("review_scores_rating"), "decimal(5,2)").alias("review_scores_rating"),
+        read_number(p("availability_30"), "int", e).alias("availability_30"),
+        read_number(p("number_of_reviews"), "int", e).alias("number_of_reviews"),
+        read_number(p("review_scores_rating"), "decimal(5,2)", e).alias("review_scores_rating"),
         F.col("ingested_at"),
     )
 
@@ -84,18 +87,18 @@ def keep_winning_lines(lines: DataFrame) -> DataFrame:
     return winners
 
 
-def staged_listings(raw_listings: DataFrame) -> DataFrame:
+def staged_listings(raw_listings: DataFrame, on_error: str = "raise") -> DataFrame:
     """Staged silver listings: one typed row per (listing_id, scraped_date).
 
     Keeps the line of the latest load; among lines of that load, the smallest
     other columns in output order, NULLs last. ``scrape_id`` is always NULL and
     ``rn`` always 1. Unreadable text fails the job under ANSI mode.
     """
-    winners = keep_winning_lines(staged_listing_lines(raw_listings))
+    winners = keep_winning_lines(staged_listing_lines(raw_listings, on_error))
     return winners.withColumn("rn", F.lit(1).cast("bigint")).select(*STAGED_COLUMNS)
 
 
-def typed_listings(raw_listings: DataFrame, keep_load: bool = False) -> DataFrame:
+def typed_listings(raw_listings: DataFrame, keep_load: bool = False, on_error: str = "raise") -> DataFrame:
     """Typed silver listings from upper-case keys, one row per line with a LISTING_ID.
 
     No dedupe: repeated lines and reloads stay. ``scraped_date`` is the UTC
@@ -103,21 +106,22 @@ def typed_listings(raw_listings: DataFrame, keep_load: bool = False) -> DataFram
     carries ``ingested_at``, which the history and streaming jobs order loads by.
     """
     load = [F.col("ingested_at")] if keep_load else []
+    e = on_error
     return raw_listings.filter(p("LISTING_ID").isNotNull()).select(
-        p("LISTING_ID").cast("bigint").alias("listing_id"),
-        p("HOST_ID").cast("bigint").alias("host_id"),
+        cast_as(p("LISTING_ID"), "bigint", e).alias("listing_id"),
+        cast_as(p("HOST_ID"), "bigint", e).alias("host_id"),
         p("HOST_NAME").alias("host_name"),
-        day_first_date(p("HOST_SINCE")).alias("host_since"),
+        day_first_date(p("HOST_SINCE"), e).alias("host_since"),
         flag_is_true(p("HOST_IS_SUPERHOST")).alias("host_is_superhost"),
         p("HOST_NEIGHBOURHOOD").alias("host_neighbourhood"),
         p("LISTING_NEIGHBOURHOOD").alias("listing_neighbourhood"),
         p("PROPERTY_TYPE").alias("property_type"),
         p("ROOM_TYPE").alias("room_type"),
-        money_symbols(p("PRICE"), "decimal(12,2)").alias("price"),
+        money_symbols(p("PRICE"), "decimal(12,2)", e).alias("price"),
         flag_is_true(p("HAS_AVAILABILITY")).alias("has_availability"),
-        read_number(p("AVAILABILITY_30"), "int").alias("availability_30"),
-        read_number(p("NUMBER_OF_REVIEWS"), "int").alias("number_of_reviews"),
-        read_number(p("REVIEW_SCORES_RATING"), "decimal(5,2)").alias("review_scores_rating"),
+        read_number(p("AVAILABILITY_30"), "int", e).alias("availability_30"),
+        read_number(p("NUMBER_OF_REVIEWS"), "int", e).alias("number_of_reviews"),
+        read_number(p("REVIEW_SCORES_RATING"), "decimal(5,2)", e).alias("review_scores_rating"),
         utc_date(F.col("ingested_at")).alias("scraped_date"),
         *load,
     )

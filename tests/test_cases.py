@@ -238,3 +238,21 @@ def test_quality_checks(spark):
     assert check_unique(df, ["id"]).count() == 0
     assert check_not_null(df, ["id"]).count() == 1
     assert check_not_null(df.filter(F.col("id") == 1), ["id"]).count() == 0
+
+
+def test_unreadable_text_fails_or_reads_as_null(spark):
+    # Made-up lines with deliberately unreadable values.
+    lines = raw(spark, [
+        {"LISTING_ID": "12", "HOST_ID": "x7", "HOST_SINCE": "31/02/2015", "PRICE": "$1.2.3", "AVAILABILITY_30": "3.5"},
+        {"id": "9", "host_id": "h", "price": "1.2.3", "last_scraped": "2020-13-45", "accommodates": "two"},
+    ])
+    with pytest.raises(Exception):
+        silver.typed_listings(lines).collect()
+    with pytest.raises(Exception):
+        silver.staged_listings(lines).collect()
+    typed = silver.typed_listings(lines, on_error="null").first()
+    assert (typed["listing_id"], typed["host_id"], typed["host_since"], typed["price"], typed["availability_30"]) == (
+        12, None, None, None, None)
+    staged = silver.staged_listings(lines, on_error="null").filter(F.col("listing_id") == 9).first()
+    assert (staged["host_id"], staged["price"], staged["accommodates"], staged["scraped_date"]) == (
+        None, None, None, TS.date())
