@@ -151,3 +151,13 @@ def test_quarantine_sets_aside_unreadable_values(spark):
         ("id", "99999999999999999999"), ("last_scraped", "2020-13-01"), ("price", "1.2.3"),
         ("review_scores_rating", "1000"),
     ]
+
+
+def test_dedupe_limits_each_group_before_the_shuffle(spark, raw):
+    staged = silver.staged_listings(raw.listings)
+    staged.write.format("noop").mode("overwrite").save()
+    plan = _plan(staged)
+    limits = [i for i, line in enumerate(plan.splitlines()) if "WindowGroupLimit" in line]
+    exchanges = [i for i, line in enumerate(plan.splitlines()) if "Exchange hashpartitioning" in line]
+    # The tree prints parents first: a limit below (after) the exchange runs on the map side.
+    assert limits and exchanges and max(limits) > min(exchanges)
