@@ -83,9 +83,29 @@ def full_refresh(spark: SparkSession, raw_dir: str) -> DataFrame:
     view("analysis", "monthly_top_areas", market.monthly_top_areas(metrics))
     view("analysis", "listing_density_by_area", market.listing_density_by_area(metrics, canonical, population))
 
+    # Monitoring.
+    view("monitoring", "area_price_percentiles", market.area_price_percentiles(analysis))
+    view("monitoring", "approx_area_median_price", market.approx_area_median_price(analysis))
+    view("monitoring", "approx_distinct_hosts", market.approx_distinct_hosts(staged))
+    view("monitoring", "listing_lifetimes", market.listing_lifetimes(staged))
+    view("monitoring", "host_portfolio_monthly", market.host_portfolio_monthly(analysis))
+    view("monitoring", "listing_price_changes", market.listing_price_changes(staged))
+    view("monitoring", "listing_churn_monthly", market.listing_churn_monthly(staged))
+    view("monitoring", "superhost_status_changes", market.superhost_status_changes(typed))
+    view("monitoring", "area_occupancy_monthly", market.area_occupancy_monthly(staged))
+    table("history", "host_history_by_load_date", history.host_history_by_load_date(typed))
+
     # Audits.
     table("audit", "warehouse_data_tests", audits.warehouse_data_tests(staged, hosts, typed).coalesce(1))
+    table("audit", "unparseable_value_quarantine", audits.unparseable_value_quarantine(raw.listings))
     view("audit", "bronze_row_counts", audits.bronze_row_counts(raw))
+    view("audit", "payload_key_profile", audits.payload_key_profile(raw))
+    view("audit", "duplicate_raw_lines", audits.duplicate_raw_lines(raw))
+    view("audit", "listing_file_lateness", audits.listing_file_lateness(raw.listings))
+    view("audit", "host_lookup_duplicates", audits.host_lookup_duplicates(hosts))
+    view("audit", "suburb_mapping_conflicts", audits.suburb_mapping_conflicts(suburbs))
+    view("audit", "lga_code_conflicts", silver.lga_code_conflicts(raw.lga_codes))
+    view("audit", "census_code_coverage", audits.census_code_coverage(canonical, population, medians))
 
     report = [(layer, name, kind, location, spark.table(name).count()) for layer, name, kind, location in published]
     return spark.createDataFrame(report, "layer string, name string, kind string, location string, rows bigint")
