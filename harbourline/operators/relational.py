@@ -11,11 +11,6 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Upper bound on the rows of a lookup that may be broadcast. Lookups built from
-# the geography and census tables hold one row per suburb or area of a country
-# (tens of thousands at most), far below this bound.
-BROADCAST_ROW_LIMIT = 200_000
-
 
 def payload_value(key: str, column: str = "payload") -> Column:
     """Text of one payload key; a missing key gives NULL. Keys are case-sensitive."""
@@ -65,17 +60,6 @@ def distinct_lookup(df: DataFrame, cols: Sequence[str], required: Sequence[str]
     return require_fields(df.select(*cols), list(required)).distinct()
 
 
-def checked_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Mark ``df`` for broadcast only when it has at most ``max_rows`` rows.
-
-    The count stops after ``max_rows + 1`` rows. Beyond the bound the frame is
-    returned unmarked and Spark plans a shuffle join (or a runtime broadcast
-    under adaptive execution when the real size turns out small).
-    """
-    rows = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if rows <= max_rows else df
-
-
 def lookup_join(df: DataFrame, dim: DataFrame, on: str | Sequence[str], how: str = "left") -> DataFrame:
     """Left equi-join; NULL keys never match and duplicate keys multiply rows."""
     return df.join(dim, on=on, how=how)
@@ -175,8 +159,8 @@ def crosswalk_join(df: DataFrame, name_col: str, codes: DataFrame, census: DataF
     """
     from harbourline.functions.cleaning import area_code
 
-    by_name = checked_broadcast(codes.select(F.col("lga_name").alias(name_col), "lga_code",
-                                             F.col("lga_name").alias("code_name")))
-    by_code = checked_broadcast(census.select("lga_code", *census_cols))
+    by_name = codes.select(F.col("lga_name").alias(name_col), "lga_code",
+                                             F.col("lga_name").alias("code_name"))
+    by_code = census.select("lga_code", *census_cols)
     joined = df.join(by_name, name_col, "left").join(by_code, "lga_code", "left")
     return joined.withColumn("lga_code_2016", F.when(F.col("lga_code").isNotNull(), area_code(F.col("lga_code"))))

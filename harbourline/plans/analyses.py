@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from harbourline.functions.measures import compound_annual_growth, exact_round
-from harbourline.operators.relational import checked_broadcast, crosswalk_join, trailing_months
+from harbourline.operators.relational import crosswalk_join, trailing_months
 from harbourline.operators.sets import category_shares
 from harbourline.operators.windows import rank_extremes
 from harbourline.plans import gold, silver
@@ -63,7 +63,7 @@ def lga_extremes_profile(metrics: DataFrame, demographics: DataFrame, as_of: str
     recent = trailing_months(metrics, "month_year", months, as_of, anchor="month")
     top, bottom = f"TOP_{n}", f"BOTTOM_{n}"
     picked = rank_extremes(area_ratio(recent), "ratio", n, top, bottom)
-    demo = checked_broadcast(demographics.select(F.lower("lga_name").alias("__k"), "median_age", "household_size"))
+    demo = demographics.select(F.lower("lga_name").alias("__k"), "median_age", "household_size")
     joined = picked.withColumn("__k", F.lower("lga_name")).join(demo, "__k", "left")
     return (
         joined.groupBy("bucket")
@@ -109,12 +109,14 @@ def best_listing_type(analysis: DataFrame, k: int = TOP_NEIGHBOURHOODS) -> DataF
     """The most-booked (property type, room type, capacity) in each of the top ``k`` neighbourhoods.
 
     Neighbourhoods are ranked by the mean over months of active revenue per
-    distinct active listing; NULL means sort first. Only the ``k`` kept
-    neighbourhoods (a broadcast of ``k`` rows) meet the second aggregation.
+    distinct active listing; NULL means, which neighbourhoods without an active
+    listing have too, sort first. Only the ``k`` kept neighbourhoods (a broadcast
+    of ``k`` rows) meet the second aggregation.
     """
     active = analysis.filter(F.col("is_active"))
-    monthly = active.groupBy("month_label", "listing_neighbourhood").agg(
-        money_per_count(F.sum("est_revenue"), F.count_distinct("listing_id")).alias("value")
+    monthly = analysis.groupBy("month_label", "listing_neighbourhood").agg(
+        money_per_count(F.sum(F.when(F.col("is_active"), F.col("est_revenue"))),
+                        F.count_distinct(F.when(F.col("is_active"), F.col("listing_id")))).alias("value")
     )
     ranked = monthly.groupBy("listing_neighbourhood").agg(decimal_mean(F.col("value")).alias("avg_dec"))
     kept = ranked.orderBy(F.col("avg_dec").desc_nulls_first(), F.col("listing_neighbourhood").asc_nulls_last()).limit(k)
@@ -157,8 +159,8 @@ def host_concentration(analysis: DataFrame) -> DataFrame:
         F.count_distinct("listing_id").alias("n_listings"), F.count_distinct("area").alias("n_areas")
     ).filter(F.col("n_listings") > 1)
     totals = per_host.agg(
-        F.sum(F.when(F.col("n_areas") == 1, 1)).cast("bigint").alias("concentrated_one_lga"),
-        F.sum(F.when(F.col("n_areas") > 1, 1)).cast("bigint").alias("distributed_multi_lga"),
+        F.sum((F.col("n_areas") == 1).cast("int")).cast("bigint").alias("concentrated_one_lga"),
+        F.sum((F.col("n_areas") > 1).cast("int")).cast("bigint").alias("distributed_multi_lga"),
         F.sum(F.lit(1)).cast("bigint").alias("total"),
     )
     shares = category_shares(totals, ["concentrated_one_lga", "distributed_multi_lga"], "total")
@@ -201,15 +203,15 @@ def mortgage_coverage(analysis: DataFrame, codes: DataFrame, medians: DataFrame)
 def age_revenue_correlation(metrics: DataFrame, demographics: DataFrame) -> DataFrame:
     """Sample Pearson correlation across areas of median age and revenue per active listing."""
     ratios = area_ratio(metrics).withColumn("__k", F.lower("lga_name"))
-    demo = checked_broadcast(demographics.select(F.lower("lga_name").alias("__k"), "median_age"))
+    demo = demographics.select(F.lower("lga_name").alias("__k"), "median_age")
     pairs = ratios.join(demo, "__k", "inner").filter(F.col("ratio").isNotNull() & F.col("median_age").isNotNull())
     x, y = F.col("median_age").cast("double"), F.col("ratio").cast("double")
     stats = pairs.agg(
-        F.count(F.lit(1)).alias("areas"), F.corr(x, y).alias("r"),
+        F.count(F.lit(1)).alias("areas"), F.covar_samp(x, y).alias("covariance"),
         F.stddev_samp(x).alias("sx"), F.stddev_samp(y).alias("sy"),
     )
-    ok = (F.col("areas") >= 2) & (F.col("sx") > 0) & (F.col("sy") > 0)
-    return stats.select("areas", F.when(ok, F.col("r")).alias("correlation"))
+    # NULL for fewer than two areas (no deviation) and when either side does not vary.
+    return stats.select("areas", F.try_divide("covariance", F.col("sx") * F.col("sy")).alias("correlation"))
 
 
 # ---------------------------------------------------------------------------
@@ -280,7 +282,8 @@ BEST_LISTING_TYPE_SQL = f"""
 WITH {gold.ANALYSIS_VIEWS_SQL},
 active AS (SELECT * FROM analysis_listings WHERE is_active),
 monthly AS (SELECT month_label, listing_neighbourhood,
-  {duck_ratio10('sum(est_revenue)', 'count(DISTINCT listing_id)')} AS v FROM active GROUP BY 1, 2),
+  {duck_ratio10('(sum(est_revenue) FILTER (WHERE is_active))', '(count(DISTINCT listing_id) FILTER (WHERE is_active))')} AS v
+  FROM analysis_listings GROUP BY 1, 2),
 ranked AS (SELECT listing_neighbourhood, {duck_mean10('v')} AS avg_units FROM monthly GROUP BY 1),
 kept AS (SELECT * FROM ranked ORDER BY avg_units DESC NULLS FIRST, listing_neighbourhood ASC NULLS LAST LIMIT 15),
 combos AS (SELECT a.listing_neighbourhood, a.property_type, a.room_type, a.accommodates, sum(a.booked_nights) AS nights
@@ -298,7 +301,7 @@ WITH {gold.ANALYSIS_VIEWS_SQL},
 rows AS (SELECT DISTINCT host_id, listing_id, listing_neighbourhood AS area FROM analysis_listings WHERE is_active),
 per_host AS (SELECT host_id, count(DISTINCT listing_id) AS n_listings, count(DISTINCT area) AS n_areas FROM rows GROUP BY host_id),
 multi AS (SELECT * FROM per_host WHERE n_listings > 1),
-t AS (SELECT sum(CASE WHEN n_areas = 1 THEN 1 END) AS c1, sum(CASE WHEN n_areas > 1 THEN 1 END) AS c2, sum(1) AS total FROM multi)
+t AS (SELECT sum(CASE WHEN n_areas = 1 THEN 1 ELSE 0 END) AS c1, sum(CASE WHEN n_areas > 1 THEN 1 ELSE 0 END) AS c2, sum(1) AS total FROM multi)
 SELECT 'concentrated_one_lga' AS category, CAST(c1 AS BIGINT) AS hosts, {gold.duck_exact_round('c1', 'total', 100)} AS pct FROM t
 UNION ALL
 SELECT 'distributed_multi_lga', CAST(c2 AS BIGINT), {gold.duck_exact_round('c2', 'total', 100)} FROM t

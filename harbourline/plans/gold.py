@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 from harbourline.functions.cleaning import month_label, month_start, text_flag_to_bool
 from harbourline.functions.measures import exact_round, mean_of
 from harbourline.functions.steps import estimate_occupancy
-from harbourline.operators.relational import checked_broadcast
 from harbourline.operators.windows import truncated_quotient
 from harbourline.plans import silver
 
@@ -58,7 +57,7 @@ def listing_fact(staged: DataFrame, hosts: DataFrame, suburbs: DataFrame, codes:
     )
     with_host = priced.join(hosts.select("host_id", "host_name", "host_is_superhost"), "host_id", "left")
     if geography is None:
-        geography = checked_broadcast(suburb_geography(suburbs, codes))
+        geography = suburb_geography(suburbs, codes)
     with_geo = with_host.withColumn("__suburb_key", F.lower("listing_neighbourhood")).join(geography, "__suburb_key", "left")
     return with_geo.select(
         *FACT_COLUMNS[:11],

@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 from harbourline.functions.cleaning import month_label, month_start
 from harbourline.functions.measures import exact_round, mean_of, ratio
 from harbourline.functions.steps import estimate_occupancy
-from harbourline.operators.relational import checked_broadcast
 from harbourline.operators.ordering import top_k
 from harbourline.operators.windows import period_change
 from harbourline.plans import gold
@@ -100,7 +99,7 @@ def property_type_mart(fact: DataFrame) -> DataFrame:
 def host_lga_mart(fact: DataFrame, suburbs: DataFrame, scale: int = MART_SCALE) -> DataFrame:
     """Hosts and revenue per LGA (the fact suburb mapped again) and month; unknown LGAs as UNKNOWN."""
     base = mart_base(fact.filter(F.col("suburb_name").isNotNull()).drop("lga_name"))
-    mapping = checked_broadcast(suburbs.select(F.lower("suburb_name").alias("__k"), "lga_name"))
+    mapping = suburbs.select(F.lower("suburb_name").alias("__k"), "lga_name")
     joined = base.withColumn("__k", F.lower("suburb_name")).join(mapping, "__k", "left")
     joined = joined.withColumn("host_neighbourhood_lga", F.coalesce(F.col("lga_name"), F.lit("UNKNOWN")))
     hosts = F.count_distinct("host_id")
@@ -117,10 +116,10 @@ def host_lga_mart(fact: DataFrame, suburbs: DataFrame, scale: int = MART_SCALE)
 
 def price_by_area(fact: DataFrame, suburb_dim: DataFrame, lga_dim: DataFrame) -> DataFrame:
     """Average price and listing rows per (LGA, suburb) of the dimensions; highest price first."""
-    sub = checked_broadcast(suburb_dim.select(
+    sub = suburb_dim.select(
         F.lower("suburb_name").alias("__sk"), F.col("suburb_name").alias("dim_suburb"), F.lower("lga_name").alias("__lk")
-    ))
-    lga = checked_broadcast(lga_dim.select(F.lower("lga_name").alias("__lk"), F.col("lga_name").alias("dim_lga")))
+    )
+    lga = lga_dim.select(F.lower("lga_name").alias("__lk"), F.col("lga_name").alias("dim_lga"))
     joined = (
         fact.select("listing_id", "price", F.lower("suburb_name").alias("__sk"))
         .join(sub, "__sk", "left")

@@ -93,7 +93,7 @@ def read_csv_payload(spark: SparkSession, files: DataFrame, landing_root: str) -
 
     ``src_file`` is the file path relative to ``landing_root``.
     """
-    ship_package(spark)
+    ship_package()
     parsed = files.select("path", "content").mapInArrow(_parse_batches, PARSED_SCHEMA)
     return parsed.select(
         relative_path(F.col("path"), landing_root).alias("src_file"),
@@ -132,11 +132,7 @@ def landing_files(spark: SparkSession, landing_root: str) -> DataFrame:
 def create_raw_tables(spark: SparkSession, raw_root: str) -> None:
     """Create each raw table folder that does not exist yet (an empty, typed table)."""
     for table in RAW_TABLES:
-        path = f"{raw_root.rstrip('/')}/table_name={table}"
-        try:
-            spark.read.schema(RAW_SCHEMA).parquet(path).limit(0).collect()
-        except Exception:  # missing: create it
-            spark.createDataFrame([], RAW_SCHEMA).write.mode("append").parquet(path)
+        spark.createDataFrame([], RAW_SCHEMA).write.mode("ignore").parquet(f"{raw_root.rstrip('/')}/table_name={table}")
 
 
 def read_raw_tables(spark: SparkSession, raw_root: str) -> DataFrame:

@@ -1,43 +1,17 @@
-"""Ship this package's Python code to the executors.
+"""Send this package's Python code to the executors along with the functions that need it.
 
 Steps that run Python inside tasks (the CSV tokenizer of the ingest) need the
-package importable on every executor. On a cluster it is normally installed
-on the nodes; otherwise the package is zipped once per application into the
-shared workspace and added with ``SparkContext.addPyFile``, as ``--py-files``
-would.
+package's code on every executor. Functions are pickled together with the code
+of the package, so nothing has to be installed on the nodes or copied to them.
 """
 
 from __future__ import annotations
 
 import importlib
-import os
-import zipfile
 
-from pyspark.sql import SparkSession
+from pyspark import cloudpickle
 
-from harbourline.sources.storage import new_run_dir
 
-_shipped: set[tuple[str, str]] = set()
-
-
-def ship_package(spark: SparkSession, package: str = "harbourline") -> None:
-    """Zip the top-level ``package`` and add it to the executors' Python path, once per application."""
-    sc = spark.sparkContext
-    key = (sc.applicationId, package)
-    if key in _shipped:
-        return
-    module = importlib.import_module(package)
-    pkg_dir = os.path.dirname(os.path.abspath(module.__file__))
-    base = os.path.dirname(pkg_dir)
-    folder = new_run_dir(spark, "python")
-    os.makedirs(folder, exist_ok=True)
-    archive = os.path.join(folder, f"{package}.zip")
-    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
-        for dirpath, dirnames, filenames in os.walk(pkg_dir):
-            dirnames[:] = [d for d in dirnames if d != "__pycache__"]
-            for name in filenames:
-                if name.endswith(".py"):
-                    full = os.path.join(dirpath, name)
-                    zf.write(full, os.path.relpath(full, base))
-    sc.addPyFile(archive)
-    _shipped.add(key)
+def ship_package(package: str = "harbourline") -> None:
+    """Pickle functions of the top-level ``package`` by value from now on."""
+    cloudpickle.register_pickle_by_value(importlib.import_module(package))

@@ -14,6 +14,7 @@ import datetime as _dt
 import tempfile
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -45,12 +46,25 @@ def new_run_dir(spark: SparkSession, name: str) -> str:
 
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None,
                 mode: str = "errorifexists") -> DataFrame:
-    """Write ``df`` as Parquet (optionally partitioned) and return a scan of it."""
+    """Write ``df`` as Parquet (optionally partitioned) and return a scan of it.
+
+    The scan keeps the written schema, so a table without rows reads back as one.
+    """
     writer = df.write.mode(mode)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
-    return df.sparkSession.read.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path).select(*[F.col(f"`{c}`") for c in df.columns])
+
+
+def read_if_written(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """The Parquet table at ``path``, empty if nothing has been written there yet. Other failures are raised."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
 
 
 def write_by_month(df: DataFrame, path: str, date_col: str, month_col: str = "month") -> DataFrame:
@@ -106,11 +120,8 @@ class VersionedTable:
         self._version = self._load_version()
 
     def _load_version(self) -> int:
-        try:
-            row = self.spark.read.parquet(self.log_path).agg(F.max("version").alias("v")).first()
-        except Exception:  # no version committed yet
-            return 0
-        return int(row["v"]) if row and row["v"] is not None else 0
+        log = read_if_written(self.spark, self.log_path, "version int, path string, note string")
+        return log.agg(F.max("version")).first()[0] or 0
 
     def latest_version(self) -> int:
         return self._version
@@ -161,15 +172,10 @@ class MonthlyTable:
         self._version, self._paths = self._load_manifest()
 
     def _load_manifest(self) -> tuple[int, dict]:
-        try:
-            manifest = self.spark.read.schema("version int, month date, path string").parquet(self.manifest_path)
-            rows = manifest.collect()  # one row per month and version
-        except Exception:  # nothing committed yet
-            return 0, {}
-        if not rows:
-            return 0, {}
-        version = max(r["version"] for r in rows)
-        return version, {r["month"]: r["path"] for r in rows if r["version"] == version and r["month"] is not None}
+        manifest = read_if_written(self.spark, self.manifest_path, "version int, month date, path string")
+        version = manifest.agg(F.max("version")).first()[0] or 0
+        newest = manifest.filter((F.col("version") == version) & F.col("month").isNotNull()).collect()  # a row for each month
+        return version, {r["month"]: r["path"] for r in newest}
 
     def version(self) -> int:
         return self._version

@@ -22,7 +22,7 @@ from harbourline.operators.history import reduce_run, scd2_merge
 from harbourline.plans import silver
 from harbourline.plans.history import HOST_ATTRS, HOST_HISTORY_COLUMNS
 from harbourline.sources.raw import RAW_SCHEMA
-from harbourline.sources.storage import VersionedTable
+from harbourline.sources.storage import VersionedTable, read_if_written
 
 BEST_SCHEMA = "host_id bigint, host_name string, host_is_superhost boolean, host_neighbourhood string, updated_at date"
 HISTORY_SCHEMA = (
@@ -45,12 +45,8 @@ class HostHistoryState:
 
     def applied_loads(self) -> set:
         """Loads already applied, as microseconds since the epoch (time-zone free)."""
-        try:
-            log = self.spark.read.schema(APPLIED_SCHEMA).parquet(self.applied_path)
-            rows = log.select(F.unix_micros("ingested_at")).collect()
-        except Exception:  # no load applied yet
-            return set()
-        return {r[0] for r in rows}
+        log = read_if_written(self.spark, self.applied_path, APPLIED_SCHEMA)
+        return {r[0] for r in log.select(F.unix_micros("ingested_at")).collect()}
 
     def apply_load(self, load_rows: DataFrame, load_micros: int, batch_id: int) -> None:
         """Apply one snapshot run for one load (raw listing lines of that load)."""

@@ -18,6 +18,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from harbourline.sources.ingest import DEFAULT_ROUTES, read_csv_payload, route_tables
 from harbourline.sources.raw import RAW_SCHEMA
+from harbourline.sources.storage import read_if_written
 
 BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
@@ -52,7 +53,4 @@ def start_landing_ingest(spark: SparkSession, landing_root: str, raw_root: str,
 def read_ingested(spark: SparkSession, raw_root: str) -> DataFrame:
     """All rows loaded by the ingest stream, with their ``table_name``."""
     schema = RAW_SCHEMA + ", batch_id bigint, table_name string"
-    try:
-        return spark.read.schema(schema).parquet(raw_root).drop("batch_id")
-    except Exception:  # nothing loaded yet
-        return spark.createDataFrame([], schema).drop("batch_id")
+    return read_if_written(spark, raw_root, schema).drop("batch_id")

@@ -12,7 +12,9 @@ from harbourline.operators.history import scd2_backfill, scd2_merge
 from harbourline.operators.quality import check_not_null, check_unique
 from harbourline.operators.windows import period_change, rank_extremes
 from harbourline.plans import analyses, gold, marts, silver
+from harbourline.plans.incremental import FactRefresher, merge_staged_load
 from harbourline.sources.raw import RAW_SCHEMA
+from harbourline.sources.storage import write_by_month
 
 TS = dt.datetime(2021, 1, 15, 10, 0, 0)
 
@@ -256,3 +258,67 @@ def test_unreadable_text_fails_or_reads_as_null(spark):
     staged = silver.staged_listings(lines, on_error="null").filter(F.col("listing_id") == 9).first()
     assert (staged["host_id"], staged["price"], staged["accommodates"], staged["scraped_date"]) == (
         None, None, None, TS.date())
+
+
+def test_best_listing_type_keeps_neighbourhoods_without_active_listings(spark):
+    rows = [
+        ("2021-01", "Idle", False, Decimal("90.00"), 1, "House", "Entire", 2, 9),
+        ("2021-01", "Busy", True, Decimal("60.00"), 2, "Flat", "Private", 2, 7),
+        ("2021-01", "Busy", True, Decimal("40.00"), 3, "House", "Entire", 4, 3),
+        ("2021-01", None, False, Decimal("10.00"), 4, "Flat", "Private", 1, 1),
+    ]
+    schema = ("month_label string, listing_neighbourhood string, is_active boolean, est_revenue decimal(12,2), listing_id long, "
+              "property_type string, room_type string, accommodates int, booked_nights int")
+    got = analyses.best_listing_type(spark.createDataFrame(rows, schema)).collect()
+    assert [(r["neighbourhood"], r["avg_rev_per_active"], r["property_type"], r["total_booked_nights_12m"]) for r in got] == [
+        ("Idle", None, None, None), (None, None, None, None), ("Busy", 50.0, "Flat", 7)]
+
+
+def test_host_concentration_counts_an_empty_category_as_zero(spark):
+    rows = [(1, 10, "A", True), (1, 11, "A", True), (2, 20, "B", True)]
+    df = spark.createDataFrame(rows, "host_id long, listing_id long, listing_neighbourhood string, is_active boolean")
+    assert [tuple(r) for r in analyses.host_concentration(df).collect()] == [
+        ("concentrated_one_lga", 1, Decimal("100.00")), ("distributed_multi_lga", 0, Decimal("0.00"))]
+    assert [tuple(r)[1:] for r in analyses.host_concentration(df.filter("host_id = 2")).collect()] == [(None, None)] * 2
+
+
+def test_correlation_is_null_when_all_ages_are_equal(spark):
+    month = dt.date(2021, 1, 1)
+    metrics = spark.createDataFrame([("A", month, Decimal("10.00"), 1), ("B", month, Decimal("30.00"), 1)],
+                                    "lga_name string, month_year date, estimated_revenue decimal(12,2), active_listings long")
+    same = spark.createDataFrame([("a", 40), ("b", 40)], "lga_name string, median_age int")
+    assert tuple(analyses.age_revenue_correlation(metrics, same).first()) == (2, None)
+    rising = spark.createDataFrame([("a", 30), ("b", 40)], "lga_name string, median_age int")
+    assert analyses.age_revenue_correlation(metrics, rising).first()["correlation"] == pytest.approx(1.0)
+
+
+def test_empty_table_reads_back_by_month(spark, tmp_path):
+    empty = spark.createDataFrame([], "id long, day date")
+    written = write_by_month(empty, f"{tmp_path}/empty", "day")
+    assert written.columns == ["id", "day"] and written.count() == 0
+
+
+def test_fact_catches_up_after_a_stop_between_commits(spark, tmp_path):
+    def load(listing, host_name, day):  # made-up listing lines
+        payload = {"id": str(listing), "last_scraped": f"2021-0{day}-03", "host_id": "7", "host_name": host_name, "host_is_superhost": "t",
+                   "neighbourhood_cleansed": "Area", "neighbourhood": "Area", "property_type": "Flat", "room_type": "Private",
+                   "price": "$50.00", "has_availability": "t", "availability_30": "10", "number_of_reviews": "0"}
+        return raw(spark, [payload], ts=dt.datetime(2021, day, 15))
+
+    suburbs = spark.createDataFrame([("Area", "Area")], "suburb_name string, lga_name string")
+    codes = spark.createDataFrame([("Area", "10000")], "lga_name string, lga_code string")
+    loads = [load(1, "Ann", 1), load(2, "Anna", 2), load(3, "Anna", 3)]
+
+    stopped = FactRefresher(spark, f"{tmp_path}/stopped", suburbs, codes)
+    stopped.apply(loads[0])
+    merge_staged_load(stopped.staged, loads[1])[2].unpersist()  # the run stops before the fact is written
+    resumed = FactRefresher(spark, f"{tmp_path}/stopped", suburbs, codes)
+    whole = FactRefresher(spark, f"{tmp_path}/whole", suburbs, codes)
+    for step in loads[1:]:
+        resumed.apply(step)
+    for step in loads:
+        whole.apply(step)
+    for table in ("fact_rows", "mart_rows"):
+        got, want = getattr(resumed, table)(), getattr(whole, table)()
+        assert want.count() > 2
+        assert got.exceptAll(want).isEmpty() and want.exceptAll(got).isEmpty()
