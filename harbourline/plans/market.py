@@ -113,8 +113,8 @@ def listing_lifetimes(staged: DataFrame) -> DataFrame:
 def listing_density_by_area(metrics: DataFrame, codes: DataFrame, population: DataFrame) -> DataFrame:
     """Active listings per thousand residents per area and month, via the code mapping."""
     named = metrics.filter(F.col("lga_name").isNotNull())
-    pop = codes.join(population.filter(F.col("lga_code").isNotNull()), "lga_code", "inner")
-                            .select("lga_name", "lga_code", F.col("tot_p_p").alias("population"))
+    pop = (codes.join(population.filter(F.col("lga_code").isNotNull()), "lga_code", "inner")
+                            .select("lga_name", "lga_code", F.col("tot_p_p").alias("population")))
     joined = named.join(pop, "lga_name", "inner")
     per_1000 = F.try_divide(
         F.col("active_listings").cast("double") * F.lit(1000.0), F.nullif(F.col("population"), F.lit(0)).cast("double")
