@@ -3,53 +3,66 @@
 Each stage takes the documents its predecessor kept and returns a table, which
 is written and read again before the next stage. A lost executor therefore
 never repeats more than one stage.
+
+Rows are told apart by id and text together, so different texts that share an
+id, or have none, are judged one by one. Columns the stages do not know pass
+through unchanged, whatever their names; only a column ``shard`` is replaced.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from harbourline.llm import decontamination, jobs, language_id, mixing, simhash_links
-from harbourline.llm.text import word_count
+from harbourline.llm.text import put_back, set_aside, word_count
 from harbourline.sources.storage import new_run_dir, write_table
 
 
+def _row_key() -> Column:
+    return F.struct("doc_id", F.xxhash64("text").alias("text_hash"))
+
+
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents without a language: no text, no letter, or nothing to tell languages by."""
     model = language_id.fit_language_model(docs)
-    judged = language_id.identify_language(docs, model)
-    return judged.filter(F.col("lang_pred") != language_id.UNKNOWN).select(*docs.columns)
+    judged = language_id.identify_language(set_aside(docs, "text"), model)
+    return put_back(judged.filter(F.col("lang_pred") != language_id.UNKNOWN), docs.columns, ["text"])
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each group of near-duplicates; repeated rows of it count once."""
-    found = write_table(simhash_links.near_duplicates(docs), new_run_dir(spark, "near_duplicates"))
-    firsts = found.filter(F.col("id").eqNullSafe(F.col("component_id"))).groupBy("id").agg(F.count("*").alias("n_rows"))
-    kept = docs.join(firsts, F.col("doc_id").eqNullSafe(F.col("id")), "inner")
-    once = kept.filter("n_rows = 1").select(*docs.columns)
-    return once.unionByName(kept.filter("n_rows > 1").select(*docs.columns).dropDuplicates(["doc_id"]))
+    keyed = set_aside(docs, "doc_id", "text").withColumn("key", _row_key())
+    found = write_table(simhash_links.near_duplicates(keyed, id_col="key"), new_run_dir(spark, "near_duplicates"))
+    firsts = found.filter("id = component_id").groupBy("id").agg(F.count("*").alias("n_rows"))
+    kept = keyed.join(firsts, F.col("key") == F.col("id"))
+    once = kept.filter("n_rows = 1").unionByName(kept.filter("n_rows > 1").dropDuplicates(["key"]))
+    return put_back(once, docs.columns, ["doc_id", "text"])
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that contain a benchmark item, edited copies included."""
-    found = decontamination.find_contamination(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
-    leaking = found.select(F.col("id").alias("leaking_id")).distinct()
-    return docs.join(leaking, F.col("doc_id").eqNullSafe(F.col("leaking_id")), "left_anti")
+    keyed = set_aside(docs, "doc_id", "text").withColumn("key", _row_key())
+    found = decontamination.find_contamination(keyed, spark.read.parquet(f"{sf_dir}/benchmark.parquet"), id_col="key")
+    clean = keyed.join(found.select("id").distinct(), F.col("key") == F.col("id"), "left_anti")
+    return put_back(clean, docs.columns, ["doc_id", "text"])
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeat or leave out documents so that the sources reach their target weights."""
+    used = ["doc_id", "source", "text"]
     size = word_count(F.col("text"))
     sizes = write_table(docs.select("doc_id", "source", size.alias("size")), new_run_dir(spark, "mix_sizes"))
     plan = mixing.plan_mix(sizes, "doc_id", "source", F.col("size"), jobs.SOURCE_WEIGHTS)
-    mixed = mixing.apply_mix(docs, plan, "doc_id", "source", size)
-    return mixed.filter("copies > 0").withColumn("copy", F.explode(F.sequence(F.lit(1), "copies"))).select(*docs.columns)
+    mixed = mixing.apply_mix(set_aside(docs, *used), plan, "doc_id", "source", size)
+    copies = mixed.filter("copies > 0").withColumn("copy", F.explode(F.sequence(F.lit(1), "copies")))
+    return put_back(copies, docs.columns, used)
 
 
 def shard_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Lay the corpus out in shards of nearly equal bytes; adds each document's ``shard``."""
-    return jobs.reshard_documents(docs, jobs.SHARDS).select(*docs.columns, "shard")
+    used = ["doc_id", "text"]
+    return put_back(jobs.reshard_documents(set_aside(docs, *used), jobs.SHARDS), docs.columns, used, "shard")
 
 
 STAGES = [

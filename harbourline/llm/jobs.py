@@ -93,9 +93,11 @@ def reshard_documents(docs: DataFrame, shards: int) -> DataFrame:
     """Lay documents out by a checksum of their text, then level the shards' bytes by the cheapest moves and write them.
 
     Equal texts share a shard unless its capacity splits them. Adds ``size``, ``text_crc32``,
-    ``shard`` and ``slot`` to the documents' columns, replacing columns of these names.
+    ``shard`` and the columns of ``resharding.PLACED`` to the documents' columns, replacing
+    columns of these names.
     """
     spark = docs.sparkSession
+    docs = docs.drop("size", "text_crc32", *resharding.PLACED)
     text = F.coalesce("text", F.lit(""))
     rows = docs.withColumns({"size": F.octet_length(text).cast("long") + 1, "text_crc32": F.crc32(F.encode(text, "utf-8"))})
     rows = rows.withColumns({"old_shard": (F.col("text_crc32") % shards).cast("int"), "group_hash": F.col("text_crc32"), "row_hash": F.xxhash64("doc_id")})

@@ -87,7 +87,8 @@ def _log_shares(counts: dict[str, Counter], languages: list[str]) -> Scores:
     for at, lang in enumerate(languages):
         table[np.fromiter(map(number.get, counts[lang]), np.int64, len(counts[lang])), at] += np.fromiter(counts[lang].values(), np.int64, len(counts[lang]))
     logs = np.log(table / table.sum(axis=0))
-    return Scores(number, (logs - logs.mean(axis=1, keepdims=True)).astype(np.float32))
+    centre = logs.mean(axis=1, keepdims=True) if languages else 0
+    return Scores(number, (logs - centre).astype(np.float32))
 
 
 def fit_language_model(labelled: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang",

@@ -177,10 +177,15 @@ def apply_mix(docs: DataFrame, plan: MixPlan, id_col: str, source_col: str, size
               preference: Column | None = None) -> DataFrame:
     """Add ``copies``, how often the mix takes the document, with its ``source_size`` and ``target``.
 
-    Sizes and preferences must be those that the plan was made with.
+    Sizes and preferences must be those that the plan was made with. Columns of
+    these names are replaced.
     """
-    ranked = _with_rank(_with_keys(docs, id_col, source_col, size, F.lit(1.0) if preference is None else preference), plan.classes, plan.seed)
+    added = ("copies", "source_size", "target")
+    keyed = _with_keys(docs, id_col, source_col, size, F.lit(1.0) if preference is None else preference)
+    whole_row = F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("mix_row")
+    ranked = _with_rank(keyed.select(whole_row, *KEY, "mix_step"), plan.classes, plan.seed)
     chosen = plan.chosen.select(F.struct(*[F.col(c) for c in KEY]).alias("chosen_key"))
     joined = ranked.join(chosen, F.struct(*[F.col(c) for c in KEY]).eqNullSafe(F.col("chosen_key")), "left")
     sampled = (F.col("mix_interval") < F.col("sure_until")) | F.col("chosen_key").isNotNull()
-    return joined.withColumn("copies", F.col("whole") + sampled.cast("int")).select(*docs.columns, "copies", "source_size", "target")
+    return joined.withColumn("copies", F.col("whole") + sampled.cast("int")).select(
+        *[F.col(f"mix_row.`{c}`").alias(c) for c in docs.columns if c not in added], *added)

@@ -24,6 +24,8 @@ from pyspark.sql.window import Window
 
 BLOCKS_PER_SHARD = 4096
 BLOCK = ["old_shard", "block", "part"]
+#: What a resharded row carries besides its own columns.
+PLACED = [*BLOCK, "group_hash", "row_hash", "n_parts", "shard", "first_slot"]
 BLOCK_SCHEMA = "old_shard int, block int, part int, shard int, first_slot long"
 
 

@@ -7,7 +7,9 @@ the same rules are ``bytes.split()`` and ``bytes.lower()`` on UTF-8.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from collections.abc import Iterable
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Letters A to Z in lower case, ASCII punctuation as spaces, everything else as it is.
@@ -30,3 +32,15 @@ def stable_uniform(*keys: Column, seed: int = 0) -> Column:
 def plain_words(text: bytes | None) -> list[bytes]:
     """Lower-case words of UTF-8 text without ASCII punctuation."""
     return text.translate(PLAIN).split() if text else []
+
+
+def set_aside(docs: DataFrame, *used: str) -> DataFrame:
+    """The ``used`` columns and one struct, ``others``, of all other columns, whose names then clash with nothing."""
+    others = [c for c in docs.columns if c not in used] or used[:1]
+    return docs.select(*used, F.struct(*[F.col(f"`{c}`") for c in others]).alias("others"))
+
+
+def put_back(rows: DataFrame, columns: list[str], used: Iterable[str], *added: str) -> DataFrame:
+    """Undo ``set_aside``: the documents' ``columns`` in their order, then the ``added`` ones, which replace columns of their names."""
+    old = [F.col(c) if c in used else F.col(f"others.`{c}`").alias(c) for c in columns if c not in added]
+    return rows.select(*old, *added)
