@@ -264,7 +264,7 @@ def listing_price_changes(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 
 def listing_churn_monthly(spark: SparkSession, raw_dir: str) -> DataFrame:
-    return market.listing_churn_monthly(_staged(spark, raw_dir))
+    return market.listing_churn_monthly(written_staged(RawTables(spark, raw_dir)))
 
 
 def area_occupancy_monthly(spark: SparkSession, raw_dir: str) -> DataFrame:
@@ -301,7 +301,7 @@ def listing_preview(spark: SparkSession, raw_dir: str) -> DataFrame:
 def warehouse_data_tests(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Runs the four data tests and records their results, failing or not, as a table."""
     raw = RawTables(spark, raw_dir)
-    staged = silver.staged_listings(raw.listings)
+    staged = written_staged(raw)
     results = audits.warehouse_data_tests(staged, silver.host_lookup(staged), silver.typed_listings(raw.listings))
     return storage.write_table(results.coalesce(1), storage.new_run_dir(spark, "warehouse_data_tests"))
 

@@ -133,3 +133,13 @@ def test_check_strategy_history(spark):
     got = sorted((r["a"] or "", r["valid_from"], r["valid_to"]) for r in scd2_check_backfill(df, "k", "run", "u", ["a"]).collect())
     assert got == [("", dt.date(2021, 4, 1), None), ("A", dt.date(2021, 1, 1), dt.date(2021, 2, 1)),
                    ("B", dt.date(2021, 2, 1), dt.date(2021, 4, 1))]
+
+
+def test_two_loads_on_one_day_give_separate_host_versions(spark):
+    from harbourline.plans.history import host_history_by_load_date
+
+    rows = [(1, "Ann", True, "A", "2020-05-01 08:00:00"), (1, "Anna", True, "A", "2020-05-01 17:00:00"), (1, "Anna", True, "A", "2020-05-02 08:00:00")]
+    typed = spark.createDataFrame(rows, "host_id long, host_name string, host_is_superhost boolean, host_neighbourhood string, at string")
+    first, second = host_history_by_load_date(typed.withColumn("ingested_at", F.to_timestamp("at"))).orderBy("valid_from").collect()
+    assert (first["host_name"], second["host_name"]) == ("Ann", "Anna") and first["scd_id"] != second["scd_id"]
+    assert first["valid_from"] < first["valid_to"] == second["valid_from"] and second["valid_to"] is None
