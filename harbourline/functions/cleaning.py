@@ -105,6 +105,11 @@ def iso_date_or_null(c: Column) -> Column:
     return F.when(c.rlike(ISO_DATE_SHAPE), F.try_to_date(c, "yyyy-MM-dd"))
 
 
+def iso_date(c: Column, on_error: str = "raise") -> Column:
+    """Read yyyy-mm-dd text as a date; other text, shorter dates included, fails or gives NULL (``'null'``)."""
+    return iso_date_or_null(c) if on_error == "null" else F.to_date(c, "yyyy-MM-dd")
+
+
 def utc_date(ts: Column) -> Column:
     """Calendar date of a timestamp in UTC, independent of the session time zone."""
     return F.date_from_unix_date(F.floor(F.unix_micros(ts) / F.lit(MICROS_PER_DAY)).cast("int"))

@@ -1,100 +1,13 @@
-"""Cleaning and derivation steps over whole tables (``DataFrame -> DataFrame``).
-
-Each step applies the column expressions of ``cleaning`` and ``measures`` to
-named columns, so a layer can be written as a chain of ``DataFrame.transform``
-calls. Steps that cast accept ``on_error``: ``"raise"`` (strict cast, the
-default) or ``"null"`` (unreadable text becomes NULL).
-"""
+"""Derivation steps over whole tables (``DataFrame -> DataFrame``): occupancy estimates and payload fields."""
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from harbourline.functions import cleaning as C
 from harbourline.functions import measures as M
 
 
-def _cast(c: Column, data_type: str, on_error: str) -> Column:
-    if on_error == "raise":
-        return c.cast(data_type)
-    if on_error == "null":
-        return c.try_cast(data_type)
-    raise ValueError(f"unknown on_error {on_error!r}")
-
-
-def clean_text(df: DataFrame, cols: Sequence[str]) -> DataFrame:
-    """Trim spaces; empty text becomes NULL."""
-    return df.withColumns({c: C.clean_text(F.col(c)) for c in cols})
-
-
-def cast_numbers(df: DataFrame, types: Mapping[str, str], on_error: str = "raise") -> DataFrame:
-    """Empty text becomes NULL, then cast (no trimming first)."""
-    return df.withColumns({c: _cast(C.blank_to_null(F.col(c)), t, on_error) for c, t in types.items()})
-
-
-def first_present(df: DataFrame, out: str, candidates: Sequence[Column], default: Column | None = None) -> DataFrame:
-    """First non-NULL of the candidates, then ``default``."""
-    values = list(candidates) + ([default] if default is not None else [])
-    return df.withColumn(out, F.coalesce(*values))
-
-
-def normalize_flags(df: DataFrame, cols: Sequence[str], as_text: bool = False) -> DataFrame:
-    """t, true, 1, y, yes in any case are true; anything else, NULL included, is false."""
-    fn = C.flag_as_text if as_text else C.flag_is_true
-    return df.withColumns({c: fn(F.col(c)) for c in cols})
-
-
-MONEY_STYLES = {"unsigned": C.money_unsigned, "signed": C.money_signed, "symbols": C.money_symbols}
-
-
-def clean_money(df: DataFrame, col: str, style: str, data_type: str = "decimal(10,2)") -> DataFrame:
-    """Read price text: ``unsigned`` keeps digits and dots (a minus sign is lost), ``signed``
-    also keeps '-', ``symbols`` removes only '$', ',' and spaces."""
-    return df.withColumn(col, MONEY_STYLES[style](F.col(col), data_type))
-
-
-def extract_numbers(df: DataFrame, spec: Mapping[str, tuple[str, str]]) -> DataFrame:
-    """Keep digits (and the extra characters given) and cast: ``{col: (extra, type)}``."""
-    return df.withColumns({c: C.digits_to_int(F.col(c), t, extra) for c, (extra, t) in spec.items()})
-
-
-def clean_dates(df: DataFrame, spec: Mapping[str, str]) -> DataFrame:
-    """``{col: 'day_first' | 'iso' | 'timestamp'}``: d/m/yyyy (other shapes NULL), ISO text, or a timestamp's UTC date."""
-    rules = {"day_first": C.day_first_date, "iso": C.iso_date_or_null, "timestamp": C.utc_date}
-    return df.withColumns({c: rules[kind](F.col(c)) for c, kind in spec.items()})
-
-
-def format_area_codes(df: DataFrame, col: str, out: str = "lga_code_2016") -> DataFrame:
-    """'LGA' followed by the code zero-padded to five characters."""
-    return df.withColumn(out, C.area_code(F.col(col)))
-
-
-def add_month_columns(df: DataFrame, col: str, prefix: str = "") -> DataFrame:
-    """Month start, 'yyyy-MM' label, year and month number of a date column."""
-    d = F.col(col)
-    return df.withColumns({
-        f"{prefix}month_date": C.month_start(d),
-        f"{prefix}month_year": C.month_label(d),
-        f"{prefix}year": F.year(d),
-        f"{prefix}month": F.month(d),
-    })
-
-
-def annual_growth(df: DataFrame, first: str, last: str, start: str, end: str, out: str = "cagr") -> DataFrame:
-    """Compound annual growth from ``first`` at ``start`` to ``last`` at ``end``."""
-    return df.withColumn(out, M.compound_annual_growth(F.col(first), F.col(last), F.col(start), F.col(end)))
-
-
-def safe_ratio(df: DataFrame, num: str, den: str, out: str, scale: int = 1, digits: int | None = None) -> DataFrame:
-    """``num / den * scale``, NULL on a NULL or zero denominator; rounded half away from zero if ``digits``."""
-    if digits is None:
-        return df.withColumn(out, M.ratio(F.col(num), F.col(den)) * F.lit(scale))
-    return df.withColumn(out, M.exact_round(F.col(num), F.col(den), scale, digits))
-
-
 def estimate_occupancy(df: DataFrame, rule: str, availability: str = "availability_30", price: str = "price",
                        has_availability: str = "has_availability") -> DataFrame:
     """Add ``is_active``, ``booked_nights`` and ``est_revenue`` under one of three rules.

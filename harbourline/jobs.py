@@ -1,6 +1,6 @@
 """Runnable jobs: one function per published result, taking ``(spark, raw_dir)``.
 
-``raw_dir`` is the folder holding the five raw tables as
+``raw_dir`` is the folder holding the raw tables as
 ``<table>.parquet``. Each job reads only the raw tables, builds its result
 with the layer functions of ``harbourline.plans``, writes the tables its step
 is responsible for under the session's shared workspace
@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from harbourline import pipeline
-from harbourline.plans import analyses, audits, gold, history, incremental, market, marts, silver
+from harbourline.plans import analyses, audits, bookings, gold, history, incremental, market, marts, reports, silver
 from harbourline.sources import storage
 from harbourline.sources.raw import RawTables
 
@@ -36,6 +36,20 @@ def staged_listings(spark: SparkSession, raw_dir: str) -> DataFrame:
     return written_staged(RawTables(spark, raw_dir))
 
 
+def unified_listings(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Staged listings from files of either header spelling, written by month.
+
+    Writes the listing fact over them too, and publishes its marts as views named ``unified_<mart>``.
+    """
+    raw = RawTables(spark, raw_dir)
+    unified = storage.write_by_month(silver.unified_listings(raw.listings), storage.new_run_dir(spark, "unified_listings"), "scraped_date")
+    fact = storage.write_by_month(build_fact(raw, unified), storage.new_run_dir(spark, "unified_listing_fact"), "scraped_date")
+    storage.publish(marts.neighbourhood_mart(fact), "unified_neighbourhood_mart")
+    storage.publish(marts.property_type_mart(fact), "unified_property_type_mart")
+    storage.publish(marts.host_lga_mart(fact, silver.staged_suburbs(raw.suburbs)), "unified_host_lga_mart")
+    return unified
+
+
 def typed_listings(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Typed listings, written as the silver listings table (partitioned by load month)."""
     typed = silver.typed_listings(RawTables(spark, raw_dir).listings)
@@ -117,6 +131,26 @@ def listing_fact(spark: SparkSession, raw_dir: str) -> DataFrame:
     return storage.write_by_month(fact, storage.new_run_dir(spark, "listing_fact"), "scraped_date")
 
 
+def listing_fact_unique_lookups(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """The listing fact with exactly one row per priced listing and date, written by scrape month."""
+    raw = RawTables(spark, raw_dir)
+    fact = gold.listing_fact_unique_lookups(written_staged(raw), silver.staged_suburbs(raw.suburbs), silver.staged_lga_codes(raw.lga_codes))
+    return storage.write_by_month(fact, storage.new_run_dir(spark, "listing_fact_unique_lookups"), "scraped_date")
+
+
+def listing_fact_as_of_host(spark: SparkSession, raw_dir: str) -> DataFrame:
+    raw = RawTables(spark, raw_dir)
+    return gold.listing_fact_as_of_host(
+        _staged(spark, raw_dir), _typed_with_load(spark, raw_dir), silver.staged_suburbs(raw.suburbs), silver.staged_lga_codes(raw.lga_codes))
+
+
+def booking_fact(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """The booking fact, written; raw rows without a readable booking id are written to a table of their own."""
+    raw = RawTables(spark, raw_dir)
+    storage.write_table(bookings.without_booking_id(raw.bookings), storage.new_run_dir(spark, "bookings_without_id"))
+    return storage.write_table(bookings.booking_fact(raw.bookings), storage.new_run_dir(spark, "booking_fact"))
+
+
 def lga_dimension(spark: SparkSession, raw_dir: str) -> DataFrame:
     return gold.lga_dimension(silver.staged_lga_codes(RawTables(spark, raw_dir).lga_codes))
 
@@ -275,9 +309,27 @@ def superhost_status_changes(spark: SparkSession, raw_dir: str) -> DataFrame:
     return market.superhost_status_changes(silver.typed_listings(RawTables(spark, raw_dir).listings))
 
 
+def monthly_market_report(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return reports.monthly_market_report(silver.typed_listings(RawTables(spark, raw_dir).listings))
+
+
+def amenity_revenue_premium(spark: SparkSession, raw_dir: str) -> DataFrame:
+    raw = RawTables(spark, raw_dir)
+    return reports.amenity_revenue_premium(raw.listings, written_staged(raw))
+
+
+def occupancy_estimate_error(spark: SparkSession, raw_dir: str) -> DataFrame:
+    raw = RawTables(spark, raw_dir)
+    return bookings.occupancy_estimate_error(gold.analysis_listings(_staged(spark, raw_dir)), bookings.booking_fact(raw.bookings))
+
+
 # --------------------------------------------------------------------------- audits
 
 
+def listing_feed_differences(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return reports.listing_feed_differences(RawTables(spark, raw_dir).listings)
+
+
 def bronze_row_counts(spark: SparkSession, raw_dir: str) -> DataFrame:
     return audits.bronze_row_counts(RawTables(spark, raw_dir))
 
@@ -384,6 +436,11 @@ def listing_fact_month_upsert(spark: SparkSession, raw_dir: str) -> DataFrame:
 # --------------------------------------------------------------------------- whole warehouse
 
 
+def published_tables(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Stores every model as a table that outlives the session and counts its rows."""
+    return pipeline.publish_tables(spark, raw_dir)
+
+
 def warehouse_full_refresh(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Rebuilds every layer and lists what was published."""
     return pipeline.full_refresh(spark, raw_dir)

@@ -1,4 +1,4 @@
-"""Sorted reports, top-k and previews.
+"""Sorted reports and top-k.
 
 Sorts are applied to final, aggregated outputs only. ``top_k`` is planned as
 ``TakeOrderedAndProject``: each task keeps its own best ``k`` rows and only
@@ -32,8 +32,3 @@ def order_report(df: DataFrame, order: Sequence[tuple[str, str, str]]) -> DataFr
 def top_k(df: DataFrame, order: Sequence[tuple[str, str, str]], k: int) -> DataFrame:
     """The first ``k`` rows under ``order`` (ties are not extended; add tiebreak keys to fix them)."""
     return order_report(df, order).limit(k)
-
-
-def preview_rows(df: DataFrame, n: int = 20, order: Sequence[tuple[str, str, str]] | None = None) -> DataFrame:
-    """``n`` rows: any ``n`` rows, or the first ``n`` under ``order``."""
-    return (order_report(df, order) if order else df).limit(n)

@@ -17,6 +17,49 @@ from harbourline.sources import storage
 from harbourline.sources.raw import RawTables
 
 
+def publish_tables(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Store every model as a table that outlives the session; returns (layer, table_name, row_count).
+
+    A table is replaced only once its new rows are complete, and later models
+    read the stored ones. ``storage.stored_table`` reads them in other sessions.
+    """
+    raw = RawTables(spark, raw_dir)
+    report: list[tuple[str, str, int]] = []
+
+    def store(layer: str, name: str, rows: DataFrame) -> DataFrame:
+        stored = storage.stored_table(spark, layer, name).commit(rows)
+        report.append((layer, name, stored.count()))
+        return stored
+
+    staged = store("silver", "staged_listings", silver.staged_listings(raw.listings))
+    store("silver", "typed_listings", silver.typed_listings(raw.listings))
+    hosts = store("silver", "host_lookup", silver.host_lookup(staged))
+    store("silver", "property_type_lookup", silver.property_type_lookup(staged))
+    store("silver", "room_type_lookup", silver.room_type_lookup(staged))
+    store("silver", "calendar_months", silver.calendar_months(staged))
+    suburbs = store("silver", "staged_suburbs", silver.staged_suburbs(raw.suburbs))
+    codes = store("silver", "staged_lga_codes", silver.staged_lga_codes(raw.lga_codes))
+    store("silver", "host_neighbourhood_lga", silver.host_neighbourhood_lga(staged, suburbs))
+
+    fact = store("gold", "listing_fact", gold.listing_fact(staged, hosts, suburbs, codes))
+    typed = silver.typed_listings(raw.listings, keep_load=True)
+    store("gold", "monthly_kpis", gold.monthly_kpis(typed.drop("ingested_at")))
+    lga_dim = store("gold", "lga_dimension", gold.lga_dimension(codes))
+    suburb_dim = store("gold", "suburb_dimension", gold.suburb_dimension(suburbs))
+
+    store("datamart", "neighbourhood_mart", marts.neighbourhood_mart(fact))
+    store("datamart", "property_type_mart", marts.property_type_mart(fact))
+    store("datamart", "host_lga_mart", marts.host_lga_mart(fact, suburbs))
+    store("datamart", "price_by_area", marts.price_by_area(fact, suburb_dim, lga_dim))
+    store("datamart", "review_trends", marts.review_trends(fact))
+    store("datamart", "top_hosts", marts.top_hosts(fact, hosts))
+
+    store("snapshots", "host_history", history.host_history(typed))
+    store("snapshots", "lga_history", history.lga_history(typed))
+    store("snapshots", "suburb_history", history.suburb_history(typed))
+    return spark.createDataFrame(report, "layer string, table_name string, row_count bigint")
+
+
 def full_refresh(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Rebuild silver, gold, marts, history and analyses; returns (layer, name, kind, location, rows)."""
     raw = RawTables(spark, raw_dir)

@@ -4,7 +4,7 @@ Join strategy: the host lookup grows with the data, so its join is left to
 Spark (a sort-merge join, or a broadcast chosen at run time by adaptive
 execution when it turns out small; the skew-join rule splits the partition of
 a very large host). Suburb and LGA lookups come from fixed-size geography
-tables and are broadcast behind a row-count check, so the fact never shuffles
+tables; the planner broadcasts them by their size, so the fact does not shuffle
 for them.
 """
 
@@ -13,9 +13,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from harbourline.functions.cleaning import month_label, month_start, text_flag_to_bool
-from harbourline.functions.measures import exact_round, mean_of
+from harbourline.functions.cleaning import month_label, month_start, text_flag_to_bool, utc_date
+from harbourline.functions.measures import exact_round, ratio
 from harbourline.functions.steps import estimate_occupancy
+from harbourline.operators.relational import best_per_group, dedupe_by_key
 from harbourline.operators.windows import truncated_quotient
 from harbourline.plans import silver
 
@@ -26,6 +27,9 @@ FACT_COLUMNS = [
 ]
 
 
+PRICED_COLUMNS = [*FACT_COLUMNS[:9], "listing_neighbourhood"]
+
+
 def suburb_geography(suburbs: DataFrame, codes: DataFrame) -> DataFrame:
     """Each staged suburb row with the LGA code of every code row matching its LGA name.
 
@@ -51,13 +55,13 @@ def listing_fact(staged: DataFrame, hosts: DataFrame, suburbs: DataFrame, codes:
     ``property_type_name`` and ``room_type_name`` are copied instead of joined.
     ``geography`` may pass a prepared ``suburb_geography`` for repeated use.
     """
-    priced = staged.filter(F.col("price").isNotNull()).select(
-        "listing_id", "host_id", "property_type", "room_type", "price", "number_of_reviews",
-        "review_scores_rating", "availability_30", "scraped_date", "listing_neighbourhood",
-    )
+    priced = staged.filter(F.col("price").isNotNull()).select(*PRICED_COLUMNS)
     with_host = priced.join(hosts.select("host_id", "host_name", "host_is_superhost"), "host_id", "left")
-    if geography is None:
-        geography = suburb_geography(suburbs, codes)
+    return add_geography(with_host, suburb_geography(suburbs, codes) if geography is None else geography)
+
+
+def add_geography(with_host: DataFrame, geography: DataFrame) -> DataFrame:
+    """Fact rows from priced listings with their host's name and flag, one for each matching suburb and code."""
     with_geo = with_host.withColumn("__suburb_key", F.lower("listing_neighbourhood")).join(geography, "__suburb_key", "left")
     return with_geo.select(
         *FACT_COLUMNS[:11],
@@ -67,6 +71,39 @@ def listing_fact(staged: DataFrame, hosts: DataFrame, suburbs: DataFrame, codes:
     )
 
 
+def listing_fact_unique_lookups(staged: DataFrame, suburbs: DataFrame, codes: DataFrame) -> DataFrame:
+    """The listing fact with at most one match in every lookup, so each priced listing gives exactly one row.
+
+    A host counts as last scraped; a suburb keeps the LGA first in binary order, an LGA its smallest code.
+    """
+    seen = staged.filter(F.col("host_id").isNotNull()).select("host_id", "host_name", "host_is_superhost", "scraped_date")
+    hosts = dedupe_by_key(seen, ["host_id"], [("scraped_date", "desc")])
+    one_lga = best_per_group(suburbs.withColumn("key", F.lower("suburb_name")), ["key"], [("lga_name", "asc"), ("suburb_name", "asc")])
+    one_code = best_per_group(codes.withColumn("key", F.lower("lga_name")), ["key"], [("lga_code", "asc")])
+    return listing_fact(staged, hosts, one_lga.drop("key"), one_code.drop("key"))
+
+
+def listing_fact_as_of_host(staged: DataFrame, typed: DataFrame, suburbs: DataFrame, codes: DataFrame) -> DataFrame:
+    """The listing fact with each host's name and flag as known on the scrape date.
+
+    ``typed`` are the typed listings with ``ingested_at``. A host has one state per
+    load, valid until its next one; dates before the first load take the first state.
+    The states of a host, at most one a day, travel as one array, so listings meet
+    them in an equality join and a large host's rows can be split.
+    """
+    states = typed.filter(F.col("host_id").isNotNull()).select(
+        "host_id", "ingested_at", "host_name", F.col("host_is_superhost"), "host_neighbourhood")
+    per_load = dedupe_by_key(states, ["host_id", "ingested_at"]).withColumn("day", utc_date(F.col("ingested_at")))
+    per_day = best_per_group(per_load, ["host_id", "day"], [("ingested_at", "desc")])
+    state = F.struct("day", "host_name", F.when(F.col("host_is_superhost"), "t").otherwise("f").alias("host_is_superhost"))
+    known = per_day.groupBy("host_id").agg(F.sort_array(F.collect_list(state)).alias("states"))
+    rows = staged.filter(F.col("price").isNotNull()).select(*PRICED_COLUMNS).join(known, "host_id", "left")
+    so_far = F.size(F.filter("states", lambda s: s["day"] <= F.col("scraped_date")))
+    at = rows.withColumn("state", F.get("states", F.greatest(so_far - 1, F.lit(0))))
+    with_host = at.select(*PRICED_COLUMNS, "state.host_name", "state.host_is_superhost")
+    return add_geography(with_host, suburb_geography(suburbs, codes))
+
+
 def lga_dimension(codes: DataFrame) -> DataFrame:
     """Distinct raw (lga_name, lga_code) pairs with both present."""
     return codes.filter(F.col("lga_name").isNotNull() & F.col("lga_code").isNotNull()).distinct()
@@ -80,20 +117,26 @@ KPI_SCALE_RATE = 1100
 KPI_SCALE_REVENUE_PER_HOST = 11000
 
 
-def host_counts_by(df: DataFrame, keys: list[str], host: str = "host_id", flag: str | None = None) -> DataFrame:
-    """Distinct non-NULL hosts per group, and optionally hosts with any flagged row.
+def market_totals(typed: DataFrame, keys: list[str]) -> DataFrame:
+    """Listings, distinct hosts, prices and estimated revenue of each group of typed listings.
 
-    Pre-aggregates to one row per (group, host) first, which the map side
-    combines before the shuffle, instead of expanding rows for two distinct
-    aggregates at once.
+    Rows are added up per group and host first, which the map side combines before
+    the shuffle, so distinct hosts and superhosts are plain counts afterwards.
     """
-    per_host = df.filter(F.col(host).isNotNull()).groupBy(*keys, host)
-    if flag is None:
-        per_host = per_host.agg(F.max(F.lit(0)).alias("__flag"))
-    else:
-        per_host = per_host.agg(F.max(F.col(flag).cast("int")).alias("__flag"))
+    per_host = estimate_occupancy(typed, "kpi").groupBy(*keys, "host_id").agg(
+        F.count(F.lit(1)).alias("listings"), F.count_if("is_active").alias("active"),
+        F.sum("price").alias("price"), F.count("price").alias("prices"),
+        F.sum("booked_nights").alias("nights"), F.sum("est_revenue").alias("revenue"),
+        F.max("host_is_superhost").alias("superhost"),
+    )
     return per_host.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("total_hosts"), F.count_if(F.col("__flag") == 1).alias("flagged_hosts")
+        F.sum("listings").alias("total_listings"),
+        F.sum("active").alias("active_listings"),
+        F.count("host_id").alias("total_hosts"),
+        F.count_if(F.col("superhost") & F.col("host_id").isNotNull()).alias("superhost_count"),
+        ratio(F.sum("price"), F.sum("prices")).alias("avg_price"),
+        F.sum("nights").cast("bigint").alias("total_stays"),
+        F.sum("revenue").cast("decimal(38,2)").alias("est_revenue_active_listings"),
     )
 
 
@@ -106,24 +149,7 @@ def monthly_kpis(typed: DataFrame) -> DataFrame:
     from zero to 2 decimals. ``pct_change_active_listings`` divides the two
     counts as integers, so any change strictly between -100% and +100% is 0.
     """
-    month = month_start(F.col("scraped_date")).alias("month")
-    occupied = estimate_occupancy(typed, "kpi")
-    totals = occupied.groupBy(month).agg(
-        F.count(F.lit(1)).alias("total_listings"),
-        F.count_if("is_active").alias("active_listings"),
-        mean_of(F.col("price")).alias("avg_price"),
-        F.sum("booked_nights").cast("bigint").alias("total_stays"),
-        F.sum("est_revenue").cast("decimal(38,2)").alias("est_revenue_active_listings"),
-    )
-    hosts = host_counts_by(
-        typed.withColumn("month", month_start(F.col("scraped_date"))), ["month"], flag="host_is_superhost"
-    )
-    kpis = totals.join(hosts, "month", "left").select(
-        "month", "total_listings", "active_listings",
-        F.coalesce("total_hosts", F.lit(0)).alias("total_hosts"),
-        F.coalesce("flagged_hosts", F.lit(0)).alias("superhost_count"),
-        "avg_price", "total_stays", "est_revenue_active_listings",
-    )
+    kpis = market_totals(typed.withColumn("month", month_start(F.col("scraped_date"))), ["month"])
     kpis = kpis.select(
         "*",
         exact_round(F.col("active_listings"), F.col("total_listings"), KPI_SCALE_RATE).alias("active_listing_rate"),

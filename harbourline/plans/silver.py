@@ -12,7 +12,9 @@ tables; the tests compare the Spark result with it.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from harbourline.functions.cleaning import (
@@ -22,6 +24,7 @@ from harbourline.functions.cleaning import (
     digits_to_int,
     flag_as_text,
     flag_is_true,
+    iso_date,
     money_symbols,
     money_unsigned,
     month_start,
@@ -46,37 +49,63 @@ STAGED_SCHEMA = (
 )
 
 
-def staged_listing_lines(raw_listings: DataFrame, on_error: str = "raise") -> DataFrame:
+# Upper-case headers that are more than the upper-case form of the lower-case one.
+UPPER_CASE_HEADERS = {"id": "LISTING_ID", "last_scraped": "SCRAPED_DATE", "neighbourhood_cleansed": "LISTING_NEIGHBOURHOOD"}
+BYTE_ORDER_MARK = "\ufeff"
+
+
+def any_spelling(key: str) -> Column:
+    """Text of a payload field under its lower-case or upper-case header; the lower-case one counts first.
+
+    Either may follow a byte-order mark, as the first header of a file does.
+    """
+    headers = [key, UPPER_CASE_HEADERS.get(key), key.upper()]
+    known = [h for h in headers if h and (h == UPPER_CASE_HEADERS.get(key) or h not in UPPER_CASE_HEADERS.values())]
+    return F.coalesce(*[p(mark + h) for h in known for mark in ("", BYTE_ORDER_MARK)])
+
+
+def staged_listing_lines(raw_listings: DataFrame, on_error: str = "raise", read: Callable[[str], Column] = p,
+                         extra: Sequence[Column] = ()) -> DataFrame:
     """Every raw listing line read by lower-case keys, before the dedupe.
 
+    ``read`` finds a field in the payload; ``any_spelling`` also takes upper-case keys.
+    ``extra`` columns are read along.
+
     Carries ``ingested_at`` for the dedupe order. Lines written with other
     key spellings give NULL fields but still count. With ``on_error='null'``
     unreadable text gives NULL instead of failing (see the quarantine audit).
     """
     e = on_error
     return raw_listings.select(
-        read_number(p("id"), "bigint", e).alias("listing_id"),
+        read_number(read("id"), "bigint", e).alias("listing_id"),
         F.lit(None).cast("bigint").alias("scrape_id"),
         F.coalesce(
-            cast_as(p("last_scraped"), "date", e), cast_as(p("scraped_date"), "date", e), utc_date(F.col("ingested_at"))
+            iso_date(read("last_scraped"), e), iso_date(read("scraped_date"), e), utc_date(F.col("ingested_at"))
         ).alias("scraped_date"),
-        read_number(p("host_id"), "bigint", e).alias("host_id"),
-        clean_text(p("host_name")).alias("host_name"),
-        flag_as_text(p("host_is_superhost")).alias("host_is_superhost"),
-        clean_text(p("host_neighbourhood")).alias("host_neighbourhood"),
-        F.coalesce(clean_text(p("neighbourhood_cleansed")), clean_text(p("neighbourhood"))).alias("listing_neighbourhood"),
-        clean_text(p("property_type")).alias("property_type"),
-        p("room_type").alias("room_type"),
-        read_number(p("accommodates"), "int", e).alias("accommodates"),
-        money_unsigned(p("price"), "decimal(10,2)", e).alias("price"),
-        flag_as_text(p("has_availability")).alias("has_availability"),
-        read_number(p("availability_30"), "int", e).alias("availability_30"),
-        read_number(p("number_of_reviews"), "int", e).alias("number_of_reviews"),
-        read_number(p("review_scores_rating"), "decimal(5,2)", e).alias("review_scores_rating"),
+        read_number(read("host_id"), "bigint", e).alias("host_id"),
+        clean_text(read("host_name")).alias("host_name"),
+        flag_as_text(read("host_is_superhost")).alias("host_is_superhost"),
+        clean_text(read("host_neighbourhood")).alias("host_neighbourhood"),
+        F.coalesce(clean_text(read("neighbourhood_cleansed")), clean_text(read("neighbourhood"))).alias("listing_neighbourhood"),
+        clean_text(read("property_type")).alias("property_type"),
+        read("room_type").alias("room_type"),
+        read_number(read("accommodates"), "int", e).alias("accommodates"),
+        money_unsigned(read("price"), "decimal(10,2)", e).alias("price"),
+        flag_as_text(read("has_availability")).alias("has_availability"),
+        read_number(read("availability_30"), "int", e).alias("availability_30"),
+        read_number(read("number_of_reviews"), "int", e).alias("number_of_reviews"),
+        read_number(read("review_scores_rating"), "decimal(5,2)", e).alias("review_scores_rating"),
         F.col("ingested_at"),
+        *extra,
     )
 
 
+def unified_listings(raw_listings: DataFrame) -> DataFrame:
+    """Staged listings from files of either header spelling, one row per (listing_id, scraped_date) across both."""
+    winners = keep_winning_lines(staged_listing_lines(raw_listings, read=any_spelling))
+    return winners.withColumn("rn", F.lit(1).cast("bigint")).select(*STAGED_COLUMNS)
+
+
 def keep_winning_lines(lines: DataFrame) -> DataFrame:
     """One line per (listing_id, scraped_date): latest load, then smallest other columns.
 

@@ -1,4 +1,4 @@
-"""Access to the five raw landing tables.
+"""Access to the raw landing tables.
 
 Each raw table has one row per data line of one landing file:
 ``payload map<string,string>`` (header -> cell text), ``src_file`` and
@@ -15,6 +15,7 @@ LGA_CODES = "lga_code_records"
 SUBURBS = "suburb_records"
 CENSUS_G01 = "census_g01_records"
 CENSUS_G02 = "census_g02_records"
+BOOKINGS = "booking_records"
 
 RAW_TABLES = [LISTINGS, CENSUS_G01, CENSUS_G02, LGA_CODES, SUBURBS]
 
@@ -53,6 +54,10 @@ class RawTables:
     def listings(self) -> DataFrame:
         return self[LISTINGS]
 
+    @property
+    def bookings(self) -> DataFrame:
+        return self[BOOKINGS]
+
     @property
     def lga_codes(self) -> DataFrame:
         return self[LGA_CODES]

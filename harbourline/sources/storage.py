@@ -150,6 +150,15 @@ class VersionedTable:
         return written
 
 
+def stored_table(spark: SparkSession, layer: str, name: str) -> VersionedTable:
+    """A warehouse table that outlives the session, found by its layer and name.
+
+    ``stored_table(spark, "gold", "listing_fact").read()`` gives its last complete rows
+    in any session with the same ``spark.checkpoint.dir``.
+    """
+    return VersionedTable(spark, f"{workspace_root(spark)}/harbourline/published/{layer}/{name}")
+
+
 class MonthlyTable:
     """A table stored as one folder per month, replaced month by month.
 

@@ -14,7 +14,7 @@ from collections import Counter
 
 import duckdb
 
-from harbourline.sources.raw import RAW_TABLES
+from harbourline.sources.raw import BOOKINGS, RAW_TABLES
 
 
 def data_dir(sf: str) -> str:
@@ -25,7 +25,7 @@ def data_dir(sf: str) -> str:
 def duck_connection(raw_dir: str) -> duckdb.DuckDBPyConnection:
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
-    for table in RAW_TABLES:
+    for table in [*RAW_TABLES, BOOKINGS]:
         con.execute(f"CREATE VIEW {table} AS SELECT * FROM read_parquet('{raw_dir}/{table}.parquet')")
     return con
 

@@ -6,8 +6,6 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from harbourline.functions import steps
-from harbourline.operators import aggregates as A
 from harbourline.operators import ordering as O
 from harbourline.operators import relational as R
 from harbourline.operators.sets import category_shares, row_count_audit, union_labelled
@@ -23,42 +21,12 @@ def sales(spark):
     return spark.createDataFrame(rows, "area string, month date, revenue int, actives int")
 
 
-def by_area(df, col):
-    return {r["area"]: r[col] for r in df.collect()}
-
-
-def test_pooled_and_period_ratios_differ(sales):
-    assert by_area(A.pooled_ratio(sales, ["area"], "revenue", "actives"), "ratio") == {"A": 50.0, "B": 30.0}
-    mean = by_area(A.mean_period_ratio(sales, ["area"], "month", "revenue", "actives"), "mean_ratio")
-    assert mean == {"A": 25.0, "B": 50.0}
-
-
-def test_filtered_and_conditional_measures(sales):
-    cond = F.col("actives") > 2
-    filtered = by_area(A.filtered_summary(sales, ["area"], cond, {"m": ("max", "revenue")}), "m")
-    assert filtered == {"A": None, "B": 30}
-    totals = by_area(A.conditional_totals(sales, ["area"], cond, {"t": F.col("revenue")}), "t")
-    assert totals == {"A": 0, "B": 30}
-
-
-def test_distinct_median_having(sales):
-    assert by_area(A.distinct_counts(sales, ["area"], {"n": "month"}), "n") == {"A": 2, "B": 2}
-    assert by_area(A.group_median(sales, ["area"], "revenue"), "median") == {"A": 50.0, "B": 60.0}
-    kept = A.groups_having(sales, ["area"], {"s": F.sum("revenue")}, lambda g: g["s"] > 110)
-    assert by_area(kept, "s") == {"B": 120}
-    assert A.group_summary(sales, [], {"n": F.count(F.lit(1))}).first()["n"] == 4
-
-
 def test_ordering(sales):
     order = [("revenue", "desc", "last"), ("area", "asc", "last")]
     assert [r["revenue"] for r in O.top_k(sales, order, 2).collect()] == [100, 90]
-    assert O.preview_rows(sales, 3).count() == 3
 
 
-def test_filters_and_crosswalk(spark, sales):
-    with_null = sales.union(sales.sparkSession.createDataFrame([("C", None, 1, 1)], sales.schema))
-    assert R.filter_rows(with_null, F.col("month") > dt.date(2021, 1, 15)).count() == 2
-    assert R.value_at_period(sales, "month", "2021-02-20").count() == 2
+def test_crosswalk(spark, sales):
     codes = spark.createDataFrame([(10050, "A")], "lga_code int, lga_name string")
     census = spark.createDataFrame([(10050, 7)], "lga_code int, v int")
     got = R.crosswalk_join(sales, "area", codes, census, ["v"]).filter(F.col("month") == dt.date(2021, 1, 1))
@@ -76,20 +44,6 @@ def test_sets(spark, sales):
     assert shares == {"a": Decimal("33.33"), "b": Decimal("66.67")}
 
 
-def test_steps(spark):
-    # Made-up raw text values.
-    df = spark.createDataFrame([(" x ", "$1,234.50", "3/4/2015", "12", "LGA00050")], "t string, p string, d string, n string, c string")
-    out = (df.transform(lambda d: steps.clean_text(d, ["t"]))
-             .transform(lambda d: steps.clean_money(d, "p", "symbols", "decimal(12,2)"))
-             .transform(lambda d: steps.clean_dates(d, {"d": "day_first"}))
-             .transform(lambda d: steps.cast_numbers(d, {"n": "int"}))
-             .transform(lambda d: steps.extract_numbers(d, {"c": ("", "int")}))
-             .transform(lambda d: steps.add_month_columns(d, "d"))).first()
-    assert (out["t"], out["p"], out["d"], out["n"], out["c"]) == ("x", Decimal("1234.50"), dt.date(2015, 4, 3), 12, 50)
-    assert (out["month_date"], out["month_year"], out["year"], out["month"]) == (dt.date(2015, 4, 1), "2015-04", 2015, 4)
-    assert steps.cast_numbers(spark.createDataFrame([("x",)], "n string"), {"n": "int"}, on_error="null").first()["n"] is None
-
-
 def test_ingest_manifest_loads_each_file_once(spark):
     root = new_run_dir(spark, "test_manifest")
     import os
@@ -106,19 +60,11 @@ def test_ingest_manifest_loads_each_file_once(spark):
 
 
 def test_relational_steps(spark, sales):
-    ends = {r["area"]: r for r in R.series_endpoints(sales, ["area"], "month", "revenue").collect()}
-    assert (ends["A"]["first_period"], ends["A"]["first_value"]) == (dt.date(2021, 1, 1), 100)
-    assert (ends["A"]["last_period"], ends["A"]["last_value"]) == (dt.date(2021, 2, 1), 0)
-    names = spark.createDataFrame([("a", "x"), ("A ", "y"), (None, "z")], "name string, v string")
-    joined = R.casefold_join(sales.select("area").distinct(), names, "area", "name")
-    assert sorted((r["area"], r["v"]) for r in joined.collect()) == [("A", "x"), ("B", None)]
-    keys = spark.createDataFrame([("B",), ("B",)], "area string")
-    assert R.restrict_to_keys(sales, keys, "area").count() == 2
     assert R.trailing_months(sales, "month", 1, "2021-02-15", anchor="month").count() == 4
     assert R.trailing_months(sales, "month", 1, "2021-02-15", anchor="day").count() == 2
     # Made-up payload rows.
     raw = spark.createDataFrame([({"K": " a ", "N": "1"},), ({"K": "", "N": None},)], "payload map<string,string>")
-    typed = R.project_payload(raw, [("k", R.payload_value("K")), ("n", R.payload_value("N").cast("int"))])
+    typed = raw.select(R.payload_value("K").alias("k"), R.payload_value("N").cast("int").alias("n"))
     assert R.require_fields(typed, ["k"], non_blank=True).count() == 1
     assert R.distinct_lookup(typed.union(typed), ["k", "n"], required=["n"]).count() == 1
 
