@@ -22,6 +22,9 @@ import csv
 import io
 import json
 import logging
+from collections.abc import Iterator
+from itertools import islice
+from typing import TextIO
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -43,19 +46,17 @@ DEFAULT_ROUTES = [
 
 PARSED_SCHEMA = "path string, keys array<string>, vals array<string>"
 EXTRA_CELLS_KEY = "null"
+RECORDS_PER_BATCH = 4096
 
 
-def parse_csv_text(text: str) -> list[tuple[list[str], list[str | None]]]:
-    """Split one headed CSV text into (keys, values) records.
+def parse_csv(lines: TextIO) -> Iterator[tuple[list[str], list[str | None]]]:
+    """The (keys, values) records of one headed CSV text, one at a time.
 
     Duplicate header names keep their first position and the last value;
     blank lines are skipped.
     """
-    reader = csv.reader(io.StringIO(text, newline=""))
-    header = next(reader, None)
-    if header is None:
-        return []
-    records = []
+    reader = csv.reader(lines)
+    header = next(reader, [])
     for cells in reader:
         if not cells:
             continue
@@ -66,26 +67,21 @@ def parse_csv_text(text: str) -> list[tuple[list[str], list[str | None]]]:
             record[key] = None
         if len(cells) > len(header):
             record[EXTRA_CELLS_KEY] = json.dumps(cells[len(header):])
-        records.append((list(record.keys()), list(record.values())))
-    return records
+        yield list(record.keys()), list(record.values())
 
 
 def _parse_batches(batches):
-    """mapInArrow body: one output batch per input file."""
+    """mapInArrow body: batches of a bounded number of records, so only a file's bytes are held whole."""
     for batch in batches:
         paths = batch.column("path").to_pylist()
         contents = batch.column("content").to_pylist()
         for path, content in zip(paths, contents):
-            text = (content or b"").decode("utf-8", errors="replace")
-            records = parse_csv_text(text)
-            yield pa.RecordBatch.from_pydict(
-                {
-                    "path": [path] * len(records),
-                    "keys": [k for k, _ in records],
-                    "vals": [v for _, v in records],
-                },
-                schema=pa.schema([("path", pa.string()), ("keys", pa.list_(pa.string())), ("vals", pa.list_(pa.string()))]),
-            )
+            records = parse_csv(io.TextIOWrapper(io.BytesIO(content or b""), "utf-8", errors="replace", newline=""))
+            while some := list(islice(records, RECORDS_PER_BATCH)):
+                keys, values = zip(*some)
+                yield pa.record_batch(
+                    [pa.array([path] * len(some)), pa.array(keys, pa.list_(pa.string())), pa.array(values, pa.list_(pa.string()))],
+                    names=["path", "keys", "vals"])
 
 
 def read_csv_payload(spark: SparkSession, files: DataFrame, landing_root: str) -> DataFrame:

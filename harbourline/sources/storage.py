@@ -105,11 +105,12 @@ def publish(df: DataFrame, name: str, kind: str = "view", path: str | None = Non
 class VersionedTable:
     """A table whose every change is written as a whole new version folder.
 
-    Versions are folders ``v000001``, ``v000002``... under ``root``; an
-    append-only Parquet log at ``root/_versions`` records each committed
+    Versions are folders ``v000001-<id>``, ``v000002-<id>``... under ``root``;
+    an append-only Parquet log at ``root/_versions`` records each committed
     version after its data is fully written. Readers take the newest logged
-    version, so a half-written version is never visible and the previous one
-    stays readable until the new one is committed. One writer per table is
+    version, so a half-written version is never visible, does not stand in the
+    way of the next attempt, and the previous one stays readable until the new
+    one is committed. One writer per table is
     assumed; it keeps the newest version number in memory between commits.
     """
 
@@ -117,17 +118,17 @@ class VersionedTable:
         self.spark = spark
         self.root = root.rstrip("/")
         self.log_path = f"{self.root}/_versions"
-        self._version = self._load_version()
+        self._version, self._path = self._load_version()
 
-    def _load_version(self) -> int:
+    def _load_version(self) -> tuple[int, str | None]:
         log = read_if_written(self.spark, self.log_path, "version int, path string, note string")
-        return log.agg(F.max("version")).first()[0] or 0
+        newest = log.agg(F.max(F.struct("version", "path"))).first()[0]
+        return tuple(newest) if newest else (0, None)
 
-    def latest_version(self) -> int:
-        return self._version
-
-    def path_of(self, version: int) -> str:
-        return f"{self.root}/v{version:06d}"
+    def noted(self, notes: list[str]) -> set[str]:
+        """Those of the notes that a committed version carries."""
+        log = read_if_written(self.spark, self.log_path, "version int, path string, note string")
+        return {r[0] for r in log.filter(F.col("note").isin(notes)).select("note").distinct().collect()}
 
     def read(self, schema: str | None = None) -> DataFrame | None:
         if self._version == 0:
@@ -135,18 +136,18 @@ class VersionedTable:
         reader = self.spark.read
         if schema is not None:
             reader = reader.schema(schema)
-        return reader.parquet(self.path_of(self._version))
+        return reader.parquet(self._path)
 
     def commit(self, df: DataFrame, partition_by: list[str] | None = None, note: str = "") -> DataFrame:
         """Write ``df`` as the next version, then log it; returns the new version's scan."""
         version = self._version + 1
-        path = self.path_of(version)
+        path = f"{self.root}/v{version:06d}-{uuid.uuid4().hex[:12]}"
         written = write_table(df, path, partition_by)
         entry = self.spark.createDataFrame(
             [(version, path, note)], "version int, path string, note string"
         ).withColumn("committed_at", F.current_timestamp())
         entry.coalesce(1).write.mode("append").parquet(self.log_path)
-        self._version = version
+        self._version, self._path = version, path
         return written
 
 
@@ -163,7 +164,7 @@ class MonthlyTable:
     """A table stored as one folder per month, replaced month by month.
 
     Each commit writes only the months it changes, into a new version folder
-    (``root/v000007/__part=2020-05-01``), then appends to the manifest
+    (``root/v000007-<id>/__part=2020-05-01``), then appends to the manifest
     ``root/_manifest`` the full month-to-folder map of the new version. Readers
     take the newest version in the manifest, so the previous version stays
     readable until the new one is committed, and untouched months are never
@@ -215,7 +216,7 @@ class MonthlyTable:
         """
         months = sorted(set(months))
         version = self._version + 1
-        folder = f"{self.root}/v{version:06d}"
+        folder = f"{self.root}/v{version:06d}-{uuid.uuid4().hex[:12]}"
         part = "__part"
         with_part = rows.select(*[F.col(c) for c in rows.columns], F.col(self.month_col).alias(part))
         if present is None:

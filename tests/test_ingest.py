@@ -1,11 +1,12 @@
 """CSV landing files to raw tables: made-up files covering the loader's edge cases."""
 
 import datetime as dt
+import io
 import os
 
 from pyspark.sql import functions as F
 
-from harbourline.sources.ingest import ingest_files, parse_csv_text
+from harbourline.sources.ingest import ingest_files, parse_csv
 from harbourline.sources.storage import new_run_dir
 from harbourline.streaming.ingest import read_ingested, start_landing_ingest
 
@@ -23,7 +24,7 @@ def write(root, rel, data: bytes):
 def test_parse_keeps_text_exactly():
     # Made-up file: BOM, empty cell, short line, extra cells, quoted newline.
     text = '﻿A,B,C\n1,,x\n2\n3,4,5,42,43\n4,"multi\nline", y \n'
-    got = parse_csv_text(text)
+    got = list(parse_csv(io.StringIO(text, newline="")))
     assert got[0] == (["﻿A", "B", "C"], ["1", "", "x"])
     assert got[1] == (["﻿A", "B", "C"], ["2", None, None])
     assert got[2] == (["﻿A", "B", "C", "null"], ["3", "4", "5", '["42", "43"]'])
