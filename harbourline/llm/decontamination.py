@@ -136,10 +136,11 @@ def find_items(text: bytes | None, block: ItemBlock, min_score: float) -> list[t
         width = len(words)
         wanted = np.zeros(len(block.word_number) + 1, bool)
         wanted[words] = True
-        padded = np.concatenate([np.zeros(width, np.int64), numbers, np.zeros(3 * width, np.int64)])
+        # A copy that lacks its first words may begin before the text does.
+        padded = np.concatenate([np.zeros(2 * width, np.int64), numbers, np.zeros(3 * width, np.int64)])
         begins = np.array(sorted(cells), np.int64) * width - width // 2
-        keep = (begins >= -width) & (begins < len(numbers))
-        passages = padded[begins[keep, None] + width + np.arange(5 * width // 2)]
+        keep = (begins >= -2 * width) & (begins < len(numbers))
+        passages = padded[begins[keep, None] + 2 * width + np.arange(5 * width // 2)]
         enough = wanted[passages].sum(axis=1) >= min_score * width
         if not enough.any():
             continue
