@@ -1,10 +1,12 @@
 """Find benchmark items in training text, edited copies included.
 
-Each item is cut into word trigrams; the half of them that is rarest in the
-whole corpus become its seeds. A document passage that shares a seed with an
-item is aligned with the item by the Smith-Waterman algorithm on words, which
-scores copies with changed, added or missing words. The item is reported when
-the score reaches a share of that of an exact copy.
+Every two neighbouring words of an item are a seed. An alignment that reaches
+the wanted score can hold only so many edits, so it keeps a number of seeds that
+follows from the item's length, at places that edits shift only so far. Passages
+with that many are aligned with the item by the Smith-Waterman algorithm on
+words, which scores copies with changed, added or missing words; no passage that
+would reach the score is left out. The item is reported when the score reaches a
+share of that of an exact copy. Short items are found as exact copies only.
 
 The benchmark is the query set: it is taken in blocks of bounded size, and each
 block meets every document. Documents are never joined with each other.
@@ -24,9 +26,8 @@ from pyspark.sql import functions as F
 
 from harbourline.llm.text import plain_words
 
-SEED_WORDS = 3
-#: Shorter items consist of phrases that any text may contain.
-MIN_ITEM_WORDS = 8
+#: Shorter items consist of phrases whose parts any text may contain, so they are found as exact copies only.
+MIN_EDITED_WORDS = 8
 MIN_SCORE = 0.6
 #: Words of benchmark items that a block holds, at most, unless one item has more.
 BLOCK_WORDS = 1_000_000
@@ -34,34 +35,60 @@ MATCH, MISMATCH, GAP = 2, -1, -1
 FOUND_SCHEMA = "item_ids array<long>, score double, start_word long, end_word long"
 
 
+@dataclass
+class Seeds:
+    """Runs of ``size`` words of items: their codes, sorted, and the item and offset of each."""
+
+    size: int
+    codes: np.ndarray
+    item: np.ndarray
+    offset: np.ndarray
+
+
 @dataclass
 class ItemBlock:
-    """Items with different words; ``seeds`` holds, sorted, a number for each trigram, ``places`` its (item, offset) pairs."""
+    """Items with different words; ``edited`` has the seeds of long items, ``exact`` the short items by their length.
+
+    A copy of an item that reaches the score keeps ``kept`` seeds at least, and edits shift its parts by ``shift`` words at most.
+    """
 
     ids: list[list]
     items: list[np.ndarray]
     word_number: dict[bytes, int]
-    seeds: np.ndarray
-    places: list[list[tuple[int, int]]]
+    edited: Seeds
+    exact: list[Seeds]
+    width: np.ndarray
+    kept: np.ndarray
+    shift: np.ndarray
 
 
-def item_blocks(items: DataFrame, id_col: str, text_col: str) -> Iterator[ItemBlock]:
+def item_blocks(items: DataFrame, id_col: str, text_col: str, min_score: float = MIN_SCORE) -> Iterator[ItemBlock]:
     """The benchmark in blocks; only one block is on the driver at a time. Items of equal words are one item with several ids."""
 
+    def seeds(items: list[np.ndarray], size: int, chosen: list[int]) -> Seeds:
+        codes = [run_codes(items[k], size) for k in chosen]
+        item = np.repeat(np.array(chosen, np.int64), [len(c) for c in codes])
+        offset = np.concatenate([np.arange(len(c)) for c in codes] or [np.zeros(0, np.int64)])
+        codes = np.concatenate(codes or [np.zeros(0, np.uint64)])
+        order = np.argsort(codes, kind="stable")
+        return Seeds(size, codes[order], item[order], offset[order])
+
     def block(texts: dict[tuple, list]) -> ItemBlock:
         number: dict[bytes, int] = {}
         items = [np.array([number.setdefault(w, len(number) + 1) for w in words], np.int64) for words in texts]
-        places = defaultdict(list)
-        for k, item in enumerate(items):
-            for at, seed in enumerate(trigrams(item, len(number)).tolist()):
-                places[seed].append((k, at))
-        return ItemBlock([sorted(ids) for ids in texts.values()], items, number, np.array(sorted(places), np.int64), [places[s] for s in sorted(places)])
+        size = 2 if seeds_kept(MIN_EDITED_WORDS, 2, min_score) > 0 else 1
+        width = np.array([len(item) for item in items], np.int64)
+        short = sorted({n for n in width.tolist() if n < MIN_EDITED_WORDS})
+        return ItemBlock([sorted(ids) for ids in texts.values()], items, number,
+                         seeds(items, size, np.flatnonzero(width >= MIN_EDITED_WORDS).tolist()),
+                         [seeds(items, n, np.flatnonzero(width == n).tolist()) for n in short],
+                         width, np.maximum(1, seeds_kept(width, size, min_score)), max_shift(width, min_score))
 
     texts: dict[tuple, list] = {}
     size = 0
     for row in items.select(id_col, text_col).dropna().toLocalIterator():
         words = tuple(plain_words(row[1].encode()))
-        if len(words) >= MIN_ITEM_WORDS:
+        if words:
             size += len(words) if words not in texts else 0
             texts.setdefault(words, []).append(row[0])
         if size >= BLOCK_WORDS:
@@ -71,23 +98,65 @@ def item_blocks(items: DataFrame, id_col: str, text_col: str) -> Iterator[ItemBl
         yield block(texts)
 
 
-def trigrams(words: np.ndarray, vocabulary: int) -> np.ndarray:
-    """A number for each three words in a row; -1 where a word is not in the vocabulary."""
-    if len(words) < SEED_WORDS:
-        return np.zeros(0, np.int64)
-    a, b, c = words[:-2], words[1:-1], words[2:]
-    return np.where((a > 0) & (b > 0) & (c > 0), (a * (vocabulary + 1) + b) * (vocabulary + 1) + c, -1)
+def run_codes(words: np.ndarray, size: int) -> np.ndarray:
+    """A 64-bit code for each ``size`` words in a row; different runs may, rarely, share one."""
+    codes = np.zeros(max(0, len(words) - size + 1), np.uint64)
+    for k in range(size):
+        codes = codes * np.uint64(0x9E3779B97F4A7C15) + words[k:len(codes) + k].astype(np.uint64)
+    return codes
 
 
-def _hits(text: bytes | None, block: ItemBlock) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The text's words as numbers, and the places and indices of seeds in it."""
-    words = plain_words(text)
-    numbers = np.fromiter(map(block.word_number.get, words, repeat(0)), np.int64, len(words))
-    grams = trigrams(numbers, len(block.word_number))
-    at = np.flatnonzero(grams >= 0)
-    seed = np.searchsorted(block.seeds, grams[at])
-    known = (seed < len(block.seeds)) & (block.seeds[np.minimum(seed, len(block.seeds) - 1)] == grams[at])
-    return numbers, at[known], seed[known]
+def seeds_kept(width: np.ndarray | int, size: int, min_score: float) -> np.ndarray:
+    """How many seeds an alignment with an item of ``width`` words keeps at least if it reaches the score.
+
+    With m matches and e edits the score is at most 2m - e. The e edits leave at
+    most e + 1 runs of matches, so at least m - e - 1 matches follow another one.
+    """
+    share = min_score * np.asarray(width)
+    return np.ceil((share if size == 1 else 2 * share - width - 1) - 1e-9).astype(np.int64)
+
+
+def max_shift(width: np.ndarray | int, min_score: float) -> np.ndarray:
+    """By how many words edits can shift parts of a copy that reaches the score: each costs a point of the 2 * ``width``."""
+    return np.floor(2 * (1 - min_score) * np.asarray(width) + 1e-9).astype(np.int64)
+
+
+def _hits(numbers: np.ndarray, seeds: Seeds) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Places of seeds in a text, with the item and offset of each; a seed of several items counts for all."""
+    codes = run_codes(numbers, seeds.size)
+    at = np.flatnonzero((numbers[:len(codes)] > 0) & (numbers[len(numbers) - len(codes):] > 0))
+    first = np.searchsorted(seeds.codes, codes[at])
+    known = seeds.codes[np.minimum(first, len(seeds.codes) - 1)] == codes[at] if len(seeds.codes) else np.zeros(len(at), bool)
+    at, first = at[known], first[known]
+    times = np.searchsorted(seeds.codes, codes[at], "right") - first
+    entry = np.repeat(first - np.cumsum(times) + times, times) + np.arange(times.sum())
+    return np.repeat(at, times), seeds.item[entry], seeds.offset[entry]
+
+
+def _candidates(numbers: np.ndarray, block: ItemBlock) -> Iterator[tuple[int, np.ndarray]]:
+    """Every item that the text may contain, and the diagonals (place less offset), in units of its width, where copies may begin."""
+    place, item, offset = _hits(numbers, block.edited)
+    diagonal = place - offset
+    order = np.lexsort((diagonal, item))
+    item, diagonal = item[order], diagonal[order]
+    last = np.arange(len(item)) + block.kept[item] - 1
+    first = np.flatnonzero(last < len(item))
+    last = last[first]
+    first = first[(item[last] == item[first]) & (diagonal[last] - diagonal[first] <= block.shift[item[first]])]
+    cells = defaultdict(set)
+    for k, cell in zip(item[first].tolist(), (diagonal[first] // block.width[item[first]]).tolist()):
+        cells[k].add(cell)
+    for k, own in cells.items():
+        yield k, np.array(sorted(own), np.int64)
+
+
+def shared_words(item: np.ndarray, passages: np.ndarray) -> np.ndarray:
+    """How many of the item's words each passage has, a repeated word as often as both have it."""
+    words, times = np.unique(item, return_counts=True)
+    at = np.minimum(np.searchsorted(words, passages), len(words) - 1)
+    row, column = np.nonzero(words[at] == passages)
+    counts = np.bincount(row * len(words) + at[row, column], minlength=len(passages) * len(words))
+    return np.minimum(counts.reshape(len(passages), -1), times).sum(axis=1)
 
 
 def align(item: np.ndarray, passages: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -107,47 +176,31 @@ def align(item: np.ndarray, passages: np.ndarray) -> tuple[np.ndarray, np.ndarra
     return best, end
 
 
-def rare_seeds(block: ItemBlock, frequency: np.ndarray) -> ItemBlock:
-    """Keep the half of each item's trigrams that the fewest documents have."""
-    of_item = defaultdict(list)
-    for seed, places in enumerate(block.places):
-        for item, at in places:
-            of_item[item].append((frequency[seed], at, seed))
-    keep = defaultdict(list)
-    for item, seeds in of_item.items():
-        for _, at, seed in sorted(seeds)[: -(-len(seeds) // 2)]:
-            keep[seed].append((item, at))
-    chosen = sorted(keep)
-    return ItemBlock(block.ids, block.items, block.word_number, block.seeds[chosen], [keep[s] for s in chosen])
-
-
 def find_items(text: bytes | None, block: ItemBlock, min_score: float) -> list[tuple[int, float, int, int]]:
     """``item, score, start, end`` of the best passage for every item of the block that the text contains."""
-    numbers, at, seed = _hits(text, block)
-    starts = defaultdict(set)
-    for place, s in zip(at.tolist(), seed.tolist()):
-        for item, offset in block.places[s]:
-            # Passages overlap by half, so each copy lies whole in one of them.
-            width = len(block.items[item])
-            starts[item].add((place - offset) // width)
+    words = plain_words(text)
+    numbers = np.fromiter(map(block.word_number.get, words, repeat(0)), np.int64, len(words))
     found = []
-    for item, cells in starts.items():
+    for seeds in block.exact:
+        copies = {}
+        for place, item, _ in zip(*(hit.tolist() for hit in _hits(numbers, seeds))):
+            if item not in copies and np.array_equal(numbers[place:place + seeds.size], block.items[item]):
+                copies[item] = (item, 1.0, place, place + seeds.size)
+        found += copies.values()
+    for item, cells in _candidates(numbers, block):
         words = block.items[item]
-        width = len(words)
-        wanted = np.zeros(len(block.word_number) + 1, bool)
-        wanted[words] = True
+        width, shift = len(words), int(block.shift[item])
         # A copy that lacks its first words may begin before the text does.
-        padded = np.concatenate([np.zeros(2 * width, np.int64), numbers, np.zeros(3 * width, np.int64)])
-        begins = np.array(sorted(cells), np.int64) * width - width // 2
-        keep = (begins >= -2 * width) & (begins < len(numbers))
-        passages = padded[begins[keep, None] + 2 * width + np.arange(5 * width // 2)]
-        enough = wanted[passages].sum(axis=1) >= min_score * width
+        padded = np.concatenate([np.zeros(width + shift, np.int64), numbers, np.zeros(2 * width + shift, np.int64)])
+        begins = cells * width - shift
+        passages = padded[begins[:, None] + width + shift + np.arange(2 * (width + shift))]
+        enough = shared_words(words, passages) >= min_score * width
         if not enough.any():
             continue
         score, end = align(words, passages[enough])
         best = int(score.argmax())
         if score[best] >= min_score * MATCH * width:
-            stop = int(begins[keep][enough][best] + end[best])
+            stop = int(begins[enough][best] + end[best])
             found.append((item, score[best] / (MATCH * width), max(0, stop - width), stop))
     return found
 
@@ -156,41 +209,28 @@ def find_contamination(docs: DataFrame, items: DataFrame, id_col: str = "doc_id"
                        item_id_col: str = "item_id", item_text_col: str = "text", min_score: float = MIN_SCORE) -> DataFrame:
     """One row for each document and benchmark item found in it: ``id, item_ids, score, start_word, end_word``.
 
-    ``item_ids`` lists all items with these words. Null texts and ids of items, and
-    items of fewer than ``MIN_ITEM_WORDS`` words, match nothing.
+    ``item_ids`` lists all items with these words. Items of fewer than
+    ``MIN_EDITED_WORDS`` words are found where a text has exactly their words in a
+    row. Null texts and ids of items, and items without a word, match nothing.
     """
     spark = docs.sparkSession
     rows = docs.select(F.col(id_col).alias("id"), F.encode(text_col, "utf-8").alias("text"))
     schema = f"id {rows.schema['id'].dataType.simpleString()}, {FOUND_SCHEMA}"
     found = spark.createDataFrame([], schema)
-    for block in item_blocks(items, item_id_col, item_text_col):
+    for block in item_blocks(items, item_id_col, item_text_col, min_score):
         found = found.unionByName(_search_block(rows, block, schema, min_score))
     return found
 
 
 def _search_block(rows: DataFrame, block: ItemBlock, schema: str, min_score: float) -> DataFrame:
-    context = rows.sparkSession.sparkContext
-    every = context.broadcast(block)
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(len(every.value.seeds), np.int64)
-        for batch in batches:
-            for text in batch.column(0).to_pylist():
-                total[np.unique(_hits(text, every.value)[2])] += 1
-        seen = np.flatnonzero(total)
-        yield pa.record_batch([pa.array(seen, pa.int64()), pa.array(total[seen], pa.int64())], names=["seed", "n"])
-
-    frequency = np.zeros(len(block.seeds), np.int64)
-    for r in rows.select("text").mapInArrow(count, "seed long, n long").groupBy("seed").agg(F.sum("n").alias("n")).collect():
-        frequency[r["seed"]] = r["n"]
-    rare = context.broadcast(rare_seeds(block, frequency))
+    every = rows.sparkSession.sparkContext.broadcast(block)
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [(k, *f) for k, text in enumerate(batch.column(1).to_pylist()) for f in find_items(text, rare.value, min_score)]
+            found = [(k, *f) for k, text in enumerate(batch.column(1).to_pylist()) for f in find_items(text, every.value, min_score)]
             row, item, score, start, end = zip(*found) if found else ((),) * 5
             yield pa.record_batch(
-                [batch.column(0).take(pa.array(row, pa.int64())), pa.array([rare.value.ids[i] for i in item], pa.list_(pa.int64())),
+                [batch.column(0).take(pa.array(row, pa.int64())), pa.array([every.value.ids[i] for i in item], pa.list_(pa.int64())),
                  pa.array(score, pa.float64()), pa.array(start, pa.int64()), pa.array(end, pa.int64())],
                 names=["id", "item_ids", "score", "start_word", "end_word"])
 
