@@ -3,15 +3,16 @@
 For every language, all documents together give two reference distributions:
 of character classes, and of the most common words. A document fails when the
 Jensen-Shannon distance of its own distributions from those of the closest
-language is too large. Short texts vary by chance, so each distance only counts
-from a minimum length on.
+language is too large. For words, what is too large follows from the distances
+of the language's own documents, and a text without any common word always is.
+Short texts vary by chance, so each distance only counts from a minimum length on.
 """
 
 from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from itertools import repeat
 
 import numpy as np
@@ -26,7 +27,11 @@ COMMON_WORDS = 100
 MIN_CHARS = 300
 MIN_WORDS = 60
 MAX_CHAR_DISTANCE = 0.3
-MAX_WORD_DISTANCE = 0.55
+#: The share of a language's documents whose word distances count as typical,
+TYPICAL_SHARE = 0.99
+#: as far as they stay below this part of the distance of a text without any common word.
+MAX_OF_NO_COMMON_WORD = 0.95
+DISTANCE_STEPS = 1000
 #: A task passes its word counts on when it holds this many different words.
 WORDS_AT_ONCE = 500_000
 WINDOW_WORDS = 5
@@ -53,11 +58,15 @@ CLASSES = np.array([_char_class(b) for b in range(256)], np.uint8)
 
 @dataclass
 class References:
-    """Distributions of each language: character classes without spaces, and common words with all others last."""
+    """Distributions of each language: character classes without spaces, and common words with all others last.
+
+    ``word_limits`` has each language's largest typical distance of words.
+    """
 
     chars: np.ndarray
     words: np.ndarray
     word_number: dict[bytes, int]
+    word_limits: np.ndarray
 
 
 def char_counts(text: bytes) -> np.ndarray:
@@ -139,11 +148,48 @@ def build_references(docs: DataFrame, text_col: str = "text", lang_col: str = "l
             words[at, -1] = r["total"]
     words[:, -1] -= words[:, :-1].sum(axis=1)
     chars = chars[:, LOWER:]
-    return References(chars / np.maximum(1, chars.sum(axis=1, keepdims=True)), words / np.maximum(1, words.sum(axis=1, keepdims=True)), number)
+    words /= np.maximum(1, words.sum(axis=1, keepdims=True))
+    limits = MAX_OF_NO_COMMON_WORD * js_distance(np.eye(len(number) + 1)[-1], words)
+    references = References(chars / np.maximum(1, chars.sum(axis=1, keepdims=True)), words, number, limits)
+    return replace(references, word_limits=np.minimum(limits, _typical_distances(rows, references, languages)))
+
+
+def word_distances(words: list[bytes], references: References) -> np.ndarray | None:
+    """Distance of the text's words from those of each language; none where there are too few to tell."""
+    if not len(references.words) or len(words) < MIN_WORDS:
+        return None
+    other = len(references.word_number)
+    numbers = np.fromiter(map(references.word_number.get, words, repeat(other)), np.int64, len(words))
+    return js_distance(np.bincount(numbers, minlength=other + 1), references.words)
+
+
+def _typical_distances(rows: DataFrame, references: References, languages: list[str]) -> np.ndarray:
+    """The word distance that ``TYPICAL_SHARE`` of each language's documents keep to; 1 for a language without long texts."""
+    shared = rows.sparkSession.sparkContext.broadcast(references)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen = np.zeros((len(languages), DISTANCE_STEPS + 1), np.int64)
+        place = {lang: k for k, lang in enumerate(languages)}
+        for batch in batches:
+            for lang, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
+                if lang in place and (distances := word_distances(plain_words(text), shared.value)) is not None:
+                    seen[place[lang], int(np.ceil(min(1, distances[place[lang]]) * DISTANCE_STEPS))] += 1
+        lang, step = np.nonzero(seen)
+        yield pa.record_batch([pa.array(lang, pa.int64()), pa.array(step, pa.int64()), pa.array(seen[lang, step], pa.int64())], names=["lang", "step", "n"])
+
+    seen = np.zeros((len(languages), DISTANCE_STEPS + 1))
+    for r in rows.mapInArrow(count, "lang long, step long, n long").groupBy("lang", "step").agg(F.sum("n").alias("n")).collect():
+        seen[r["lang"], r["step"]] = r["n"]
+    total = seen.sum(axis=1)
+    typical = (np.cumsum(seen, axis=1) >= TYPICAL_SHARE * total[:, None]).argmax(axis=1) / DISTANCE_STEPS
+    return np.where(total > 0, typical, 1.0)
 
 
 def measure(text: bytes | None, references: References) -> tuple:
-    """Counts of the text and its distances from the closest language; null where a text is too short to tell."""
+    """Counts of the text, its distances from the closest language, and whether its words are too far from every language.
+
+    A distance is null where a text is too short to tell.
+    """
     text = text or b""
     words = text.split()
     classes = char_counts(text)
@@ -152,16 +198,15 @@ def measure(text: bytes | None, references: References) -> tuple:
     char_distance = word_distance = None
     if len(references.chars) and n_chars >= MIN_CHARS:
         char_distance = float(js_distance(classes[LOWER:], references.chars).min())
-    plain = plain_words(text)
-    if len(references.words) and len(plain) >= MIN_WORDS:
-        other = len(references.word_number)
-        numbers = np.fromiter(map(references.word_number.get, plain, repeat(other)), np.int64, len(plain))
-        word_distance = float(js_distance(np.bincount(numbers, minlength=other + 1), references.words).min())
-    return len(words), n_chars, int(classes[SYMBOL]), len(lines) - len(set(lines)), repeated_words(words), char_distance, word_distance
+    strange = False
+    if (distances := word_distances(plain_words(text), references)) is not None:
+        word_distance = float(distances.min())
+        strange = bool((distances > references.word_limits).all())
+    return len(words), n_chars, int(classes[SYMBOL]), len(lines) - len(set(lines)), repeated_words(words), char_distance, word_distance, strange
 
 
 def judge_quality(docs: DataFrame, references: References, id_col: str = "doc_id", text_col: str = "text",
-                  max_char_distance: float = MAX_CHAR_DISTANCE, max_word_distance: float = MAX_WORD_DISTANCE) -> DataFrame:
+                  max_char_distance: float = MAX_CHAR_DISTANCE) -> DataFrame:
     """One row per document: its counts, its distances and ``typical``, false if a distance is too large.
 
     Null and empty texts have no words; like other texts that are too short to
@@ -172,11 +217,11 @@ def judge_quality(docs: DataFrame, references: References, id_col: str = "doc_id
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = list(zip(*(measure(t, shared.value) for t in batch.column(1).to_pylist()))) or [[]] * 7
-            columns = [pa.array(c, pa.int64()) for c in found[:5]] + [pa.array(c, pa.float64()) for c in found[5:]]
-            yield pa.record_batch([batch.column(0), *columns], names=["id", *names, "char_distance", "word_distance"])
+            found = list(zip(*(measure(t, shared.value) for t in batch.column(1).to_pylist()))) or [[]] * 8
+            columns = [pa.array(c, pa.int64()) for c in found[:5]] + [pa.array(c, pa.float64()) for c in found[5:7]] + [pa.array(found[7], pa.bool_())]
+            yield pa.record_batch([batch.column(0), *columns], names=["id", *names, "char_distance", "word_distance", "strange"])
 
     rows = docs.select(F.col(id_col).alias("id"), F.encode(text_col, "utf-8").alias("text"))
-    schema = f"id {rows.schema['id'].dataType.simpleString()}, {', '.join(f'{n} long' for n in names)}, char_distance double, word_distance double"
-    far = (F.coalesce("char_distance", F.lit(0.0)) > max_char_distance) | (F.coalesce("word_distance", F.lit(0.0)) > max_word_distance)
-    return rows.mapInArrow(run, schema).withColumn("typical", ~far)
+    schema = f"id {rows.schema['id'].dataType.simpleString()}, {', '.join(f'{n} long' for n in names)}, char_distance double, word_distance double, strange boolean"
+    far = (F.coalesce("char_distance", F.lit(0.0)) > max_char_distance) | F.col("strange")
+    return rows.mapInArrow(run, schema).withColumn("typical", ~far).drop("strange")
