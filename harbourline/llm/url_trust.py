@@ -4,8 +4,10 @@ Hosts form a graph: a page links its host to the hosts it names in absolute
 links, and a host and its parent domain are linked both ways. Trust starts at
 hosts that rules allow and follows the links; distrust starts at hosts that
 rules block and runs against them, to whoever points at blocked hosts. Both are
-personalised PageRank. A host is blocked if distrust reaches it by more than
-``threshold`` times its trust.
+personalised PageRank. A blocked page counts by the share of its host's pages
+that rules block, so a rule for one path says little about the rest of a site. A
+host is blocked if distrust reaches it by more than ``threshold`` times its trust
+and is also large for the number of its pages.
 """
 
 from __future__ import annotations
@@ -18,6 +20,8 @@ from harbourline.sources.storage import new_run_dir, write_table
 LINK = r"""(?i)href\s*=\s*["']?(?:https?:)?//([^/?#"'\s<>]+)"""
 DAMPING = 0.85
 STEPS = 12
+#: Distrust that blocks a host, in blocked pages for each of its pages.
+MIN_DISTRUST = 0.1
 STEPS_PER_TABLE = 4
 
 
@@ -94,18 +98,26 @@ def propagate(links: DataFrame, seeds: DataFrame, steps: int = STEPS) -> DataFra
     return ranks.groupBy("host").agg(of("trust"), of("distrust"))
 
 
-def judge_urls(pages: DataFrame, rules: DataFrame, threshold: float = 1.0) -> DataFrame:
+def judge_urls(pages: DataFrame, rules: DataFrame, threshold: float = 1.0, min_distrust: float = MIN_DISTRUST) -> DataFrame:
     """``page_id, host, path, rule, verdict, trust, distrust`` for every page.
 
     A null url or one without ``://`` has an empty host and path. Hosts that
-    neither trust nor distrust reaches are allowed.
+    neither trust nor distrust reaches are allowed, and so are those with less
+    distrust than ``min_distrust`` blocked pages for each page.
     """
     urls = pages.select("page_id", url_host(F.col("url")).alias("host"), url_path(F.col("url")).alias("path"))
     matched = write_table(match_rules(urls, rules), new_run_dir(pages.sparkSession, "url_rules"))
-    kind = F.when(F.col("rule_verdict") == "allow", "trust").otherwise("distrust").alias("kind")
-    seeds = matched.filter("rule IS NOT NULL").groupBy(kind, "host").agg(F.count("*").cast("double").alias("mass"))
+    allowed = F.count_if(F.col("rule_verdict") == "allow").cast("double")
+    blocked = F.count_if(F.col("rule_verdict") != "allow").cast("double")
+    hosts = matched.groupBy("host").agg(F.count("*").alias("pages"), allowed.alias("trust"), blocked.alias("blocked"))
+    hosts = hosts.withColumn("distrust", F.col("blocked") * F.col("blocked") / F.col("pages"))
+    seeds = hosts.unpivot("host", ["trust", "distrust"], "kind", "mass").filter("mass > 0")
     scores = propagate(host_links(pages), seeds)
-    by_trust = F.when(F.col("distrust") > threshold * F.col("trust"), "block").otherwise("allow")
+    # Distrust is a share of all blocked pages; back in pages it compares with the host's size.
+    total = hosts.agg(F.sum("distrust").alias("total"))
+    sizes = hosts.select("host", "pages").crossJoin(F.broadcast(total))
+    scores = scores.join(sizes, "host").withColumn("much", F.col("distrust") * F.col("total") >= min_distrust * F.col("pages"))
+    by_trust = F.when(F.col("much") & (F.col("distrust") > threshold * F.col("trust")), "block").otherwise("allow")
     return matched.join(scores, "host", "left").select(
         "page_id", "host", "path", "rule", F.coalesce("rule_verdict", by_trust).alias("verdict"),
         F.coalesce("trust", F.lit(0.0)).alias("trust"), F.coalesce("distrust", F.lit(0.0)).alias("distrust"))
