@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from harbourline.llm import (
-    context_mixing, decontamination, language_id, mixing, personal_data, resharding, simhash_links, text_divergence, url_trust, warc_archive,
+    context_mixing, decontamination, jaccard_join, language_id, mixing, personal_data, resharding, simhash_links, text_divergence, url_trust, warc_archive,
 )
 from harbourline.llm.text import word_count
 from harbourline.sources.storage import new_run_dir, write_table
@@ -117,3 +117,8 @@ def link_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """SimHash fingerprint of each document and the smallest id among its near-duplicates."""
     found = simhash_links.near_duplicates(_table(spark, folder, "documents"))
     return found.select(F.col("id").alias("doc_id"), F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"), "component_id")
+
+
+def link_overlapping_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Number of five-word shingles of each document, and the smallest id among those it overlaps with by four fifths."""
+    return jaccard_join.similar_sets(_table(spark, folder, "documents")).withColumnRenamed("id", "doc_id")
