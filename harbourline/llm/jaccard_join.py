@@ -13,6 +13,10 @@ at a time. Those already connected are not compared again, so thousands of
 near copies need about one comparison each, yet no link between separate groups
 is missed.
 
+The lists are scanned twice. The first time, sets are compared by a sketch of
+about a bit for each shingle, which tells how many shingles two sets differ in
+at least. Only sets that may have a partner by that are compared in full.
+
 The size from which sets count as large is the one with the least keys, list
 entries and compared shingles to read in all.
 
@@ -23,7 +27,7 @@ sets, about three pairs would be taken for equal ones.
 from __future__ import annotations
 
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from itertools import combinations
 from math import comb
 
@@ -60,6 +64,11 @@ def shingle_codes(text: bytes | None, shingle_words: int) -> np.ndarray:
     return np.unique(codes ^ (codes >> np.uint64(32)))
 
 
+def set_code(codes: np.ndarray) -> int | None:
+    """One code for a whole set, as a signed number; null for an empty one."""
+    return int(np.uint64(xxh3_64_intdigest(codes.data)).view(np.int64)) if len(codes) else None
+
+
 def least_shared(n: int, percent: int) -> int:
     """How many of its ``n`` shingles a set shares at least with any similar set."""
     return -(-percent * n // 100)
@@ -70,6 +79,21 @@ def similar(shared: Column, a: Column, b: Column, percent: int) -> Column:
     return (100 + percent) * shared >= percent * (a + b)
 
 
+def sketch(codes: np.ndarray) -> np.ndarray:
+    """For each of as many classes as there are codes, rounded up to a power of two, whether it has an odd number of them."""
+    size = max(64, 1 << int(len(codes) - 1).bit_length())
+    odd = np.bincount((codes & np.uint64(size - 1)).astype(np.int64), minlength=size) & 1
+    return np.packbits(odd.astype(bool), bitorder="little").view(np.int64)
+
+
+def least_different(a: Column, b: Column) -> Column:
+    """In how many elements two sets differ at least, by their sketches: classes with an odd number in only one of them."""
+    xor = lambda x, y: x.bitwiseXOR(y)
+    halved = lambda x: F.zip_with(F.slice(x, F.lit(1), F.size(x) / 2), F.slice(x, F.size(x) / 2 + 1, F.size(x) / 2), xor)
+    fitted = lambda x, other: F.when(F.size(x) > F.size(other), halved(x)).otherwise(x)
+    return F.aggregate(F.zip_with(fitted(a, b), fitted(b, a), xor), F.lit(0), lambda total, x: total + F.bit_count(x))
+
+
 def _places(codes: np.ndarray) -> np.ndarray:
     return ((codes * FACTOR) >> np.uint64(64 - PLACE_BITS)).astype(np.int64)
 
@@ -100,7 +124,7 @@ def count_shingles(texts: DataFrame, shingle_words: int) -> np.ndarray:
 
 
 def describe_sets(texts: DataFrame, places: np.ndarray, shingle_words: int, percent: int) -> DataFrame:
-    """``id, node, n, codes, entries`` of every text ``id, text``.
+    """``id, node, n, codes, entries, sketch`` of every text ``id, text``.
 
     ``node`` is the code of the set, null without shingles, and ``n`` its size.
     ``codes`` are the shingles under which it is listed, rare ones first, or
@@ -115,16 +139,17 @@ def describe_sets(texts: DataFrame, places: np.ndarray, shingle_words: int, perc
         for batch in batches:
             for k in range(0, len(batch), 1024):
                 part = batch.slice(k, 1024)
-                nodes, sizes, entries, listed = [], [], [], []
+                nodes, sizes, entries, listed, sketches = [], [], [], [], []
                 for text in part.column(1).to_pylist():
                     codes = shingle_codes(text, shingle_words)
                     n = len(codes)
-                    node = xxh3_64_intdigest(codes.data) if n else None
+                    node = set_code(codes)
                     nodes.append(node)
                     sizes.append(n)
                     if not n or node in seen:
                         listed.append(None)
                         entries.append(0)
+                        sketches.append(None)
                         continue
                     seen.add(node)
                     common = shared.value[_places(codes)]
@@ -132,13 +157,14 @@ def describe_sets(texts: DataFrame, places: np.ndarray, shingle_words: int, perc
                     first = n - least_shared(n, percent) + 1
                     entries.append(int(np.maximum(common[order[:first]] - usual, 1).sum()))
                     listed.append(codes[order if n <= MOST_ENUMERATED else order[:first]].view(np.int64))
-                signed = np.array([x or 0 for x in nodes], np.uint64).view(np.int64)
+                    sketches.append(sketch(codes))
                 yield pa.record_batch(
-                    [part.column(0), pa.array(signed, pa.int64(), mask=np.array([x is None for x in nodes], bool)), pa.array(sizes, pa.int64()),
-                     pa.array(listed, pa.list_(pa.int64())), pa.array(entries, pa.int64())], names=["id", "node", "n", "codes", "entries"])
+                    [part.column(0), pa.array(nodes, pa.int64()), pa.array(sizes, pa.int64()),
+                     pa.array(listed, pa.list_(pa.int64())), pa.array(entries, pa.int64()), pa.array(sketches, pa.list_(pa.int64()))],
+                    names=["id", "node", "n", "codes", "entries", "sketch"])
 
     kind = texts.schema["id"].dataType.simpleString()
-    return texts.mapInArrow(run, f"id {kind}, node long, n long, codes array<long>, entries long")
+    return texts.mapInArrow(run, f"id {kind}, node long, n long, codes array<long>, entries long, sketch array<long>")
 
 
 def n_subsets(n: int, percent: int) -> int:
@@ -187,48 +213,87 @@ def small_set_links(described: DataFrame, percent: int) -> DataFrame:
 
 
 def _shared_lists(described: DataFrame, boundary: int, percent: int) -> DataFrame:
-    """``code, n, node, hub, n_hub``: the entries of all lists with two sets or more; ``hub`` is the first of its list."""
+    """``code, n, node``: the entries of all lists with two sets or more."""
     # Small sets are listed if a large one may be similar to them.
     listed = described.filter(100 * F.col("n") >= percent * (boundary + 1)).filter(F.col("codes").isNotNull())
     first = F.col("n") - F.ceil(F.col("n") * percent / 100) + 1
     entries = listed.select("n", "node", F.explode(F.slice("codes", F.lit(1), first.cast("int"))).alias("code"))
-    in_list = Window.partitionBy("code").orderBy("n", "node")
-    known = entries.withColumns({"hub": F.first("node").over(in_list), "n_hub": F.first("n").over(in_list), "following": F.lead("node").over(in_list)})
-    return known.filter("node <> hub OR node <> following").drop("following")
+    return _with_company(entries)
+
+
+def _with_company(entries: DataFrame) -> DataFrame:
+    """Entries of lists with two different sets or more, each once."""
+    in_list = Window.partitionBy("code").orderBy("node")
+    known = entries.withColumns({"before": F.lag("node").over(in_list), "head": F.first("node").over(in_list), "next": F.lead("node").over(in_list)})
+    # The last entry of a set at the head stands for it; any other set keeps its first entry.
+    kept = F.when(F.col("node") == F.col("head"), F.col("node") != F.col("next")).otherwise(F.col("node") != F.col("before"))
+    return known.filter(kept).select("code", "n", "node")
+
+
+def _connected(lists: DataFrame, keep_similar: Callable[[DataFrame], DataFrame], percent: int, folder: str) -> DataFrame:
+    """``node, root`` of all sets in the lists, with one root for sets that are connected by similar pairs.
+
+    ``keep_similar`` takes pairs ``a, b, n_a, n_b`` and returns the similar ones.
+    In each round every set meets some members of its lists, which are more
+    every time, but only those it is not yet connected with.
+    """
+    groups = lists.select("node").distinct().withColumn("root", F.col("node"))
+    compared, upto = 0, 1
+    while True:
+        step = f"{folder}/{upto}"
+        grouped = lists.select("code", "n", "node").join(groups, "node")
+        apart = grouped.groupBy("code").agg(F.min("root").alias("low"), F.max("root").alias("high"), F.count("*").alias("length"))
+        apart = apart.filter((F.col("low") != F.col("high")) & (F.col("length") > compared + 1)).select("code")
+        place = F.row_number().over(Window.partitionBy("code").orderBy("n", "node")) - 1
+        lists = write_table(grouped.join(apart, "code").withColumn("place", place), f"{step}/lists")
+        if lists.isEmpty():
+            return groups
+        members = lists.filter(F.col("place").between(compared, upto - 1)).select(
+            "code", F.col("n").alias("n_b"), F.col("node").alias("b"), F.col("root").alias("root_b"), F.col("place").alias("place_b"))
+        met = lists.join(members, "code").filter("place > place_b AND root <> root_b").filter(100 * F.col("n_b") >= percent * F.col("n"))
+        links = write_table(keep_similar(met.select(F.col("node").alias("a"), "b", F.col("n").alias("n_a"), "n_b").distinct()), f"{step}/links")
+        for end in ("a", "b"):
+            links = links.join(groups.withColumnRenamed("node", end), end).drop(end).withColumnRenamed("root", end)
+        moved = connect(links, step).select(F.col("node").alias("root"), F.col("root").alias("joined"))
+        groups = write_table(groups.join(moved, "root", "left").select("node", F.coalesce("joined", "root").alias("root")), f"{step}/groups")
+        compared, upto = upto, upto * MORE_MEMBERS
 
 
-def _sets_of(texts: DataFrame, described: DataFrame, nodes: DataFrame, shingle_words: int) -> DataFrame:
-    """``node, n, codes`` with all shingles of the given sets, read again from one text of each."""
+def _texts_of(texts: DataFrame, described: DataFrame, nodes: DataFrame, shingle_words: int) -> DataFrame:
+    """``node, text``: a text of each of the given sets."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen = set()
         for batch in batches:
-            for k in range(0, len(batch), 256):
-                sets = [shingle_codes(t, shingle_words) for t in batch.column(0).slice(k, 256).to_pylist()]
-                node = np.array([xxh3_64_intdigest(s.data) for s in sets], np.uint64).view(np.int64)
-                yield pa.record_batch([pa.array(node), pa.array([len(s) for s in sets], pa.int64()), pa.array([s.view(np.int64) for s in sets], pa.list_(pa.int64()))], names=["node", "n", "codes"])
+            wanted = []
+            for node, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
+                # Texts that share an id may have other sets.
+                wanted.append(node not in seen and node == set_code(shingle_codes(text, shingle_words)))
+                if wanted[-1]:
+                    seen.add(node)
+            yield batch.filter(pa.array(wanted, pa.bool_()))
 
-    one_of_each = described.join(nodes, "node").groupBy("node").agg(F.min("id").alias("id")).select("id").distinct()
-    # Texts that share an id are all read; those of other sets leave again.
-    chosen = texts.join(one_of_each.withColumnRenamed("id", "chosen"), F.col("id").eqNullSafe(F.col("chosen")), "left_semi")
-    sets = chosen.select("text").mapInArrow(run, "node long, n long, codes array<long>")
-    return sets.dropDuplicates(["node"])
+    chosen = described.select("id", "node").join(nodes, "node").groupBy("node").agg(F.min("id").alias("chosen"))
+    return texts.join(chosen, F.col("id").eqNullSafe(F.col("chosen"))).select("node", "text").mapInArrow(run, "node long, text binary")
 
 
-def _similar_pairs(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Those of the pairs ``a, b`` whose sets are similar."""
-    left = sets.select(F.col("node").alias("a"), F.col("n").alias("n_a"), F.col("codes").alias("codes_a"))
-    right = sets.select(F.col("node").alias("b"), F.col("n").alias("n_b"), F.col("codes").alias("codes_b"))
-    shared = F.size(F.array_intersect("codes_a", "codes_b"))
-    return pairs.join(left, "a").join(right, "b").filter(similar(shared, F.col("n_a"), F.col("n_b"), percent)).select("a", "b")
+def _similar_texts(pairs: DataFrame, texts: DataFrame, shingle_words: int, percent: int) -> DataFrame:
+    """Those of the pairs ``a, b`` whose texts have similar sets."""
 
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            similar_ones, last, known = [], None, None
+            for text_a, text_b in zip(batch.column(2).to_pylist(), batch.column(3).to_pylist()):
+                if text_b != last:
+                    last, known = text_b, shingle_codes(text_b, shingle_words)
+                own = shingle_codes(text_a, shingle_words)
+                shared = len(np.intersect1d(own, known, assume_unique=True))
+                similar_ones.append((100 + percent) * shared >= percent * (len(own) + len(known)))
+            yield batch.select(["a", "b"]).filter(pa.array(similar_ones, pa.bool_()))
 
-def _merged(groups: DataFrame, links: DataFrame, folder: str) -> DataFrame:
-    """The groups ``node, root`` after joining those that the links connect."""
-    ends = links
-    for end in ("a", "b"):
-        ends = ends.join(groups.withColumnRenamed("node", end), end).drop(end).withColumnRenamed("root", end)
-    moved = connect(ends, folder).select(F.col("node").alias("root"), F.col("root").alias("joined"))
-    return write_table(groups.join(moved, "root", "left").select("node", F.coalesce("joined", "root").alias("root")), f"{folder}/groups")
+    left = texts.select(F.col("node").alias("a"), F.col("text").alias("text_a"))
+    right = texts.select(F.col("node").alias("b"), F.col("text").alias("text_b"))
+    return pairs.select("a", "b").join(left, "a").join(right, "b").select("a", "b", "text_a", "text_b").mapInArrow(run, "a long, b long")
 
 
 def similar_sets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle_words: int = 5, percent: int = 80) -> DataFrame:
@@ -244,33 +309,24 @@ def similar_sets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     described = write_table(describe_sets(texts, count_shingles(texts, shingle_words), shingle_words, percent), f"{folder}/sets")
     boundary = largest_small(described, percent)
 
+    sketches = write_table(described.filter("codes IS NOT NULL").groupBy("node").agg(F.first("sketch").alias("sketch")), f"{folder}/sketches")
+
+    def may_be_similar(pairs: DataFrame) -> DataFrame:
+        both = pairs.join(sketches.select(F.col("node").alias("a"), F.col("sketch").alias("of_a")), "a")
+        both = both.join(sketches.select(F.col("node").alias("b"), F.col("sketch").alias("of_b")), "b")
+        size = F.col("n_a") + F.col("n_b")
+        return both.filter((100 + percent) * (size - least_different(F.col("of_a"), F.col("of_b"))) >= 2 * percent * size).select("a", "b")
+
     lists = write_table(_shared_lists(described, boundary, percent), f"{folder}/lists")
-    sets = write_table(_sets_of(texts, described, lists.select("node").distinct(), shingle_words), f"{folder}/compared")
-    # First each set meets the head of a list it shares most entries with: most near copies are connected by that.
-    heads = lists.filter((F.col("node") != F.col("hub")) & (100 * F.col("n_hub") >= percent * F.col("n")))
-    closest = heads.groupBy("node", "hub").count().groupBy(F.col("node").alias("a")).agg(F.max_by("hub", F.struct("count", "hub")).alias("b"))
-    small = described.filter((F.col("n") <= boundary) & F.col("codes").isNotNull()).filter(100 * F.col("n") >= percent * (F.col("n") + 1))
-    links = write_table(_similar_pairs(closest, sets, percent).unionByName(small_set_links(small, percent)), f"{folder}/links")
-    met = lists.select("node").union(links.select("a")).union(links.select("b")).distinct()
-    groups = _merged(met.withColumn("root", F.col("node")), links, f"{folder}/first")
+    near = _connected(lists, may_be_similar, percent, f"{folder}/near")
+    # Only what may be connected meets again.
+    lists = write_table(_with_company(lists.join(near, "node").select(F.xxhash64("code", "root").alias("code"), "n", "node")), f"{folder}/near_lists")
+    compared = write_table(_texts_of(texts, described, lists.select("node").distinct(), shingle_words), f"{folder}/texts")
+    groups = _connected(lists, lambda pairs: _similar_texts(pairs, compared, shingle_words, percent), percent, f"{folder}/similar")
 
-    lists, compared = lists.select("code", "n", "node").distinct(), 0
-    while True:
-        grouped = lists.select("code", "n", "node").join(groups, "node")
-        apart = grouped.groupBy("code").agg(F.min("root").alias("low"), F.max("root").alias("high"), F.count("*").alias("length"))
-        apart = apart.filter((F.col("low") != F.col("high")) & (F.col("length") > compared + 1)).select("code")
-        place = F.row_number().over(Window.partitionBy("code").orderBy("n", "node")) - 1
-        step = f"{folder}/over{compared}"
-        lists = write_table(grouped.join(apart, "code").withColumn("place", place), f"{step}/lists")
-        if lists.isEmpty():
-            break
-        upto = max(1, compared) * MORE_MEMBERS
-        members = lists.filter(F.col("place").between(compared, upto - 1)).select(
-            "code", F.col("n").alias("n_b"), F.col("node").alias("b"), F.col("root").alias("root_b"), F.col("place").alias("place_b"))
-        met = lists.join(members, "code").filter("place > place_b AND root <> root_b").filter(100 * F.col("n_b") >= percent * F.col("n"))
-        links = _similar_pairs(met.select(F.col("node").alias("a"), "b").distinct(), sets, percent)
-        groups = _merged(groups, write_table(links, f"{step}/links"), step)
-        compared = upto
+    small = described.filter((F.col("n") <= boundary) & F.col("codes").isNotNull()).filter(100 * F.col("n") >= percent * (F.col("n") + 1))
+    links = groups.select(F.col("node").alias("a"), F.col("root").alias("b")).unionByName(small_set_links(small, percent))
+    groups = connect(links, f"{folder}/all")
 
     rows = described.select("id", F.col("n").alias("n_shingles"), "node").join(groups, "node", "left").withColumn("root", F.coalesce("root", "node"))
     least = rows.filter("root IS NOT NULL").groupBy("root").agg(F.min("id").alias("least_id"))
