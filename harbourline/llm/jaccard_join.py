@@ -14,7 +14,7 @@ near copies need about one comparison each, yet no link between separate groups
 is missed.
 
 The lists are scanned twice. The first time, sets are compared by a sketch of
-about a bit for each shingle, which tells how many shingles two sets differ in
+a few bits for each shingle, which tells how many shingles two sets differ in
 at least. Only sets that may have a partner by that are compared in full.
 
 The size from which sets count as large is the one with the least keys, list
@@ -80,8 +80,8 @@ def similar(shared: Column, a: Column, b: Column, percent: int) -> Column:
 
 
 def sketch(codes: np.ndarray) -> np.ndarray:
-    """For each of as many classes as there are codes, rounded up to a power of two, whether it has an odd number of them."""
-    size = max(64, 1 << int(len(codes) - 1).bit_length())
+    """For each of four times as many classes as there are codes, or up to eight, whether it has an odd number of them."""
+    size = max(64, 4 << int(len(codes) - 1).bit_length())
     odd = np.bincount((codes & np.uint64(size - 1)).astype(np.int64), minlength=size) & 1
     return np.packbits(odd.astype(bool), bitorder="little").view(np.int64)
 
@@ -213,11 +213,11 @@ def small_set_links(described: DataFrame, percent: int) -> DataFrame:
 
 
 def _shared_lists(described: DataFrame, boundary: int, percent: int) -> DataFrame:
-    """``code, n, node``: the entries of all lists with two sets or more."""
+    """``code, n, node, at``: the entries of all lists with two sets or more; ``at`` counts the rarer shingles of a set."""
     # Small sets are listed if a large one may be similar to them.
     listed = described.filter(100 * F.col("n") >= percent * (boundary + 1)).filter(F.col("codes").isNotNull())
     first = F.col("n") - F.ceil(F.col("n") * percent / 100) + 1
-    entries = listed.select("n", "node", F.explode(F.slice("codes", F.lit(1), first.cast("int"))).alias("code"))
+    entries = listed.select("n", "node", F.posexplode(F.slice("codes", F.lit(1), first.cast("int"))).alias("at", "code"))
     return _with_company(entries)
 
 
@@ -227,7 +227,7 @@ def _with_company(entries: DataFrame) -> DataFrame:
     known = entries.withColumns({"before": F.lag("node").over(in_list), "head": F.first("node").over(in_list), "next": F.lead("node").over(in_list)})
     # The last entry of a set at the head stands for it; any other set keeps its first entry.
     kept = F.when(F.col("node") == F.col("head"), F.col("node") != F.col("next")).otherwise(F.col("node") != F.col("before"))
-    return known.filter(kept).select("code", "n", "node")
+    return known.filter(kept).select("code", "n", "node", "at")
 
 
 def _connected(lists: DataFrame, keep_similar: Callable[[DataFrame], DataFrame], percent: int, folder: str) -> DataFrame:
@@ -241,7 +241,7 @@ def _connected(lists: DataFrame, keep_similar: Callable[[DataFrame], DataFrame],
     compared, upto = 0, 1
     while True:
         step = f"{folder}/{upto}"
-        grouped = lists.select("code", "n", "node").join(groups, "node")
+        grouped = lists.select("code", "n", "node", "at").join(groups, "node")
         apart = grouped.groupBy("code").agg(F.min("root").alias("low"), F.max("root").alias("high"), F.count("*").alias("length"))
         apart = apart.filter((F.col("low") != F.col("high")) & (F.col("length") > compared + 1)).select("code")
         place = F.row_number().over(Window.partitionBy("code").orderBy("n", "node")) - 1
@@ -249,8 +249,10 @@ def _connected(lists: DataFrame, keep_similar: Callable[[DataFrame], DataFrame],
         if lists.isEmpty():
             return groups
         members = lists.filter(F.col("place").between(compared, upto - 1)).select(
-            "code", F.col("n").alias("n_b"), F.col("node").alias("b"), F.col("root").alias("root_b"), F.col("place").alias("place_b"))
-        met = lists.join(members, "code").filter("place > place_b AND root <> root_b").filter(100 * F.col("n_b") >= percent * F.col("n"))
+            "code", F.col("n").alias("n_b"), F.col("node").alias("b"), F.col("root").alias("root_b"), F.col("place").alias("place_b"), F.col("at").alias("at_b"))
+        # At the first shingle they share, neither of two similar sets has had too many that the other lacks.
+        left = F.least(F.col("n") - F.col("at"), F.col("n_b") - F.col("at_b"))
+        met = lists.join(members, "code").filter("place > place_b AND root <> root_b").filter(similar(left, F.col("n"), F.col("n_b"), percent))
         links = write_table(keep_similar(met.select(F.col("node").alias("a"), "b", F.col("n").alias("n_a"), "n_b").distinct()), f"{step}/links")
         for end in ("a", "b"):
             links = links.join(groups.withColumnRenamed("node", end), end).drop(end).withColumnRenamed("root", end)
@@ -320,9 +322,9 @@ def similar_sets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     lists = write_table(_shared_lists(described, boundary, percent), f"{folder}/lists")
     near = _connected(lists, may_be_similar, percent, f"{folder}/near")
     # Only what may be connected meets again.
-    lists = write_table(_with_company(lists.join(near, "node").select(F.xxhash64("code", "root").alias("code"), "n", "node")), f"{folder}/near_lists")
+    lists = write_table(_with_company(lists.join(near, "node").select(F.xxhash64("code", "root").alias("code"), "n", "node", "at")), f"{folder}/near_lists")
     compared = write_table(_texts_of(texts, described, lists.select("node").distinct(), shingle_words), f"{folder}/texts")
-    groups = _connected(lists, lambda pairs: _similar_texts(pairs, compared, shingle_words, percent), percent, f"{folder}/similar")
+    groups = _connected(lists, lambda pairs: _similar_texts(may_be_similar(pairs), compared, shingle_words, percent), percent, f"{folder}/similar")
 
     small = described.filter((F.col("n") <= boundary) & F.col("codes").isNotNull()).filter(100 * F.col("n") >= percent * (F.col("n") + 1))
     links = groups.select(F.col("node").alias("a"), F.col("root").alias("b")).unionByName(small_set_links(small, percent))
