@@ -387,27 +387,25 @@ def _typed_with_load(spark: SparkSession, raw_dir: str) -> DataFrame:
     return silver.typed_listings(RawTables(spark, raw_dir).listings, keep_load=True)
 
 
-def _commit_history(spark: SparkSession, name: str, hist: DataFrame) -> DataFrame:
-    """Write the history as a whole new version of its table and return that version."""
-    table = storage.VersionedTable(spark, storage.new_run_dir(spark, name))
-    return table.commit(hist, note="backfill over all loads")
+def _written_history(spark: SparkSession, name: str, hist: DataFrame) -> DataFrame:
+    return storage.write_table(hist, storage.new_run_dir(spark, name))
 
 
 def host_history(spark: SparkSession, raw_dir: str) -> DataFrame:
-    return _commit_history(spark, "host_history", history.host_history(_typed_with_load(spark, raw_dir)))
+    return _written_history(spark, "host_history", history.host_history(_typed_with_load(spark, raw_dir)))
 
 
 def lga_history(spark: SparkSession, raw_dir: str) -> DataFrame:
-    return _commit_history(spark, "lga_history", history.lga_history(_typed_with_load(spark, raw_dir)))
+    return _written_history(spark, "lga_history", history.lga_history(_typed_with_load(spark, raw_dir)))
 
 
 def suburb_history(spark: SparkSession, raw_dir: str) -> DataFrame:
-    return _commit_history(spark, "suburb_history", history.suburb_history(_typed_with_load(spark, raw_dir)))
+    return _written_history(spark, "suburb_history", history.suburb_history(_typed_with_load(spark, raw_dir)))
 
 
 def host_history_by_load_date(spark: SparkSession, raw_dir: str) -> DataFrame:
     hist = history.host_history_by_load_date(_typed_with_load(spark, raw_dir))
-    return _commit_history(spark, "host_history_by_load_date", hist)
+    return _written_history(spark, "host_history_by_load_date", hist)
 
 
 def current_host_dimension(spark: SparkSession, raw_dir: str) -> DataFrame:

@@ -21,13 +21,13 @@ def publish_tables(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Store every model as a table that outlives the session; returns (layer, table_name, row_count).
 
     A table is replaced only once its new rows are complete, and later models
-    read the stored ones. ``storage.stored_table`` reads them in other sessions.
+    read the stored ones. Other sessions read them as ``gold.listing_fact`` and so on.
     """
     raw = RawTables(spark, raw_dir)
     report: list[tuple[str, str, int]] = []
 
     def store(layer: str, name: str, rows: DataFrame) -> DataFrame:
-        stored = storage.stored_table(spark, layer, name).commit(rows)
+        stored = storage.publish_table(rows, layer, name)
         report.append((layer, name, stored.count()))
         return stored
 

@@ -102,6 +102,29 @@ def publish(df: DataFrame, name: str, kind: str = "view", path: str | None = Non
     return df
 
 
+def publish_table(df: DataFrame, layer: str, name: str) -> DataFrame:
+    """Store ``df`` as the catalog table ``layer.name`` and return that table.
+
+    The rows are written to a folder of their own first; only then does the
+    table point to it. A run that fails before that leaves the table as it was.
+    Any session with the same catalog reads the table by its name.
+    """
+    spark = df.sparkSession
+    root = f"{workspace_root(spark)}/harbourline/tables/{layer}"
+    path = new_run_dir(spark, f"tables/{layer}/{name}")
+    written = write_table(df, path)
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{layer}` LOCATION '{root}'")
+    table = f"`{layer}`.`{name}`"
+    if spark.catalog.tableExists(table) and spark.table(table).schema == written.schema:
+        spark.sql(f"ALTER TABLE {table} SET LOCATION '{path}'")
+        spark.catalog.refreshTable(table)
+    else:
+        # The table only names its folder, so dropping it leaves the earlier rows on disk.
+        spark.sql(f"DROP TABLE IF EXISTS {table}")
+        spark.catalog.createTable(table, path, "parquet", written.schema)
+    return spark.table(table)
+
+
 class VersionedTable:
     """A table whose every change is written as a whole new version folder.
 
@@ -151,15 +174,6 @@ class VersionedTable:
         return written
 
 
-def stored_table(spark: SparkSession, layer: str, name: str) -> VersionedTable:
-    """A warehouse table that outlives the session, found by its layer and name.
-
-    ``stored_table(spark, "gold", "listing_fact").read()`` gives its last complete rows
-    in any session with the same ``spark.checkpoint.dir``.
-    """
-    return VersionedTable(spark, f"{workspace_root(spark)}/harbourline/published/{layer}/{name}")
-
-
 class MonthlyTable:
     """A table stored as one folder per month, replaced month by month.
 

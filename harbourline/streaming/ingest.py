@@ -1,7 +1,7 @@
 """Incremental ingest of landing files as they arrive, surviving stops and restarts.
 
-The landing folder is read as a stream of files (``binaryFile`` source). The
-stream's checkpoint is the durable record of files already seen: after a
+The landing folder is read as a stream of file names (``binaryFile`` source,
+without the contents); each batch reads its files as lines. The stream's checkpoint is the durable record of files already seen: after a
 restart with the same checkpoint only new files are loaded, and none twice.
 Each micro-batch is written by one job into its own folder named by the batch
 id, so a batch replayed after a failure replaces its own output instead of
@@ -34,11 +34,12 @@ def start_landing_ingest(spark: SparkSession, landing_root: str, raw_root: str,
     )
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    files = reader.load(landing_root)
+    files = reader.load(landing_root).select("path")
 
     def load_batch(batch: DataFrame, batch_id: int) -> None:
         loaded_at = dt.datetime.now(dt.timezone.utc)
-        records = read_csv_payload(spark, batch, landing_root)
+        paths = [r["path"] for r in batch.distinct().collect()]  # one for each file of the batch
+        records = read_csv_payload(spark, paths, landing_root)
         rows = records.select(
             "payload", "src_file", F.lit(loaded_at).cast("timestamp").alias("ingested_at"),
             route_tables(F.col("src_file"), routes).alias("table_name"),

@@ -1,12 +1,13 @@
 """CSV landing files to raw tables: made-up files covering the loader's edge cases."""
 
+import csv
 import datetime as dt
 import io
 import os
 
 from pyspark.sql import functions as F
 
-from harbourline.sources.ingest import ingest_files, parse_csv
+from harbourline.sources.ingest import ingest_files, read_csv_payload
 from harbourline.sources.storage import new_run_dir
 from harbourline.streaming.ingest import read_ingested, start_landing_ingest
 
@@ -21,14 +22,52 @@ def write(root, rel, data: bytes):
         fh.write(data)
 
 
-def test_parse_keeps_text_exactly():
+def payloads(spark, data: bytes, name="made_up.csv"):
+    """What a file of these bytes gives, as lists of (key, value), in the order of its first cells."""
+    root = new_run_dir(spark, "test_csv")
+    write(root, name, data)
+    rows = read_csv_payload(spark, [f"{root}/{name}"], root)
+    found = rows.select("src_file", F.map_keys("payload").alias("keys"), F.map_values("payload").alias("vals")).collect()
+    assert {r["src_file"] for r in found} <= {name}
+    return sorted((list(zip(r["keys"], r["vals"])) for r in found), key=str)
+
+
+def test_parse_keeps_text_exactly(spark):
     # Made-up file: BOM, empty cell, short line, extra cells, quoted newline.
-    text = '﻿A,B,C\n1,,x\n2\n3,4,5,42,43\n4,"multi\nline", y \n'
-    got = list(parse_csv(io.StringIO(text, newline="")))
-    assert got[0] == (["﻿A", "B", "C"], ["1", "", "x"])
-    assert got[1] == (["﻿A", "B", "C"], ["2", None, None])
-    assert got[2] == (["﻿A", "B", "C", "null"], ["3", "4", "5", '["42", "43"]'])
-    assert got[3] == (["﻿A", "B", "C"], ["4", "multi\nline", " y "])
+    text = '\ufeffA,B,C\n1,,x\n2\n3,4,5,42,43\n4,"multi\nline", y \n'
+    assert payloads(spark, text.encode()) == [
+        [("\ufeffA", "1"), ("B", ""), ("C", "x")],
+        [("\ufeffA", "2"), ("B", None), ("C", None)],
+        [("\ufeffA", "3"), ("B", "4"), ("C", "5"), ("null", '["42", "43"]')],
+        [("\ufeffA", "4"), ("B", "multi\nline"), ("C", " y ")],
+    ]
+
+
+def test_lines_of_all_kinds(spark):
+    # Made-up file: repeated names, the header again as data, Windows line ends, stray and doubled quotes, no last line end.
+    text = 'A,B,A\r\n1,"say ""hi"", all",2\r\n\r\nA,B,A\r\n3,5" pipe,"x"y\r\n  \r\n4,""'
+    assert payloads(spark, text.encode(), "with space+plus.csv") == [
+        [("A", "2"), ("B", 'say "hi", all')],
+        [("A", "A"), ("B", "B")],
+        [("A", "xy"), ("B", '5" pipe')],
+        [("A", None), ("B", "")],
+        [("A", None), ("B", None)],
+    ]
+
+
+def test_file_in_many_splits(spark):
+    """Quoted cells over several lines, blank ones included, wherever a split cuts the file."""
+    # Made-up notes.
+    rows = [(str(k), "line\n\n" * (k % 4) + f'"{k}", end' + "x" * (k % 90)) for k in range(3000)]
+    out = io.StringIO()
+    csv.writer(out, lineterminator="\n").writerows([("id", "two\nlines"), *rows])
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "10000")
+    try:
+        found = payloads(spark, out.getvalue().encode())
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    assert found == sorted(([("id", k), ("two\nlines", note)] for k, note in rows), key=str)
 
 
 def test_each_file_under_its_own_header_and_reloads(spark):

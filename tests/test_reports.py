@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from harbourline import jobs, pipeline
 from harbourline.plans import bookings, gold, marts, reports, silver
 from harbourline.sources.raw import RAW_SCHEMA, RawTables
-from harbourline.sources.storage import stored_table
+from harbourline.sources.storage import publish_table
 from tests.compare import data_dir
 
 MAY = dt.datetime(2021, 5, 3, 9, 0)
@@ -127,5 +127,14 @@ def test_stored_tables_are_found_by_name(spark):
     raw_dir = data_dir("sf0.001")
     first = pipeline.publish_tables(spark, raw_dir).collect()
     assert len(first) == 22 and pipeline.publish_tables(spark, raw_dir).collect() == first
-    fact = stored_table(spark, "gold", "listing_fact").read()
+    fact = spark.newSession().table("gold.listing_fact")
     assert fact.columns == gold.FACT_COLUMNS and fact.count() == {r["table_name"]: r["row_count"] for r in first}["listing_fact"]
+
+
+def test_failed_run_leaves_the_last_table(spark):
+    publish_table(spark.range(5), "trial", "numbers")
+    with pytest.raises(Exception, match="no more"):
+        publish_table(spark.range(9).select(F.when(F.col("id") == 7, F.raise_error(F.lit("no more"))).otherwise(F.col("id")).alias("id")), "trial", "numbers")
+    assert spark.newSession().table("trial.numbers").count() == 5
+    publish_table(spark.range(3).withColumn("name", F.lit("x")), "trial", "numbers")
+    assert [r["name"] for r in spark.newSession().table("trial.numbers").collect()] == ["x"] * 3
