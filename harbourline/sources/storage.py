@@ -57,6 +57,15 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None,
     return df.sparkSession.read.schema(df.schema).parquet(path).select(*[F.col(f"`{c}`") for c in df.columns])
 
 
+def replace_partitions(df: DataFrame, path: str, column: str) -> None:
+    """Replace those partitions of the Parquet table at ``path`` that ``df`` has rows for; ``df`` may read the table itself.
+
+    Spark writes the new files aside and exchanges them once all are complete.
+    """
+    writer = df.repartition(column).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    writer.partitionBy(column).parquet(path)
+
+
 def read_if_written(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """The Parquet table at ``path``, empty if nothing has been written there yet. Other failures are raised."""
     try:

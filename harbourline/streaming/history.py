@@ -7,9 +7,11 @@ load, the job keeps each host's best row so far as state and combines it with
 the new load, which gives the same reduced row. Only hosts present in the load
 can change, so only they meet the merge.
 
-State lives in versioned tables (a new version per load, the previous one
-readable until it is committed) plus an append-only log of applied loads:
-a load already applied - replayed after a failure or a restart - is skipped.
+State lives in two Parquet tables partitioned by a hash bucket of the host. A
+load reads and replaces only the buckets of its own hosts, so its cost follows
+the load and not the history. An append-only log names the applied loads: a load
+already applied - replayed after a failure or a restart - is skipped, and one
+that was stopped half-way is applied again, which changes nothing it had done.
 """
 
 from __future__ import annotations
@@ -22,7 +24,7 @@ from harbourline.operators.history import reduce_run, scd2_merge
 from harbourline.plans import silver
 from harbourline.plans.history import HOST_ATTRS, HOST_HISTORY_COLUMNS
 from harbourline.sources.raw import RAW_SCHEMA
-from harbourline.sources.storage import VersionedTable, read_if_written
+from harbourline.sources.storage import read_if_written, replace_partitions
 
 BEST_SCHEMA = "host_id bigint, host_name string, host_is_superhost boolean, host_neighbourhood string, updated_at date"
 HISTORY_SCHEMA = (
@@ -32,16 +34,25 @@ HISTORY_SCHEMA = (
 APPLIED_SCHEMA = "ingested_at timestamp, batch_id bigint"
 
 
+#: More buckets make a small load cheaper, fewer make fewer files.
+BUCKETS = 64
+
+
 class HostHistoryState:
-    def __init__(self, spark: SparkSession, root: str):
+    """The stored history and the best row so far of every host, under one root folder."""
+
+    def __init__(self, spark: SparkSession, root: str, buckets: int = BUCKETS):
         self.spark = spark
-        self.best = VersionedTable(spark, f"{root}/host_best")
-        self.history = VersionedTable(spark, f"{root}/host_history")
+        self.buckets = buckets
+        self.best_path = f"{root}/host_best"
+        self.history_path = f"{root}/host_history"
         self.applied_path = f"{root}/applied_loads"
 
-    def _read(self, table: VersionedTable, schema: str) -> DataFrame:
-        df = table.read(schema)
-        return df if df is not None else self.spark.createDataFrame([], schema)
+    def _read(self, path: str, schema: str) -> DataFrame:
+        return read_if_written(self.spark, path, schema + ", bucket int")
+
+    def _bucketed(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumn("bucket", F.pmod(F.hash("host_id"), F.lit(self.buckets)))
 
     def applied_loads(self) -> set:
         """Loads already applied, as microseconds since the epoch (time-zone free)."""
@@ -51,18 +62,19 @@ class HostHistoryState:
     def apply_load(self, load_rows: DataFrame, load_micros: int, batch_id: int) -> None:
         """Apply one snapshot run for one load (raw listing lines of that load)."""
         typed = silver.typed_listings(load_rows).select("host_id", F.col("host_since").alias("updated_at"), *HOST_ATTRS)
-        load_best = reduce_run(typed, "host_id", "updated_at", HOST_ATTRS)
-        old_best = self._read(self.best, BEST_SCHEMA)
-        touched = old_best.join(load_best.select("host_id"), "host_id", "left_semi")
-        run_rows = reduce_run(touched.unionByName(load_best), "host_id", "updated_at", HOST_ATTRS).persist()
-        new_best = old_best.join(run_rows.select("host_id"), "host_id", "left_anti").unionByName(run_rows)
-        history = scd2_merge(self._read(self.history, HISTORY_SCHEMA), run_rows, "host_id", "updated_at", HOST_ATTRS)
-        self.best.commit(new_best, note=f"load {load_micros}")
-        self.history.commit(history, note=f"load {load_micros}")
+        load_best = self._bucketed(reduce_run(typed, "host_id", "updated_at", HOST_ATTRS)).persist()
+        touched = [r[0] for r in load_best.select("bucket").distinct().collect()]  # at most one for each bucket
+        in_touched = F.col("bucket").isin(touched)
+        old_best = self._read(self.best_path, BEST_SCHEMA).filter(in_touched)
+        best = self._bucketed(reduce_run(old_best.unionByName(load_best), "host_id", "updated_at", HOST_ATTRS))
+        replace_partitions(best, self.best_path, "bucket")
+        run_rows = self._read(self.best_path, BEST_SCHEMA).filter(in_touched).join(load_best.select("host_id"), "host_id", "left_semi")
+        stored = self._read(self.history_path, HISTORY_SCHEMA).filter(in_touched).drop("bucket")
+        replace_partitions(self._bucketed(scd2_merge(stored, run_rows, "host_id", "updated_at", HOST_ATTRS)), self.history_path, "bucket")
         self.spark.createDataFrame([(load_micros, batch_id)], "micros bigint, batch_id bigint").select(
             F.timestamp_micros("micros").alias("ingested_at"), "batch_id"
         ).coalesce(1).write.mode("append").parquet(self.applied_path)
-        run_rows.unpersist()
+        load_best.unpersist()
 
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
         """Apply every load of a micro-batch in ``ingested_at`` order, skipping loads already applied."""
@@ -75,7 +87,7 @@ class HostHistoryState:
             self.apply_load(batch.filter(micros == F.lit(load)), load, batch_id)
 
     def read_history(self) -> DataFrame:
-        return self._read(self.history, HISTORY_SCHEMA).select(
+        return self._read(self.history_path, HISTORY_SCHEMA).select(
             "host_id", "host_name", F.col("updated_at").alias("host_since"), "host_is_superhost",
             "host_neighbourhood", "updated_at", "valid_from", "valid_to", "scd_id",
         ).select(*HOST_HISTORY_COLUMNS)
