@@ -62,7 +62,8 @@ class LanguageModel:
     def predict(self, text: str | None) -> tuple[str, float]:
         """The likeliest language and its share among all; ``und`` and 0 without a letter or a language."""
         counts = Counter(LETTERS.findall((text or "").lower()))
-        if not counts or not self.languages:
+        # Signs such as ² or ½ are parts of words, but no letters.
+        if not self.languages or not any(c.isalpha() for word in counts for c in word):
             return UNKNOWN, 0.0
         total, batch = np.zeros(len(self.languages)), list(counts)
         for k in range(0, len(batch), MEMORY_WORDS // 2):

@@ -41,8 +41,17 @@ CARD = re.compile(r"[0-9](?:[\x20-]?[0-9])+")
 NO_DIGIT = re.compile(r"[^0-9]")
 URL = re.compile(r"[^\s<>\"']+")
 PERSONAL_URL = re.compile(r"//[^/@\s]+@|/(?:~|@|u/|user/|users/|profile/|people/|in/)[^/?#\s]", re.IGNORECASE)
+BETWEEN = r"[\x20\t]*(?:(?:number|no\.?|nr\.?|#)(?![A-Za-z]))?[\x20\t]*[:=]?[\x20\t]*[\"']?"
 # The value follows a colon or an equals sign and holds a digit.
-VALUE = re.compile(r"[\x20\t]*(?:number|no\.?|nr\.?|#)?[\x20\t]*[:=][\x20\t]*[\"']?([A-Za-z0-9][A-Za-z0-9_./+-]{4,})", re.IGNORECASE)
+VALUE = re.compile(BETWEEN.replace("[:=]?", "[:=]") + r"([A-Za-z0-9][A-Za-z0-9_./+-]{4,})", re.IGNORECASE)
+# Identifiers with a form of their own may also follow a plain space.
+IBAN = re.compile(BETWEEN + r"([A-Z]{2}[0-9]{2}(?:\x20?[A-Z0-9]){11,30})(?![A-Za-z0-9])", re.IGNORECASE)
+FORMS = {
+    "passport": re.compile(f"(?i:{BETWEEN})([A-Z]{{0,2}}[0-9]{{6,9}})(?![A-Za-z0-9])"),
+    "ssn": re.compile(f"(?i:{BETWEEN})([0-9]{{3}}-[0-9]{{2}}-[0-9]{{4}})(?![0-9])"),
+    "bic": re.compile(f"(?i:{BETWEEN})([A-Z]{{6}}[A-Z0-9]{{2}}(?:[A-Z0-9]{{3}})?)(?![A-Za-z0-9])"),
+}
+FORMS |= {"social security": FORMS["ssn"], "swift": FORMS["bic"]}
 
 
 @cache
@@ -64,6 +73,31 @@ def luhn(digits: str) -> bool:
     return (odd + sum(sum(divmod(2 * int(d), 10)) for d in digits[-2::-2])) % 10 == 0
 
 
+def iban_length(text: str) -> int:
+    """How much of the text is an IBAN, by its check digits: letters count from 10, the first four places come last."""
+    for end in range(len(text), 14, -1):
+        plain = text[:end].replace(" ", "").upper()
+        if len(plain) < 15:
+            return 0
+        # An end at a space, or within a group of letters or digits, is none.
+        if text[end - 1] != " " and text[end:end + 1] in ("", " ") and int("".join(str(int(c, 36)) for c in plain[4:] + plain[:4])) % 97 == 1:
+            return end
+    return 0
+
+
+def account_value(text: str, cue: str, at: int) -> tuple[int, int] | None:
+    """Where the identifier that the ``cue`` before ``at`` introduces begins and ends, if there is one."""
+    if cue == "iban":
+        value = IBAN.match(text, at)
+        if value and (length := iban_length(value[1])):
+            return value.start(1), value.start(1) + length
+    elif cue in FORMS and (value := FORMS[cue].match(text, at)):
+        return value.span(1)
+    # What is clearly given as a value may be mistyped or of another form.
+    value = VALUE.match(text, at)
+    return value.span(1) if value and any(c.isdigit() for c in value[1]) else None
+
+
 def find_spans(text: str | None) -> list[tuple[int, int, str]]:
     """``start, end, kind`` of all personal data, in code points, by start and then kind; null counts as empty."""
     if not text:
@@ -91,9 +125,9 @@ def find_spans(text: str | None) -> list[tuple[int, int, str]]:
             ends["scheme"] = url.end()
             if PERSONAL_URL.search(url[0]):
                 found.append((at, at + len(url[0].rstrip(".,;:!?)")), "address"))
-        elif (at == 0 or not text[at - 1].isalnum()) and (value := VALUE.match(text, last + 1)) and any(c.isdigit() for c in value[1]):
-            found.append((value.start(1), value.end(1), "account"))
-            ends["cue"] = value.end()
+        elif (at == 0 or not text[at - 1].isalnum()) and (value := account_value(text, text[at:last + 1].lower(), last + 1)):
+            found.append((*value, "account"))
+            ends["cue"] = value[1]
     for match in IP.finditer(text):
         if all(len(part.lstrip("0")) <= 3 and int(part.lstrip("0") or 0) <= 255 for part in match.groups()):
             found.append((*match.span(), "ip"))

@@ -6,9 +6,9 @@ to which, blocks of rows are picked to carry those bytes, and only shards that
 gain or lose a block are written again.
 
 Blocks are ranges of a group hash, so rows of one group (equal texts) lie in one
-block and move together. A block larger than its share, such as a group of
+block and move together. A block that is large for a shard, such as a group of
 copies that holds a third of all rows, is split into parts by a hash of the row
-id. The number of blocks depends on the number of shards alone, so the plan
+id; blocks below a part in ``WHOLE`` of a shard stay whole. The number of blocks depends on the number of shards alone, so the plan
 made on the driver has the same size for any number of rows.
 """
 
@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 BLOCKS_PER_SHARD = 4096
+WHOLE = 64
 BLOCK = ["old_shard", "block", "part"]
 #: What a resharded row carries besides its own columns.
 PLACED = [*BLOCK, "group_hash", "row_hash", "n_parts", "shard", "first_slot"]
@@ -121,7 +122,8 @@ def plan_reshard(spark: SparkSession, rows: DataFrame, capacities: list[int] | i
     shards = max([len(capacities), *(r["old_shard"] + 1 for r in whole)])
     capacities = capacities + [0] * (shards - len(capacities))
     unit = max(1, total // (len(capacities) * BLOCKS_PER_SHARD))
-    split = [(r["old_shard"], r["block"], min(r["n"], -(-r["size"] // unit))) for r in whole if r["n"] > 1 and r["size"] > unit]
+    large = total // (len(capacities) * WHOLE)
+    split = [(r["old_shard"], r["block"], min(r["n"], -(-r["size"] // unit))) for r in whole if r["n"] > 1 and r["size"] > large]
     parts = spark.createDataFrame(split, "old_shard int, block int, n_parts long")
     found = with_block(rows, parts).groupBy(*BLOCK).agg(F.sum("size").alias("size"), F.count("*").alias("n")).collect()
     sizes = {(r["old_shard"], r["block"], r["part"]): r["size"] for r in found}

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 RECORD_END = b"\r\n\r\n"
+SAME_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
 
 def base32_sha1(data: Column) -> Column:
@@ -28,15 +29,25 @@ def base32_sha1(data: Column) -> Column:
     return F.translate(F.concat(*pieces), digits, base32)
 
 
+def _urn(record_id: Column, sha1: Column, repeat: Column) -> Column:
+    """Name of a record: its id, payload and number, as ids may be null or come again."""
+    return F.concat(F.lit("<urn:page:"), F.coalesce(record_id.cast("string"), F.lit("")), F.lit(":"), sha1, F.lit(":"), repeat.cast("string"), F.lit(">"))
+
+
 def _header(record_type: Column, refers_to: Column) -> Column:
-    """Header of one record; line ends within a url are escaped, fields without a value are left out."""
+    """Header of one record; line ends within a url are escaped, fields without a value are left out.
+
+    The date is the time of writing.
+    """
+    now = F.date_format(F.to_utc_timestamp(F.current_timestamp(), F.current_timezone()), "yyyy-MM-dd'T'HH:mm:ss'Z'")
     url = F.regexp_replace(F.regexp_replace("url", "\r", "%0D"), "\n", "%0A")
     return F.concat(
         F.lit("WARC/1.1\r\nWARC-Type: "), record_type,
-        F.lit("\r\nWARC-Record-ID: <urn:page:"), F.coalesce(F.col("record_id").cast("string"), F.lit("")),
-        F.coalesce(F.concat(F.lit(">\r\nWARC-Target-URI: "), url), F.lit(">")),
+        F.lit("\r\nWARC-Date: "), now, F.lit("\r\nWARC-Record-ID: "), _urn(F.col("record_id"), F.col("sha1"), F.col("repeat")),
+        F.coalesce(F.concat(F.lit("\r\nWARC-Target-URI: "), url), F.lit("")),
         F.lit("\r\nWARC-Payload-Digest: sha1:"), F.col("sha1"),
-        F.when(record_type == "revisit", F.concat(F.lit("\r\nWARC-Refers-To: <urn:page:"), F.coalesce(refers_to.cast("string"), F.lit("")), F.lit(">"))).otherwise(""),
+        F.when(record_type == "revisit", F.concat(
+            F.lit("\r\nWARC-Profile: " + SAME_PAYLOAD + "\r\nWARC-Refers-To: "), _urn(refers_to, F.col("sha1"), F.lit(1)))).otherwise(""),
         F.lit("\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: "), F.col("payload_bytes").cast("string"), F.lit("\r\n\r\n"),
     )
 
@@ -83,5 +94,5 @@ def read_index(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(f"{path}/headers").join(payloads, "digest").select(
         "record_id", "payload_bytes", "payload_digest",
         F.regexp_extract("header", "\r\nWARC-Type: ([a-z]+)\r\n", 1).alias("record_type"),
-        F.nullif(F.regexp_extract("header", "\r\nWARC-Refers-To: <urn:page:([^>]*)>", 1), F.lit("")).alias("refers_to"),
+        F.nullif(F.regexp_extract("header", "\r\nWARC-Refers-To: <urn:page:(.*):[A-Z2-7]{32}:1>\r\n", 1), F.lit("")).alias("refers_to"),
     )
