@@ -15,7 +15,7 @@ import tempfile
 import uuid
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
@@ -134,124 +134,54 @@ def publish_table(df: DataFrame, layer: str, name: str) -> DataFrame:
     return spark.table(table)
 
 
-class VersionedTable:
-    """A table whose every change is written as a whole new version folder.
+class PartitionedTable:
+    """A Parquet table whose partitions a job replaces one by one.
 
-    Versions are folders ``v000001-<id>``, ``v000002-<id>``... under ``root``;
-    an append-only Parquet log at ``root/_versions`` records each committed
-    version after its data is fully written. Readers take the newest logged
-    version, so a half-written version is never visible, does not stand in the
-    way of the next attempt, and the previous one stays readable until the new
-    one is committed. One writer per table is
-    assumed; it keeps the newest version number in memory between commits.
+    ``parts`` names the partition columns with their types. Spark replaces only
+    partitions it has rows for, so each replaced partition also gets one row
+    without values, which readers skip; a partition can thus lose its last row.
     """
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, path: str, schema: str, parts: dict[str, str]):
         self.spark = spark
-        self.root = root.rstrip("/")
-        self.log_path = f"{self.root}/_versions"
-        self._version, self._path = self._load_version()
-
-    def _load_version(self) -> tuple[int, str | None]:
-        log = read_if_written(self.spark, self.log_path, "version int, path string, note string")
-        newest = log.agg(F.max(F.struct("version", "path"))).first()[0]
-        return tuple(newest) if newest else (0, None)
-
-    def noted(self, notes: list[str]) -> set[str]:
-        """Those of the notes that a committed version carries."""
-        log = read_if_written(self.spark, self.log_path, "version int, path string, note string")
-        return {r[0] for r in log.filter(F.col("note").isin(notes)).select("note").distinct().collect()}
-
-    def read(self, schema: str | None = None) -> DataFrame | None:
-        if self._version == 0:
-            return None
-        reader = self.spark.read
-        if schema is not None:
-            reader = reader.schema(schema)
-        return reader.parquet(self._path)
-
-    def commit(self, df: DataFrame, partition_by: list[str] | None = None, note: str = "") -> DataFrame:
-        """Write ``df`` as the next version, then log it; returns the new version's scan."""
-        version = self._version + 1
-        path = f"{self.root}/v{version:06d}-{uuid.uuid4().hex[:12]}"
-        written = write_table(df, path, partition_by)
-        entry = self.spark.createDataFrame(
-            [(version, path, note)], "version int, path string, note string"
-        ).withColumn("committed_at", F.current_timestamp())
-        entry.coalesce(1).write.mode("append").parquet(self.log_path)
-        self._version, self._path = version, path
-        return written
-
-
-class MonthlyTable:
-    """A table stored as one folder per month, replaced month by month.
-
-    Each commit writes only the months it changes, into a new version folder
-    (``root/v000007-<id>/__part=2020-05-01``), then appends to the manifest
-    ``root/_manifest`` the full month-to-folder map of the new version. Readers
-    take the newest version in the manifest, so the previous version stays
-    readable until the new one is committed, and untouched months are never
-    rewritten. The manifest has one row per month and version: its size is
-    bounded by the calendar, not by the data. One writer per table is assumed;
-    the writer keeps the newest map in memory between its own commits.
-    """
-
-    def __init__(self, spark: SparkSession, root: str, schema: str, month_col: str = "month"):
-        self.spark = spark
-        self.root = root.rstrip("/")
-        self.schema = schema
-        self.month_col = month_col
-        self.manifest_path = f"{self.root}/_manifest"
-        self._version, self._paths = self._load_manifest()
-
-    def _load_manifest(self) -> tuple[int, dict]:
-        manifest = read_if_written(self.spark, self.manifest_path, "version int, month date, path string")
-        version = manifest.agg(F.max("version")).first()[0] or 0
-        newest = manifest.filter((F.col("version") == version) & F.col("month").isNotNull()).collect()  # a row for each month
-        return version, {r["month"]: r["path"] for r in newest}
-
-    def version(self) -> int:
-        return self._version
-
-    def month_paths(self, version: int | None = None) -> dict:
-        """Month -> folder of the given (default: newest) version."""
-        if version is None or version == self._version:
-            return dict(self._paths)
-        manifest = self.spark.read.schema("version int, month date, path string").parquet(self.manifest_path)
-        rows = manifest.filter(F.col("version") == version).filter(F.col("month").isNotNull()).collect()
-        return {r["month"]: r["path"] for r in rows}
-
-    def read(self, months=None, version: int | None = None) -> DataFrame:
-        """Rows of the newest (or given) version, optionally only of the given months."""
-        paths = self.month_paths(version)
-        if months is not None:
-            wanted = set(months)
-            paths = {m: p for m, p in paths.items() if m in wanted}
-        if not paths:
-            return self.spark.createDataFrame([], self.schema)
-        return self.spark.read.schema(self.schema).parquet(*sorted(paths.values()))
-
-    def commit(self, rows: DataFrame, months, present=None) -> int:
-        """Replace the given months by ``rows`` (which hold only those months); returns the new version.
-
-        A listed month without rows is removed from the table. ``present`` may
-        name the months known to have rows, which saves a pass over ``rows``.
+        self.path = path
+        self.parts = list(parts)
+        self.part_schema = ", ".join(f"{name} {kind}" for name, kind in parts.items())
+        self.schema = f"{schema}, filled boolean, {self.part_schema}"
+
+    def within(self, parts: set[tuple]) -> Column:
+        """Whether a row lies in one of the given partitions; prunes the scan of a stored table."""
+        return F.concat_ws("/", *self.parts).isin(["/".join(str(v) for v in part if v is not None) for part in parts])
+
+    def read(self, parts: set[tuple] | None = None) -> DataFrame:
+        """All rows, or those of the given partitions."""
+        rows = read_if_written(self.spark, self.path, self.schema)
+        if parts is not None:
+            rows = rows.filter(self.within(parts))
+        return rows.filter("filled").drop("filled")
+
+    def replace(self, rows: DataFrame, parts: set[tuple]) -> None:
+        """Replace the given partitions by those of ``rows`` that lie in them."""
+        if not parts:
+            return
+        kept = rows.filter(self.within(parts)).withColumn("filled", F.lit(True))
+        # Split large partitions over several tasks, gather small ones.
+        kept = kept.hint("rebalance", *[F.col(c) for c in self.parts])
+        blank = self.spark.createDataFrame(list(parts), self.part_schema).coalesce(1).withColumn("filled", F.lit(False))
+        replacing = kept.unionByName(blank, allowMissingColumns=True).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        replacing.partitionBy(*self.parts).parquet(self.path)
+
+    def replace_differing(self, rows: DataFrame, parts: set[tuple] | None = None) -> set[tuple]:
+        """Replace those of the given (default: all) partitions whose rows differ from ``rows``; returns them.
+
+        Partitions are compared by their number of rows and the sum of the rows' 64-bit hashes.
         """
-        months = sorted(set(months))
-        version = self._version + 1
-        folder = f"{self.root}/v{version:06d}-{uuid.uuid4().hex[:12]}"
-        part = "__part"
-        with_part = rows.select(*[F.col(c) for c in rows.columns], F.col(self.month_col).alias(part))
-        if present is None:
-            present = {r[0] for r in with_part.select(part).distinct().collect()}
-        present = set(present)
-        with_part.write.mode("errorifexists").partitionBy(part).parquet(folder)
-        paths = {m: p for m, p in self._paths.items() if m not in set(months)}
-        for m in months:
-            if m in present:
-                paths[m] = f"{folder}/{part}={m.isoformat()}"
-        entries = [(version, m, p) for m, p in sorted(paths.items())] or [(version, None, None)]
-        self.spark.createDataFrame(entries, "version int, month date, path string") \
-            .coalesce(1).write.mode("append").parquet(self.manifest_path)
-        self._version, self._paths = version, paths
-        return version
+        stored = self.read(parts)
+        columns = sorted(stored.columns)
+        # A hash passes over NULLs, so where they stand is hashed as well.
+        row_hash = F.xxhash64(*columns, *[F.col(c).isNull() for c in columns]).cast("decimal(20,0)")
+        both = stored.select(*columns, F.lit(-1).alias("__side")).unionByName(rows.select(*columns, F.lit(1).alias("__side")))
+        sums = both.groupBy(*self.parts).agg(F.sum("__side").alias("rows"), F.sum(row_hash * F.col("__side")).alias("hashes"))
+        differing = {tuple(r) for r in sums.filter("rows != 0 OR hashes != 0").select(*self.parts).collect()}
+        self.replace(rows, differing)
+        return differing

@@ -1,20 +1,18 @@
 """Monthly KPIs kept current while listing loads stream in.
 
 Each micro-batch of raw listing lines (any months, late loads included)
-updates two state tables and rewrites the KPI months that changed:
+updates two state tables and replaces the KPI months that changed:
 
-* month totals: additive sums per month (rows, active rows, price sum and
-  count, stays, revenue) plus the exact host counts; one row per month.
+* batch sums: additive sums per month (rows, active rows, price sum and
+  count, stays, revenue), one partition for each batch.
 * month hosts: one row per (month, host) with whether any of its rows was
-  flagged superhost - the exact distinct-host state, stored by month so a
-  batch reads and rewrites only the months it touches.
-
-The KPI table (one row per month, partitioned by month) is recomputed from
-the month totals, which are tiny, and only months whose KPI row changed are
-rewritten; a late month therefore also rewrites the month after it, whose
-month-on-month change moves. The batch id of the last applied batch is stored
-with the totals, so a batch replayed after a failure is skipped. With the
-stream's checkpoint, a restarted job resumes where it stopped.
+  flagged superhost - the exact distinct-host state, stored by month and hash
+  bucket, of which a batch reads and replaces only those of its own hosts.
+
+The KPI table has one row per month; a late month also changes the month after
+it, whose month-on-month change moves. A batch replayed after a failure
+replaces its own sums and finds its hosts already there, so it counts once.
+With the stream's checkpoint, a restarted job resumes where it stopped.
 """
 
 from __future__ import annotations
@@ -26,105 +24,80 @@ from pyspark.sql.streaming import StreamingQuery
 from harbourline.functions.cleaning import month_start
 from harbourline.functions.measures import booked_nights_unclamped, exact_round, ratio
 from harbourline.plans import gold, silver
-from harbourline.plans.incremental import changed_months, months_of
 from harbourline.sources.raw import RAW_SCHEMA
-from harbourline.sources.storage import MonthlyTable, VersionedTable
+from harbourline.sources.storage import PartitionedTable
 
-TOTALS_SCHEMA = (
+SUMS_SCHEMA = (
     "month date, total_listings bigint, active_listings bigint, price_sum decimal(38,2), price_count bigint, "
-    "total_stays bigint, est_revenue_active_listings decimal(38,2), total_hosts bigint, superhost_count bigint, "
-    "last_batch_id bigint"
+    "total_stays bigint, est_revenue_active_listings decimal(38,2)"
 )
-HOSTS_SCHEMA = "month date, host_id bigint, superhost boolean"
 KPI_SCHEMA = (
-    "month date, total_listings bigint, active_listings bigint, total_hosts bigint, superhost_count bigint, "
+    "total_listings bigint, active_listings bigint, total_hosts bigint, superhost_count bigint, "
     "avg_price double, total_stays bigint, est_revenue_active_listings decimal(38,2), "
     "active_listing_rate decimal(38,2), superhost_rate decimal(38,2), est_revenue_per_host decimal(38,2), "
     "pct_change_active_listings decimal(38,2), pct_change_revenue decimal(38,2)"
 )
-KPI_COLUMNS = [f.split()[0] for f in KPI_SCHEMA.split(", ")]
+KPI_COLUMNS = ["month", *[f.split()[0] for f in KPI_SCHEMA.split(", ")]]
+#: More buckets make a small batch cheaper, fewer make fewer files.
+BUCKETS = 8
 
 
 class MonthlyKpiState:
     """State and output tables of the streaming KPI job under one root folder."""
 
     def __init__(self, spark: SparkSession, root: str):
-        self.spark = spark
-        self.totals = VersionedTable(spark, f"{root}/month_totals")
-        self.hosts = MonthlyTable(spark, f"{root}/month_hosts", HOSTS_SCHEMA)
-        self.kpis = MonthlyTable(spark, f"{root}/kpis", KPI_SCHEMA)
-        self._last_batch: int | None = None
-
-    def read_totals(self) -> DataFrame:
-        totals = self.totals.read(TOTALS_SCHEMA)
-        return totals if totals is not None else self.spark.createDataFrame([], TOTALS_SCHEMA)
-
-    def last_batch(self) -> int:
-        """Id of the last applied batch (read once, then kept by this writer)."""
-        if self._last_batch is None:
-            row = self.read_totals().agg(F.max("last_batch_id")).first()
-            self._last_batch = -1 if row is None or row[0] is None else int(row[0])
-        return self._last_batch
+        self.sums = PartitionedTable(spark, f"{root}/batch_sums", SUMS_SCHEMA, {"batch_id": "bigint"})
+        self.hosts = PartitionedTable(spark, f"{root}/month_hosts", "host_id bigint, superhost boolean", {"month": "date", "bucket": "int"})
+        self.kpis = PartitionedTable(spark, f"{root}/kpis", KPI_SCHEMA, {"month": "date"})
 
     def apply(self, raw_batch: DataFrame, batch_id: int) -> list:
-        """Fold one micro-batch of raw listing lines into the state; returns the KPI months rewritten."""
-        if batch_id <= self.last_batch():
-            return []
+        """Fold one micro-batch of raw listing lines into the state; returns the KPI months replaced."""
         typed = silver.typed_listings(raw_batch).withColumn("month", month_start(F.col("scraped_date"))).persist()
-        months = months_of(typed)
+        months = [r[0] for r in typed.select("month").distinct().collect()]  # bounded by the calendar
         if not months:
             typed.unpersist()
             return []
-        # Exact distinct-host state of the touched months.
-        batch_hosts = typed.filter(F.col("host_id").isNotNull()).select(
-            "month", "host_id", F.col("host_is_superhost").alias("superhost")
-        )
-        merged_hosts = (
-            self.hosts.read(months).unionByName(batch_hosts)
-            .groupBy("month", "host_id").agg(F.max("superhost").alias("superhost"))
-            .persist()
-        )
-        self.hosts.commit(merged_hosts, months)
-        host_counts = merged_hosts.groupBy("month").agg(
-            F.count(F.lit(1)).alias("total_hosts"), F.count_if("superhost").alias("superhost_count")
-        )
-        # Additive month totals.
-        active = F.col("has_availability")
-        nights = booked_nights_unclamped(F.col("availability_30"))
-        batch_totals = typed.groupBy("month").agg(
-            F.count(F.lit(1)).alias("total_listings"),
-            F.count_if(active).alias("active_listings"),
-            F.sum("price").cast("decimal(38,2)").alias("price_sum"),
-            F.count("price").alias("price_count"),
-            F.sum(F.when(active, nights).otherwise(0)).cast("bigint").alias("total_stays"),
-            F.sum(F.when(active, nights * F.coalesce(F.col("price"), F.lit(0))).otherwise(0))
-            .cast("decimal(38,2)").alias("est_revenue_active_listings"),
-        )
-        sums = ["total_listings", "active_listings", "price_sum", "price_count", "total_stays", "est_revenue_active_listings"]
-        old = self.read_totals()
-        added = old.select("month", *sums).unionByName(batch_totals).groupBy("month").agg(
-            *[F.sum(c).cast(old.schema[c].dataType).alias(c) for c in sums]
-        )
-        counts = old.select("month", "total_hosts", "superhost_count").filter(~F.col("month").isin(months)) \
-            .unionByName(host_counts)
-        totals = added.join(counts, "month", "left").withColumn("last_batch_id", F.lit(batch_id).cast("bigint"))
-        kpis = kpis_from_totals(totals).persist()
-        stored = self.kpis.read()
-        changed = changed_months(stored, kpis, KPI_COLUMNS)
-        if changed:
-            self.kpis.commit(kpis.filter(F.col("month").isin(changed)), changed, present=changed)
-        # Totals last: their batch id marks the batch as applied.
-        self.totals.commit(totals.select(*[f.split()[0] for f in TOTALS_SCHEMA.split(", ")]).coalesce(1),
-                           note=f"batch {batch_id}")
-        self._last_batch = batch_id
-        for df in (typed, merged_hosts, kpis):
-            df.unpersist()
-        return changed
+        self._add_hosts(typed)
+        self.sums.replace(_month_sums(typed).withColumn("batch_id", F.lit(batch_id).cast("bigint")), {(batch_id,)})
+        typed.unpersist()
+
+        sums = self.sums.read().drop("batch_id")
+        totals = sums.groupBy("month").agg(*[F.sum(f.name).cast(f.dataType).alias(f.name) for f in sums.schema if f.name != "month"])
+        in_batch = F.col("month").isin(months)
+        recounted = self.hosts.read().filter(in_batch).groupBy("month").agg(
+            F.count(F.lit(1)).alias("total_hosts"), F.count_if("superhost").alias("superhost_count"))
+        counts = self.kpis.read().filter(~in_batch).select("month", "total_hosts", "superhost_count").unionByName(recounted)
+        kpis = kpis_from_totals(totals.join(counts, "month", "left")).persist()
+        changed = self.kpis.replace_differing(kpis)
+        kpis.unpersist()
+        return sorted(month for month, in changed)
+
+    def _add_hosts(self, typed: DataFrame) -> None:
+        key = ["month", "bucket", "host_id"]
+        rows = typed.filter(F.col("host_id").isNotNull()).withColumn("bucket", F.pmod(F.hash("host_id"), F.lit(BUCKETS)))
+        batch = rows.groupBy(*key).agg(F.max("host_is_superhost").alias("superhost"))
+        touched = {tuple(r) for r in rows.select("month", "bucket").distinct().collect()}
+        known = self.hosts.read(touched).unionByName(batch)
+        self.hosts.replace(known.groupBy(*key).agg(F.max("superhost").alias("superhost")), touched)
 
     def read_kpis(self) -> DataFrame:
         return self.kpis.read().select(*KPI_COLUMNS).orderBy("month")
 
 
+def _month_sums(typed: DataFrame) -> DataFrame:
+    active = F.col("has_availability")
+    nights = booked_nights_unclamped(F.col("availability_30"))
+    return typed.groupBy("month").agg(
+        F.count(F.lit(1)).alias("total_listings"),
+        F.count_if(active).alias("active_listings"),
+        F.sum("price").cast("decimal(38,2)").alias("price_sum"),
+        F.count("price").alias("price_count"),
+        F.sum(F.when(active, nights).otherwise(0)).cast("bigint").alias("total_stays"),
+        F.sum(F.when(active, nights * F.coalesce(F.col("price"), F.lit(0))).otherwise(0))
+        .cast("decimal(38,2)").alias("est_revenue_active_listings"),
+    )
+
+
 def kpis_from_totals(totals: DataFrame) -> DataFrame:
     """KPI rows from month totals, with the same definitions as ``gold.monthly_kpis``."""
     base = totals.select(

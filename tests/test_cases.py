@@ -12,9 +12,9 @@ from harbourline.operators.history import scd2_backfill, scd2_merge
 from harbourline.operators.quality import check_not_null, check_unique
 from harbourline.operators.windows import period_change, rank_extremes
 from harbourline.plans import analyses, gold, marts, silver
-from harbourline.plans.incremental import FactRefresher, merge_staged_load
+from harbourline.plans.incremental import FactRefresher
 from harbourline.sources.raw import RAW_SCHEMA
-from harbourline.sources.storage import write_by_month
+from harbourline.sources.storage import PartitionedTable, write_by_month
 
 TS = dt.datetime(2021, 1, 15, 10, 0, 0)
 
@@ -298,27 +298,60 @@ def test_empty_table_reads_back_by_month(spark, tmp_path):
     assert written.columns == ["id", "day"] and written.count() == 0
 
 
-def test_fact_catches_up_after_a_stop_between_commits(spark, tmp_path):
-    def load(listing, host_name, day):  # made-up listing lines
-        payload = {"id": str(listing), "last_scraped": f"2021-0{day}-03", "host_id": "7", "host_name": host_name, "host_is_superhost": "t",
-                   "neighbourhood_cleansed": "Area", "neighbourhood": "Area", "property_type": "Flat", "room_type": "Private",
-                   "price": "$50.00", "has_availability": "t", "availability_30": "10", "number_of_reviews": "0"}
-        return raw(spark, [payload], ts=dt.datetime(2021, day, 15))
+# Made-up geography and listing loads; a listing line is id, host, host name, scrape month, price.
+def refresh_inputs(spark):
+    def load(day, *listings):
+        lines = [{"id": str(listing), "last_scraped": f"2021-0{month}-03", "host_id": str(host), "host_name": name,
+                  "host_is_superhost": "t", "neighbourhood_cleansed": "Area", "neighbourhood": "Area", "property_type": "Flat",
+                  "room_type": "Private", "price": price, "has_availability": "t", "availability_30": "10", "number_of_reviews": "0"}
+                 for listing, host, name, month, price in listings]
+        return raw(spark, lines, ts=dt.datetime(2021, day, 15))
 
     suburbs = spark.createDataFrame([("Area", "Area")], "suburb_name string, lga_name string")
     codes = spark.createDataFrame([("Area", "10000")], "lga_name string, lga_code string")
-    loads = [load(1, "Ann", 1), load(2, "Anna", 2), load(3, "Anna", 3)]
-
-    stopped = FactRefresher(spark, f"{tmp_path}/stopped", suburbs, codes)
-    stopped.apply(loads[0])
-    merge_staged_load(stopped.staged, loads[1])[2].unpersist()  # the run stops before the fact is written
-    resumed = FactRefresher(spark, f"{tmp_path}/stopped", suburbs, codes)
-    whole = FactRefresher(spark, f"{tmp_path}/whole", suburbs, codes)
-    for step in loads[1:]:
-        resumed.apply(step)
-    for step in loads:
-        whole.apply(step)
-    for table in ("fact_rows", "mart_rows"):
-        got, want = getattr(resumed, table)(), getattr(whole, table)()
-        assert want.count() > 2
-        assert got.exceptAll(want).isEmpty() and want.exceptAll(got).isEmpty()
+    return suburbs, codes, [
+        load(1, (1, 7, "Ann", 1, "$50.00"), (2, 8, "Bo", 1, "$60.00")),
+        load(2, (3, 7, "Anna", 2, "$50.00")),  # a second name of host 7 also changes January
+        load(3, (3, 9, "Cy", 2, "$50.00")),  # the listing moves to another host, and the second name goes with it
+        load(4, (3, 9, "Cy", 2, ""), (2, 8, "Bo", 1, "$60.00")),  # February's only price goes; the other line is as before
+    ]
+
+
+def assert_equals_rebuild(refresher, loads, suburbs, codes):
+    lines = loads[0]
+    for more in loads[1:]:
+        lines = lines.unionByName(more)
+    staged = silver.staged_listings(lines)
+    fact = gold.listing_fact(staged, silver.host_lookup(staged), suburbs, codes)
+    for got, want in ((refresher.fact_rows(), fact), (refresher.mart_rows(), marts.neighbourhood_mart(fact))):
+        assert sorted(got.collect(), key=str) == sorted(want.select(*got.columns).collect(), key=str)
+
+
+def test_fact_refresh_replaces_only_what_a_load_changes(spark, tmp_path):
+    suburbs, codes, loads = refresh_inputs(spark)
+    refresher = FactRefresher(spark, str(tmp_path), suburbs, codes, buckets=64)
+    months = []
+    for count, load in enumerate(loads, 1):
+        months.append(sorted(month.month for month, _ in refresher.apply(load)))
+        assert_equals_rebuild(refresher, loads[:count], suburbs, codes)
+    assert months == [[1, 1], [1, 2], [1, 2, 2], [2]]
+    assert refresher.apply(loads[-1]) == set()
+
+
+@pytest.mark.parametrize("writes", [1, 3])  # stopped after the fact is written, and before the staged rows are
+def test_fact_refresh_catches_up_after_a_stop(spark, tmp_path, monkeypatch, writes):
+    suburbs, codes, loads = refresh_inputs(spark)
+    FactRefresher(spark, str(tmp_path), suburbs, codes).apply(loads[0])
+    replace, left = PartitionedTable.replace, iter(range(writes))
+
+    def replace_until_stopped(*args):
+        if next(left, None) is None:
+            raise InterruptedError
+        replace(*args)
+
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(PartitionedTable, "replace", replace_until_stopped)
+        FactRefresher(spark, str(tmp_path), suburbs, codes).apply(loads[1])
+    resumed = FactRefresher(spark, str(tmp_path), suburbs, codes)
+    resumed.apply(loads[1])
+    assert_equals_rebuild(resumed, loads[:2], suburbs, codes)

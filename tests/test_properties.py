@@ -61,10 +61,10 @@ def test_staged_upsert_equals_rebuild_and_replay_changes_nothing(spark, raw):
     table = incremental.staged_table(spark, root + "/staged")
     loads = list(incremental.split_loads(spark, raw.listings, root + "/work"))
     for load in loads:
-        incremental.merge_staged_load(table, load)
-    version = table.version()
-    changed, _, won = incremental.merge_staged_load(table, loads[-1])
-    assert changed == [] and table.version() == version
+        incremental.upsert_staged_load(table, load)
+    files = set(table.read().inputFiles())
+    assert incremental.upsert_staged_load(table, loads[-1]) == set()
+    assert set(table.read().inputFiles()) == files
     rebuilt = silver.staged_listings(raw.listings)
     assert diff_multisets(spark_rows(incremental.staged_rows(table)), spark_rows(rebuilt)) == ""
 
