@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from harbourline import pipeline
-from harbourline.plans import analyses, audits, bookings, gold, history, incremental, market, marts, reports, silver
+from harbourline.plans import analyses, audits, bookings, gold, history, incremental, market, marts, reports, silver, summaries
 from harbourline.sources import storage
 from harbourline.sources.raw import RawTables
 
@@ -305,6 +305,16 @@ def area_occupancy_monthly(spark: SparkSession, raw_dir: str) -> DataFrame:
     return market.area_occupancy_monthly(_staged(spark, raw_dir))
 
 
+def area_quarter_trends(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Median price and distinct hosts of each month and the two before it, per area and for the market.
+
+    The monthly summaries are stored first; the figures are read from them alone.
+    """
+    stored = summaries.MonthSummaries(spark, storage.new_run_dir(spark, "month_summaries"))
+    stored.refresh(written_staged(RawTables(spark, raw_dir)))
+    return stored.trailing()
+
+
 def superhost_status_changes(spark: SparkSession, raw_dir: str) -> DataFrame:
     return market.superhost_status_changes(silver.typed_listings(RawTables(spark, raw_dir).listings))
 
