@@ -18,6 +18,8 @@ from harbourline.llm import decontamination, jobs, language_id, mixing, simhash_
 from harbourline.llm.text import put_back, set_aside, word_count
 from harbourline.sources.storage import new_run_dir, write_table
 
+MIN_LEAK_WORDS = 5
+
 
 def _row_key() -> Column:
     return F.struct("doc_id", F.xxhash64("text").alias("text_hash"))
@@ -41,10 +43,14 @@ def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: st
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that contain a benchmark item, edited copies included."""
+    """Drop documents that contain a benchmark item, edited copies included.
+
+    Items of fewer than ``MIN_LEAK_WORDS`` words are phrases that clean texts contain too; nothing is dropped for them.
+    """
     keyed = set_aside(docs, "doc_id", "text").withColumn("key", _row_key())
     found = decontamination.find_contamination(keyed, spark.read.parquet(f"{sf_dir}/benchmark.parquet"), id_col="key")
-    clean = keyed.join(found.select("id").distinct(), F.col("key") == F.col("id"), "left_anti")
+    leaks = found.filter(F.col("end_word") - F.col("start_word") >= MIN_LEAK_WORDS)
+    clean = keyed.join(leaks.select("id").distinct(), F.col("key") == F.col("id"), "left_anti")
     return put_back(clean, docs.columns, ["doc_id", "text"])
 
 
