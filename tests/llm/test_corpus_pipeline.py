@@ -43,7 +43,8 @@ def test_stages_drop_copies_leaks_and_texts_without_language(spark, tmp_path):
         (40, f"{prose(40)} {ITEM} {prose(41)}", "a"), (6, f"{ITEM} {prose(60)}", "a"),  # leaks, one under a clean document's id
         (41, None, "a"), (42, "", "a"), (43, "12 345 !", None),
     ]
-    folder = write_folder(spark, tmp_path / "in", docs, [(1, ITEM), (2, None)])
+    phrases = [(3, prose(7, 1)), (4, prose(8, 4))]  # too short to be leaks
+    folder = write_folder(spark, tmp_path / "in", docs, [(1, ITEM), (2, None), *phrases])
     kept = stages_until(spark, folder, "benchmark decontamination")
     expected = [(k, prose(k)) for k in range(20)] + [(5, prose(50)), (None, prose(51)), (None, prose(52))]
     assert sorted((r["doc_id"] or -1, r["text"]) for r in kept) == sorted((k or -1, t) for k, t in expected)
