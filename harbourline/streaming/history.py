@@ -5,13 +5,15 @@ applied to the stored history. The run reads the typed listings of all loads
 so far, reduced to one row per host; instead of re-reading every earlier
 load, the job keeps each host's best row so far as state and combines it with
 the new load, which gives the same reduced row. Only hosts present in the load
-can change, so only they meet the merge.
+can change, so only they meet the merge. The runs of all loads of a micro-batch
+are made and merged in order by the same few Spark jobs.
 
 State lives in two Parquet tables partitioned by a hash bucket of the host. A
-load reads and replaces only the buckets of its own hosts, so its cost follows
-the load and not the history. An append-only log names the applied loads: a load
-already applied - replayed after a failure or a restart - is skipped, and one
-that was stopped half-way is applied again, which changes nothing it had done.
+batch reads and replaces only the buckets of its own hosts, so its cost follows
+the batch and not the history. An append-only log names the applied loads: a load
+already applied - replayed after a failure or a restart - is skipped, and those
+of a batch that was stopped half-way are applied again, which changes nothing
+that had been done.
 """
 
 from __future__ import annotations
@@ -20,11 +22,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from harbourline.operators.history import reduce_run, scd2_merge
+from harbourline.operators.history import best_so_far, reduce_run, scd2_merge
 from harbourline.plans import silver
 from harbourline.plans.history import HOST_ATTRS, HOST_HISTORY_COLUMNS
 from harbourline.sources.raw import RAW_SCHEMA
-from harbourline.sources.storage import read_if_written, replace_partitions
+from harbourline.sources.storage import cache_compactly, read_if_written, replace_partitions
 
 BEST_SCHEMA = "host_id bigint, host_name string, host_is_superhost boolean, host_neighbourhood string, updated_at date"
 HISTORY_SCHEMA = (
@@ -59,32 +61,30 @@ class HostHistoryState:
         log = read_if_written(self.spark, self.applied_path, APPLIED_SCHEMA)
         return {r[0] for r in log.select(F.unix_micros("ingested_at")).collect()}
 
-    def apply_load(self, load_rows: DataFrame, load_micros: int, batch_id: int) -> None:
-        """Apply one snapshot run for one load (raw listing lines of that load)."""
-        typed = silver.typed_listings(load_rows).select("host_id", F.col("host_since").alias("updated_at"), *HOST_ATTRS)
-        load_best = self._bucketed(reduce_run(typed, "host_id", "updated_at", HOST_ATTRS)).persist()
-        touched = [r[0] for r in load_best.select("bucket").distinct().collect()]  # at most one for each bucket
+    def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
+        """Apply one snapshot run for every load of a micro-batch, in ``ingested_at`` order, skipping loads already applied."""
+        found = {r[0] for r in batch.select(F.unix_micros("ingested_at")).distinct().collect()}  # loads in this batch
+        loads = sorted(found - self.applied_loads())
+        if not loads:
+            return
+        new = batch.filter(F.unix_micros("ingested_at").isin(loads))
+        typed = silver.typed_listings(new, keep_load=True).select(
+            "host_id", F.col("host_since").alias("updated_at"), *HOST_ATTRS, "ingested_at")
+        per_load = cache_compactly(self._bucketed(reduce_run(typed, "host_id", "updated_at", HOST_ATTRS, group_extra=["ingested_at"])))
+        touched = [r[0] for r in per_load.select("bucket").distinct().collect()]  # at most one for each bucket
         in_touched = F.col("bucket").isin(touched)
-        old_best = self._read(self.best_path, BEST_SCHEMA).filter(in_touched)
-        best = self._bucketed(reduce_run(old_best.unionByName(load_best), "host_id", "updated_at", HOST_ATTRS))
-        replace_partitions(best, self.best_path, "bucket")
-        run_rows = self._read(self.best_path, BEST_SCHEMA).filter(in_touched).join(load_best.select("host_id"), "host_id", "left_semi")
+        old_best = self._read(self.best_path, BEST_SCHEMA).filter(in_touched).drop("bucket")
+        runs = cache_compactly(best_so_far(old_best, per_load.drop("bucket"), "host_id", "ingested_at", "updated_at", HOST_ATTRS))
         stored = self._read(self.history_path, HISTORY_SCHEMA).filter(in_touched).drop("bucket")
-        replace_partitions(self._bucketed(scd2_merge(stored, run_rows, "host_id", "updated_at", HOST_ATTRS)), self.history_path, "bucket")
-        self.spark.createDataFrame([(load_micros, batch_id)], "micros bigint, batch_id bigint").select(
+        # The best rows are stored last: until then the same runs can be made again.
+        merged = scd2_merge(stored, runs.filter("ingested_at IS NOT NULL"), "host_id", "updated_at", HOST_ATTRS, run="ingested_at")
+        replace_partitions(self._bucketed(merged), self.history_path, "bucket")
+        replace_partitions(self._bucketed(reduce_run(runs, "host_id", "updated_at", HOST_ATTRS)), self.best_path, "bucket")
+        self.spark.createDataFrame([(load, batch_id) for load in loads], "micros bigint, batch_id bigint").select(
             F.timestamp_micros("micros").alias("ingested_at"), "batch_id"
         ).coalesce(1).write.mode("append").parquet(self.applied_path)
-        load_best.unpersist()
-
-    def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
-        """Apply every load of a micro-batch in ``ingested_at`` order, skipping loads already applied."""
-        done = self.applied_loads()
-        micros = F.unix_micros("ingested_at")
-        loads = sorted(r[0] for r in batch.select(micros).distinct().collect())  # loads in this batch
-        for load in loads:
-            if load in done:
-                continue
-            self.apply_load(batch.filter(micros == F.lit(load)), load, batch_id)
+        runs.unpersist()
+        per_load.unpersist()
 
     def read_history(self) -> DataFrame:
         return self._read(self.history_path, HISTORY_SCHEMA).select(
