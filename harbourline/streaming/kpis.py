@@ -25,7 +25,7 @@ from harbourline.functions.cleaning import month_start
 from harbourline.functions.measures import booked_nights_unclamped, exact_round, ratio
 from harbourline.plans import gold, silver
 from harbourline.sources.raw import RAW_SCHEMA
-from harbourline.sources.storage import PartitionedTable
+from harbourline.sources.storage import PartitionedTable, cache_compactly
 
 SUMS_SCHEMA = (
     "month date, total_listings bigint, active_listings bigint, price_sum decimal(38,2), price_count bigint, "
@@ -67,7 +67,7 @@ class MonthlyKpiState:
         recounted = self.hosts.read().filter(in_batch).groupBy("month").agg(
             F.count(F.lit(1)).alias("total_hosts"), F.count_if("superhost").alias("superhost_count"))
         counts = self.kpis.read().filter(~in_batch).select("month", "total_hosts", "superhost_count").unionByName(recounted)
-        kpis = kpis_from_totals(totals.join(counts, "month", "left")).persist()
+        kpis = cache_compactly(kpis_from_totals(totals.join(counts, "month", "left")))
         changed = self.kpis.replace_differing(kpis)
         kpis.unpersist()
         return sorted(month for month, in changed)
