@@ -8,7 +8,7 @@ side and a huge file or key never gathers its raw rows in one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from harbourline.functions.cleaning import (
@@ -50,17 +50,22 @@ def payload_key_profile(raw: RawTables) -> DataFrame:
     )
 
 
+def _record_digest(payload: Column) -> Column:
+    """SHA-256 of a record's entries in the order of their keys; NULL and empty values differ."""
+    return F.unhex(F.sha2(F.to_json(F.array_sort(F.map_entries(payload))), 256))
+
+
 def duplicate_raw_lines(raw: RawTables) -> DataFrame:
     """Loads of a file that contain the same record more than once.
 
-    Records compare as sets of (key, value) pairs: the entries are sorted so
-    the map becomes an orderable array that Spark can group by. Rows of
+    Records compare as sets of (key, value) pairs: the entries are sorted, and
+    their SHA-256 is grouped by, so that no record itself is shuffled. Rows of
     different loads are never compared, so a reloaded file alone gives no row.
     """
     frames = {}
     for table in RAW_TABLES:
-        records = raw[table].select("src_file", "ingested_at", F.array_sort(F.map_entries("payload")).alias("entries"))
-        per_record = records.groupBy("src_file", "ingested_at", "entries").agg(F.count(F.lit(1)).alias("n"))
+        records = raw[table].select("src_file", "ingested_at", _record_digest(F.col("payload")).alias("record"))
+        per_record = records.groupBy("src_file", "ingested_at", "record").agg(F.count(F.lit(1)).alias("n"))
         per_load = per_record.groupBy("src_file", "ingested_at").agg(
             F.count_if(F.col("n") > 1).alias("repeated_records"),
             F.sum(F.col("n") - 1).cast("bigint").alias("extra_rows"),
