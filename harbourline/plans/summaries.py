@@ -5,6 +5,10 @@ What is stored for each month and area can be merged without loss instead: how
 often each price occurs, and bitmaps of the hosts. Any span of months, and the
 whole market, is then answered from these tables; the listings are not read
 again. A load only replaces the months it changes.
+
+Host ids lie far apart, so that nearly every host would need a bitmap of its
+own. Hosts are therefore numbered as they first appear, and bitmaps are of these
+numbers, which lie close together.
 """
 
 from __future__ import annotations
@@ -14,7 +18,7 @@ from pyspark.sql import functions as F
 
 from harbourline.functions.cleaning import month_start
 from harbourline.plans import silver
-from harbourline.sources.storage import PartitionedTable
+from harbourline.sources.storage import PartitionedTable, read_if_written
 
 AREA = "listing_neighbourhood"
 QUARTER = 3
@@ -25,7 +29,9 @@ class MonthSummaries:
 
     def __init__(self, spark: SparkSession, root: str):
         self.prices = PartitionedTable(spark, root + "/price_counts", f"{AREA} string, price decimal(10,2), n bigint", {"month": "date"})
-        # A bitmap has one bit for each of the 32,768 host ids of its bucket; mostly empty ones compress to little.
+        self.spark = spark
+        self.numbers_path = root + "/host_numbers"
+        # A bitmap has one bit for each of the 32,768 host numbers of its bucket.
         self.hosts = PartitionedTable(spark, root + "/host_bitmaps", f"{AREA} string, bucket bigint, hosts binary", {"month": "date"})
 
     def refresh(self, listings: DataFrame, months: set | None = None) -> None:
@@ -39,8 +45,19 @@ class MonthSummaries:
         rows = rows.filter(F.col("month").isin(list(months)))
         parts = {(m,) for m in months}
         self.prices.replace(rows.groupBy("month", AREA, "price").agg(F.count(F.lit(1)).alias("n")), parts)
-        known = rows.filter(F.col("host_id").isNotNull()).groupBy("month", AREA, F.bitmap_bucket_number("host_id").alias("bucket"))
-        self.hosts.replace(known.agg(F.bitmap_construct_agg(F.bitmap_bit_position("host_id")).alias("hosts")), parts)
+        present = rows.filter(F.col("host_id").isNotNull()).select("month", AREA, "host_id").distinct()
+        known = present.join(self._number_hosts(present), "host_id").groupBy("month", AREA, F.bitmap_bucket_number("number").alias("bucket"))
+        self.hosts.replace(known.agg(F.bitmap_construct_agg(F.bitmap_bit_position("number")).alias("hosts")), parts)
+
+    def _number_hosts(self, present: DataFrame) -> DataFrame:
+        """``host_id, number`` of all hosts so far; those new in ``present`` are added first, and a number never changes."""
+        numbers = read_if_written(self.spark, self.numbers_path, "host_id bigint, number bigint")
+        last = numbers.agg(F.max("number")).first()[0]
+        # Spark numbers the rows of each task without gaps, from a multiple of 2^33.
+        begin = 0 if last is None else ((last >> 33) + 1) << 33
+        new = present.select("host_id").distinct().join(numbers, "host_id", "left_anti")
+        new.withColumn("number", F.monotonically_increasing_id() + F.lit(begin)).write.mode("append").parquet(self.numbers_path)
+        return read_if_written(self.spark, self.numbers_path, "host_id bigint, number bigint")
 
     def trailing(self, months: int = QUARTER) -> DataFrame:
         """Listings, exact median price and distinct hosts of each month together with those before it.

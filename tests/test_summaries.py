@@ -39,3 +39,12 @@ def test_no_listings(spark, tmp_path):
     stored = MonthSummaries(spark, str(tmp_path))
     stored.refresh(spark.createDataFrame([], SCHEMA))
     assert trailing(stored) == {}
+
+
+def test_hosts_with_distant_ids_share_a_bitmap(spark, tmp_path):
+    stored = MonthSummaries(spark, str(tmp_path))
+    hosts = [(date(2021, 1, 5), "North", Decimal(10), k * 10**9) for k in range(50)]
+    stored.refresh(spark.createDataFrame(hosts, SCHEMA).coalesce(1))
+    assert stored.hosts.read().count() <= spark.sparkContext.defaultParallelism
+    stored.refresh(spark.createDataFrame([(date(2021, 2, 5), "North", Decimal(10), k * 10**9) for k in range(40, 60)], SCHEMA))
+    assert trailing(stored)["market", None, 2] == (70, 10.0, 60)
