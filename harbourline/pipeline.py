@@ -10,12 +10,17 @@ DataFrame lists what was published.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 
 from harbourline.plans import analyses, audits, gold, history, market, marts, silver
 from harbourline.sources import storage
 from harbourline.sources.raw import RawTables
 
+#: Models whose rows are counted at the same time.
+COUNTED_AT_ONCE = 4
+
 
 def publish_tables(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Store every model as a table that outlives the session; returns (layer, table_name, row_count).
@@ -150,5 +155,8 @@ def full_refresh(spark: SparkSession, raw_dir: str) -> DataFrame:
     view("audit", "lga_code_conflicts", silver.lga_code_conflicts(raw.lga_codes))
     view("audit", "census_code_coverage", audits.census_code_coverage(canonical, population, medians))
 
-    report = [(layer, name, kind, location, spark.table(name).count()) for layer, name, kind, location in published]
+    # Several at a time, so that one model's last tasks do not leave the other cores idle.
+    with ThreadPoolExecutor(COUNTED_AT_ONCE) as pool:
+        counts = list(pool.map(lambda model: spark.table(model[1]).count(), published))
+    report = [(*model, rows) for model, rows in zip(published, counts)]
     return spark.createDataFrame(report, "layer string, name string, kind string, location string, rows bigint")
