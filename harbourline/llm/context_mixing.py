@@ -1,26 +1,26 @@
-"""Language model that mixes hashed-context bit predictors.
+"""Language model that mixes hashed-context bit predictors over running text.
 
 A text is a sequence of words and one end. Words are coded byte by byte with a
-space after each, and bytes bit by bit. Several predictors guess every bit,
-each from its own context within the word: the last one, two, three or five
-bytes, or all bytes so far. A predictor is a table of bit counts at hashed
-places. The guesses are combined in the logistic domain by weights that are
-chosen by how often the contexts were seen, and that are learned online: each
-batch of words is first predicted and then corrects the weights.
-
-The mixed predictors learn from each distinct word once, so they say how likely
-a new word is. Known words keep their share of the corpus less a discount, which
-is what new words share. Within a document the model adapts after every word:
-what has occurred becomes likelier. Both steps keep all probabilities adding up
-to one.
-
-Since contexts end at word borders, every distinct word is mixed once, wherever
-it stands. Documents are cut into blocks; each block sends its distinct words
-once to have them counted and scored.
+space after each. A byte is a path in a binary tree, chosen by the byte before
+it, in which frequent bytes take few steps. Several predictors guess every step,
+each from its own context: the last three or five bytes, whatever words they
+belong to, or the word so far together with the word before it. A predictor is a
+table of counts at hashed places. The guesses are combined in the logistic domain
+by weights that are chosen by how often the contexts were seen, and that are
+learned online: each stretch of text is first predicted, with its own counts
+left out, and then corrects the weights.
+
+Within a document the model adapts after every word: what has occurred becomes
+likelier. The probabilities of all texts add up to at most one.
+
+For the score by word frequencies, documents are cut into blocks; each block sends
+its distinct words once to have them counted.
 """
 
 from __future__ import annotations
 
+import functools
+import heapq
 import math
 import zlib
 from collections import Counter
@@ -30,155 +30,317 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark import TaskContext
+from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from harbourline.sources.storage import new_run_dir, write_table
 
-ORDERS = (1, 2, 3, 5)
+ORDERS = (3, 5)
 INPUTS = len(ORDERS) + 1
-TABLE_BITS = 20
-GATES = 16
+#: A predictor's table has about a place for every 16 bytes of training text, within these powers of two.
+TABLE_BITS = (16, 22)
 PRIOR = 0.4
-#: Taken from the count of every known word, for new ones.
-DISCOUNT = 0.75
 #: A document's own words count as much as the corpus when it has this many.
 CORPUS_WEIGHT = 2000
-RATE = 0.02
-#: Different words in a block of documents, and in a task that learns from words.
+RATE = 0.1
+#: Different words in a block of documents.
 BLOCK_WORDS = 1_000_000
-TASK_WORDS = 250_000
-BYTES_AT_ONCE = 1 << 16
-BYTES_BETWEEN_STEPS = 1 << 13
+#: Texts are coded in stretches of about so many bytes; within a text, contexts begin anew after so many words.
+STRETCH = 1 << 16
+WORDS_AT_ONCE = 1 << 16
+BYTES_AT_ONCE = 1 << 13
+#: Training text of a task, so that its tables are small beside it.
+TASK_BYTES = 50_000_000
 PIECE = 1 << 16
-END = b""
+SPACE, END = 32, 10
+FACTOR = np.uint64(0x9E3779B97F4A7C15)
+
+
+def _hash(x: np.ndarray) -> np.ndarray:
+    x = x * np.uint64(0xFF51AFD7ED558CCD)
+    x ^= x >> np.uint64(32)
+    x *= np.uint64(0xC4CEB9FE1A85EC53)
+    return x
+
+
+def _meanings() -> tuple[np.ndarray, np.ndarray]:
+    """How many 0s and 1s each of the 256 states of a place stands for: exactly up to six, then by total and odds."""
+    few = np.array([(total - ones, ones) for total in range(7) for ones in range(total + 1)], float)
+    totals = np.repeat([10.0, 32.0, 200.0], STEPS)
+    share = 1 / (1 + np.exp(-np.tile(np.linspace(-SPREAD, SPREAD, STEPS), 3)))
+    ones = np.clip((totals + 2 * PRIOR) * share - PRIOR, 0, totals)
+    return np.concatenate([few[:, 0], totals - ones]), np.concatenate([few[:, 1], ones])
+
+
+def _log_odds(zeros: np.ndarray, ones: np.ndarray) -> np.ndarray:
+    return np.log((np.maximum(ones, 0) + PRIOR) / (np.maximum(zeros, 0) + PRIOR)).astype(np.float32)
+
+
+def _levels(seen: np.ndarray) -> np.ndarray:
+    return np.searchsorted([0.5, 3.5, 31.5], seen)
+
+
+STEPS, SPREAD = 76, 9.5
+ZEROS, ONES = _meanings()
+ODDS, LEVEL = _log_odds(ZEROS, ONES), _levels(ZEROS + ONES)
+#: The same without one 0, and then without one 1.
+ODDS_WITHOUT = np.concatenate([_log_odds(ZEROS - 1, ONES), _log_odds(ZEROS, ONES - 1)])
+LEVEL_WITHOUT = _levels(ZEROS + ONES - 1)
+GATES = 16
+
+
+def states(zeros: np.ndarray, ones: np.ndarray) -> np.ndarray:
+    """The state, one byte, that comes nearest to the counts of each place."""
+    total = zeros + ones
+    odds = np.clip(_log_odds(zeros, ones) / SPREAD, -1, 1)
+    many = 28 + STEPS * np.searchsorted([16, 64], total, side="right") + np.rint((odds + 1) * (STEPS - 1) / 2)
+    return np.where(total <= 6, total * (total + 1) // 2 + ones, many).astype(np.uint8)
+
+
+class Paths:
+    """For every byte after every other, its path in a binary tree; ``pairs`` counts them as 256 * before + byte."""
+
+    def __init__(self, pairs: np.ndarray, table_bits: int):
+        self.table_bits = table_bits
+        nodes, bits, self.lengths = [], [], np.zeros(1 << 16, np.int64)
+        for before, counts in enumerate(pairs.reshape(256, 256)):
+            least = 1 + int(counts.sum()) // (1 << 14)  # keeps the paths of rare bytes short
+            heap = [(int(n) + least, k) for k, n in enumerate(counts)]
+            heapq.heapify(heap)
+            above = {}
+            for node in range(256, 511):
+                (n, left), (m, right) = heapq.heappop(heap), heapq.heappop(heap)
+                above[left], above[right] = (node, 0), (node, 1)
+                heapq.heappush(heap, (n + m, node))
+            for byte in range(256):
+                at, length = byte, 0
+                while at in above:
+                    at, bit = above[at]
+                    nodes.append(before << 9 | at)
+                    bits.append(bit)
+                    length += 1
+                self.lengths[before << 8 | byte] = length
+        self.first = np.cumsum(self.lengths) - self.lengths
+        self.bits = np.array(bits, np.uint8)
+        self.nodes = (_hash(np.array(nodes, np.uint64)) >> np.uint64(64 - table_bits)).astype(np.int32)
 
 
 @dataclass
 class Coded:
-    """The bytes of some words with the hashes of their contexts, one row for each predictor."""
+    """The bytes of some texts, each with the byte before it as in ``Paths``, and the hashes of their contexts.
+
+    ``starts`` are the places where words and ends begin, ``words`` the hashes of these.
+    """
 
-    data: np.ndarray
+    pairs: np.ndarray
     starts: np.ndarray
+    words: np.ndarray
     contexts: np.ndarray
 
 
-def code(words: list[bytes]) -> Coded:
-    """Words as bytes, each ended by a space; the end of a text is a line feed, which no word has."""
-    coded = [w + b" " if w != END else b"\n" for w in words]
-    data = np.frombuffer(b"".join(coded), np.uint8).astype(np.uint64)
-    lengths = np.fromiter(map(len, coded), np.int64, len(coded))
-    starts = np.cumsum(lengths) - lengths
-    place = np.arange(len(data)) - np.repeat(starts, lengths)
-    contexts = np.zeros((INPUTS, len(data)), np.uint64)
-    factor = np.uint64(0x9E3779B97F4A7C15)
-    rolling = np.zeros(len(data), np.uint64)
+@functools.lru_cache(2)
+def _powers(bits: int) -> tuple[np.ndarray, np.ndarray]:
+    inverse = np.uint64(pow(int(FACTOR), -1, 1 << 64))
+    return np.cumprod(np.full(1 << bits, FACTOR)), np.cumprod(np.full(1 << bits, inverse))
+
+
+def stretches(texts: list[list[bytes]]) -> Iterator[list[bytes]]:
+    """The words of each text with a space after each, and a line feed, which no word has, as its end."""
+    group, size = [], 0
+    for words in texts:
+        for k in range(0, len(words) + 1, WORDS_AT_ONCE):
+            group.append(b" ".join([*words[k:k + WORDS_AT_ONCE], b"\n" if k + WORDS_AT_ONCE > len(words) else b""]))
+            size += len(group[-1])
+            if size >= STRETCH:
+                yield group
+                group, size = [], 0
+    if group:
+        yield group
+
+
+def pair_bytes(stretch: list[bytes]) -> np.ndarray:
+    """Every byte with the one before it; a text begins as if after a space."""
+    pairs = np.frombuffer(b"".join(stretch), np.uint8).astype(np.int64)
+    before = np.concatenate([[SPACE], pairs[:-1]])
+    before[before == END] = SPACE
+    return before << 8 | pairs
+
+
+def code(stretch: list[bytes]) -> Coded:
+    pairs = pair_bytes(stretch)
+    data = pairs & 255
+    wide = data.astype(np.uint64)
+    ends = np.flatnonzero((data == SPACE) | (data == END))
+    starts = np.concatenate([[0], ends[:-1] + 1])
+    lengths = np.diff(starts, append=len(data))
+    opening = np.cumsum([0, *map(len, stretch[:-1])])
+    past = np.zeros(len(data), np.uint64)
     for back in range(1, max(ORDERS) + 1):
-        before = np.zeros(len(data), np.uint64)
-        before[back:] = data[:-back] + np.uint64(1)
-        rolling = rolling * factor + np.where(place >= back, before, np.uint64(0)) + np.uint64(back)
-        if back in ORDERS:
-            contexts[ORDERS.index(back)] = rolling
-    # All bytes so far: differences of running sums of byte times power, brought to the same power.
-    power = np.cumprod(np.full(len(data), factor))
-    inverse = np.cumprod(np.full(len(data), np.uint64(pow(int(factor), -1, 1 << 64))))
-    summed = np.concatenate([np.zeros(1, np.uint64), np.cumsum((data + np.uint64(1)) * power)])
-    begin = np.repeat(starts, lengths)
-    contexts[-1] = (summed[:-1] - summed[begin]) * inverse[begin] + place.astype(np.uint64)
-    return Coded(data, starts, contexts)
-
-
-def _bits(coded: Coded, part: slice) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """For each of the eight bits: its value, and its place in every predictor's table."""
-    data, contexts = coded.data[part], coded.contexts[:, part]
-    for bit in range(8):
-        node = (np.uint64(1) << np.uint64(bit)) | (data >> np.uint64(8 - bit))
-        mixed = (contexts + node * np.uint64(0xD6E8FEB86659FD93)) * np.uint64(0xFF51AFD7ED558CCD)
-        mixed ^= mixed >> np.uint64(32)
-        places = (mixed * np.uint64(0xC4CEB9FE1A85EC53)) >> np.uint64(64 - TABLE_BITS)
-        yield ((data >> np.uint64(7 - bit)) & np.uint64(1)).astype(np.int64), places.astype(np.int64)
-
-
-def _parts(coded: Coded) -> Iterator[slice]:
-    for k in range(0, len(coded.data), BYTES_AT_ONCE):
-        yield slice(k, k + BYTES_AT_ONCE)
-
-
-def count_bits(words: list[bytes], tables: np.ndarray) -> None:
-    """Add to the tables how often each place sees a 0 and a 1."""
-    coded = code(words)
-    for part in _parts(coded):
-        for value, places in _bits(coded, part):
-            for k in range(INPUTS):
-                np.add.at(tables[k], 2 * places[k] + value, np.float32(1))
-
-
-def _gate(seen: np.ndarray) -> np.ndarray:
-    """Which weights apply: by how often the whole word so far was seen, and the last five bytes."""
-    return 4 * _levels(seen[-1]) + _levels(seen[-2])
+        past[back:] |= wide[:-back] << np.uint64(8 * back - 8)
+    for place in range(max(ORDERS)):  # the first bytes of a text have fewer before them
+        at = opening + place
+        past[at[at < len(data)]] &= np.uint64((1 << 8 * place) - 1)
+    contexts = np.empty((INPUTS, len(data)), np.uint64)
+    for k, order in enumerate(ORDERS):
+        contexts[k] = (past & np.uint64((1 << 8 * order) - 1)) + np.uint64(order << 56)
+    # The word so far: differences of running sums of byte times power, brought to the same power.
+    power, inverse = _powers(len(data).bit_length())
+    summed = np.concatenate([np.zeros(1, np.uint64), np.cumsum((wide + np.uint64(1)) * power[:len(data)])])
+    whole = (summed[ends] - summed[starts]) * inverse[starts]
+    last = np.concatenate([np.zeros(1, np.uint64), _hash(whole[:-1])])
+    last[np.searchsorted(starts, opening)] = 0
+    contexts[-1] = (summed[:-1] - np.repeat(summed[starts], lengths)) * np.repeat(inverse[starts], lengths) + np.repeat(last, lengths)
+    return Coded(pairs, starts, whole, _hash(contexts))
+
+
+def _steps(coded: Coded, paths: Paths) -> Iterator[tuple[slice, np.ndarray, np.ndarray, list[np.ndarray]]]:
+    """For each part of the bytes: where their steps begin, the steps' bits, and their places in every predictor's table."""
+    for k in range(0, len(coded.pairs), BYTES_AT_ONCE):
+        part = slice(k, k + BYTES_AT_ONCE)
+        pairs = coded.pairs[part]
+        lengths = paths.lengths[pairs]
+        begin = np.cumsum(lengths) - lengths
+        at = np.repeat(paths.first[pairs] - begin, lengths)
+        at += np.arange(len(at))
+        nodes = paths.nodes.take(at)
+        contexts = (coded.contexts[:, part] >> np.uint64(64 - paths.table_bits)).astype(np.int64)
+        yield part, begin, paths.bits.take(at), [np.repeat(c, lengths) ^ nodes for c in contexts]
+
+
+def count_bits(coded: Coded, paths: Paths, counts: np.ndarray) -> None:
+    """Add to the counts how often each place sees a 0 and a 1."""
+    for _, _, bits, places in _steps(coded, paths):
+        for k in range(INPUTS):
+            np.add.at(counts[k], 2 * places[k] + bits, np.uint32(1))
 
 
-def _levels(seen: np.ndarray) -> np.ndarray:
-    return np.searchsorted([0.5, 3.5, 31.5], seen)
+def equal_weights() -> np.ndarray:
+    """The weights to begin with, a column for each gate."""
+    return np.full((INPUTS, GATES), 1.0 / INPUTS, np.float32)
+
+
+def learn_weights(coded: Coded, paths: Paths, tables: np.ndarray, weights: np.ndarray) -> None:
+    """Correct the weights online; each step is left out of the counts that predict it, as if it were new."""
+    for _, _, bits, places in _steps(coded, paths):
+        seen = [tables[k].take(places[k]) for k in range(INPUTS)]
+        gate = 4 * LEVEL_WITHOUT.take(seen[-1]) + LEVEL_WITHOUT.take(seen[-2])
+        own = bits.astype(np.int64) << 8
+        inputs = [ODDS_WITHOUT.take(own + s) for s in seen]
+        odds = np.zeros(len(bits), np.float32)
+        for k in range(INPUTS):
+            odds += weights[k].take(gate) * inputs[k]
+        error = bits - 1 / (1 + np.exp(-odds))
+        total = np.maximum(np.bincount(gate, minlength=GATES), 100)
+        for k in range(INPUTS):
+            weights[k] += RATE * np.bincount(gate, error * inputs[k], GATES) / total
+
+
+def score_words(coded: Coded, paths: Paths, tables: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """Log10 probability of each word and end, given the text before it."""
+    weighted = [(weights[k][:, None] * ODDS).ravel() for k in range(INPUTS)]
+    by_byte = np.empty(len(coded.pairs))
+    for part, begin, bits, places in _steps(coded, paths):
+        seen = [tables[k].take(places[k]) for k in range(INPUTS)]
+        gate = (4 * LEVEL.take(seen[-1]) + LEVEL.take(seen[-2])) << 8
+        odds = np.zeros(len(bits), np.float32)
+        for k in range(INPUTS):
+            odds += weighted[k].take(gate + seen[k])
+        np.clip(odds, -14, 14, out=odds)
+        odds *= 1 - 2 * bits.astype(np.float32)
+        by_byte[part] = np.add.reduceat(np.log1p(np.exp(odds)), begin)
+    return -np.add.reduceat(by_byte, coded.starts) / math.log(10)
+
+
+def score_texts(texts: list[list[bytes]], paths: Paths, tables: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """Log10 probability of each text; words that it had before are likelier than the predictors say."""
+    coded = [code(stretch) for stretch in stretches(texts)]
+    new = np.concatenate([score_words(c, paths, tables, weights) for c in coded])
+    sizes = np.array([len(words) + 1 for words in texts])
+    first = np.cumsum(sizes) - sizes
+    words = np.concatenate([c.words for c in coded]) ^ np.repeat(_hash(np.arange(1, len(texts) + 1, dtype=np.uint64)), sizes)
+    # The place of each word among its equals in the text.
+    order = np.argsort(words, kind="stable")
+    begins = np.flatnonzero(np.diff(words[order], prepend=~words[order[:1]]))
+    before = np.empty(len(words))
+    before[order] = np.arange(len(words)) - np.repeat(begins, np.diff(begins, append=len(words)))
+    again = np.log10(CORPUS_WEIGHT * 10.0 ** new + np.maximum(before, 1))
+    own = np.where(before > 0, again, math.log10(CORPUS_WEIGHT) + new)
+    return np.add.reduceat(own - np.log10(CORPUS_WEIGHT + np.arange(len(words)) - np.repeat(first, sizes)), first)
+
+
+def _texts(batches: Iterator[pa.RecordBatch]) -> Iterator[list[bytes]]:
+    """Stretches of the texts in the first column."""
+    for batch in batches:
+        for k in range(0, len(batch), 256):
+            yield from stretches([(text or b"").lower().split() for text in batch.column(0).slice(k, 256).to_pylist()])
+
+
+def fit_paths(texts: DataFrame) -> tuple[Paths, int]:
+    """The paths that suit the training texts, and how many bytes these have."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(1 << 16, np.int64)
+        for stretch in _texts(batches):
+            total += np.bincount(pair_bytes(stretch), minlength=1 << 16)
+        found = np.flatnonzero(total)
+        yield pa.record_batch([pa.array(found, pa.int32()), pa.array(total[found])], names=["pair", "n"])
+
+    pairs = np.zeros(1 << 16, np.int64)
+    for r in texts.mapInArrow(count, "pair int, n long").groupBy("pair").agg(F.sum("n").alias("n")).collect():
+        pairs[r["pair"]] = r["n"]
+    size = int(pairs.sum())
+    return Paths(pairs, min(max(size.bit_length() - 4, TABLE_BITS[0]), TABLE_BITS[1])), size
+
+
+def fit_tables(texts: DataFrame, paths: Paths) -> np.ndarray:
+    """The states of all places after the training texts. Tasks pass on whole tables in pieces; their size does not depend on the texts."""
+    size = 1 << paths.table_bits
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros((INPUTS, 2 * size), np.uint32)
+        for stretch in _texts(batches):
+            count_bits(code(stretch), paths, counts)
+        for k, piece in enumerate(counts.reshape(-1, PIECE)):
+            if piece.any():
+                yield pa.record_batch([pa.array([k], pa.int32()), pa.array([zlib.compress(piece.tobytes(), 1)], pa.binary())], names=["piece", "counts"])
+
+    def add(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        total: dict[int, np.ndarray] = {}
+        for batch in batches:
+            for k, counts in zip(batch["piece"], batch["counts"]):
+                total[k] = total.get(k, 0) + np.frombuffer(zlib.decompress(counts), np.uint32).astype(np.int64)
+        yield pd.DataFrame({"piece": list(total), "states": [states(x[0::2], x[1::2]).tobytes() for x in total.values()]})
 
+    tables = np.zeros((INPUTS * 2 * size // PIECE, PIECE // 2), np.uint8)
+    for r in texts.mapInArrow(count, "piece int, counts binary").repartition("piece").mapInPandas(add, "piece int, states binary").collect():
+        tables[r["piece"]] = np.frombuffer(r["states"], np.uint8)
+    return tables.reshape(INPUTS, size)
 
-def _inputs(tables: np.ndarray, value: np.ndarray, places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Log odds of a 1 by each predictor, and the gate, with the bit itself left out of the counts."""
-    zeros = np.stack([tables[k][2 * places[k]] for k in range(INPUTS)])
-    ones = np.stack([tables[k][2 * places[k] + 1] for k in range(INPUTS)])
-    ones = ones - value
-    zeros = zeros - (1 - value)
-    return np.log((ones + PRIOR) / (zeros + PRIOR)), _gate(zeros + ones)
 
+def fit_weights(texts: DataFrame, model: Broadcast) -> np.ndarray:
+    """The mean of the weights that the tasks learn, by the bytes they learn from."""
 
-def equal_weights() -> np.ndarray:
-    """The weights to begin with, a row for each gate."""
-    return np.full((GATES, INPUTS), 1.0 / INPUTS, np.float32)
-
-
-def learn_weights(words: list[bytes], tables: np.ndarray, weights: np.ndarray) -> None:
-    """Correct the weights online; each word is left out of the counts that predict it, as if it were new."""
-    coded = code([words[k] for k in np.random.default_rng(0).permutation(len(words))])
-    for k in range(0, len(coded.data), BYTES_BETWEEN_STEPS):
-        part = slice(k, k + BYTES_BETWEEN_STEPS)
-        for value, places in _bits(coded, part):
-            inputs, gate = _inputs(tables, value, places)
-            chance = 1 / (1 + np.exp(-np.sum(weights[gate].T * inputs, axis=0)))
-            error = value - chance
-            total = np.bincount(gate, minlength=GATES)
-            for i in range(INPUTS):
-                step = np.bincount(gate, error * inputs[i], GATES) / np.maximum(total, 1)
-                weights[:, i] += RATE * step
-
-
-def guesses(tables: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """What the finished tables say at each place: the log odds of a 1, and the two levels that make the gate."""
-    zeros, ones = tables[:, 0::2], tables[:, 1::2]
-    return np.log((ones + PRIOR) / (zeros + PRIOR)), _levels(zeros[-2:] + ones[-2:]).astype(np.int8)
-
-
-def score_words(words: list[bytes], guessed: tuple[np.ndarray, np.ndarray], weights: np.ndarray) -> np.ndarray:
-    """Log10 probability of each word, by the ``guesses`` of the tables."""
-    if not words:
-        return np.zeros(0)
-    odds_at, levels = guessed
-    coded = code(words)
-    by_byte = np.zeros(len(coded.data))
-    for part in _parts(coded):
-        for value, places in _bits(coded, part):
-            inputs = np.stack([odds_at[k][places[k]] for k in range(INPUTS)])
-            gate = 4 * levels[1][places[-1]] + levels[0][places[-2]]
-            odds = np.clip(np.sum(weights[gate].T * inputs, axis=0), -14, 14)
-            by_byte[part] -= np.log1p(np.exp(np.where(value == 1, -odds, odds)))
-    return np.add.reduceat(by_byte, coded.starts) / math.log(10)
-
-
-def _blocks(docs: DataFrame) -> DataFrame:
+    def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        own, n = equal_weights(), 0
+        for stretch in _texts(batches):
+            coded = code(stretch)
+            learn_weights(coded, *model.value, own)
+            n += len(coded.pairs)
+        yield pa.record_batch([pa.array(np.arange(own.size), pa.int32()), pa.array(own.ravel().astype(float)), pa.array(np.full(own.size, float(n)))], names=["at", "weight", "n"])
+
+    learned = texts.mapInArrow(learn, "at int, weight double, n double").groupBy("at").agg(F.try_divide(F.sum(F.col("weight") * F.col("n")), F.sum("n")).alias("weight"))
+    weights = equal_weights()
+    for r in learned.filter("weight IS NOT NULL").collect():
+        weights.flat[r["at"]] = r["weight"]
+    return weights
+
+
+def _blocks(docs: DataFrame, model: Broadcast, weights: np.ndarray) -> DataFrame:
     """Documents ``id, held_out, text`` as word numbers within their block, and the blocks' words.
 
     A row with a ``word`` is a word of a block with its count in training documents;
-    the others are documents, with the numbers and counts of their words as bytes.
+    the others are documents, with their score and the numbers and counts of their words as bytes.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -192,7 +354,7 @@ def _blocks(docs: DataFrame) -> DataFrame:
                 total[numbers] += counts
             n = len(number)
             return pa.record_batch(
-                [pa.array(np.full(n, task << 24 | block), pa.int64()), pa.nulls(n, id_type), pa.nulls(n, pa.bool_()), pa.nulls(n, pa.int64()), pa.nulls(n, pa.binary()),
+                [pa.array(np.full(n, task << 24 | block), pa.int64()), pa.nulls(n, id_type), pa.nulls(n, pa.bool_()), pa.nulls(n, pa.int64()), pa.nulls(n, pa.float64()), pa.nulls(n, pa.binary()),
                  pa.nulls(n, pa.binary()), pa.array(list(number), pa.binary()), pa.array(np.arange(n), pa.int32()), pa.array(total, pa.int64())], names=names)
 
         for batch in batches:
@@ -200,9 +362,10 @@ def _blocks(docs: DataFrame) -> DataFrame:
             for k in range(0, len(batch), 256):
                 part = batch.slice(k, 256)
                 held = part.column(1).to_pylist()
+                texts = [(text or b"").lower().split() for text in part.column(2).to_pylist()]
                 numbers, counts = [], []
-                for out, text in zip(held, part.column(2).to_pylist()):
-                    found = Counter((text or b"").lower().split())
+                for out, words in zip(held, texts):
+                    found = Counter(words)
                     numbers.append(np.fromiter((number.setdefault(w, len(number)) for w in found), np.int32, len(found)))
                     counts.append(np.fromiter(found.values(), np.int32, len(found)))
                     if not out:
@@ -210,6 +373,7 @@ def _blocks(docs: DataFrame) -> DataFrame:
                 n = len(part)
                 yield pa.record_batch(
                     [pa.array(np.full(n, task << 24 | block), pa.int64()), part.column(0), part.column(1), pa.array([len(t or b"") for t in part.column(2).to_pylist()], pa.int64()),
+                     pa.array(score_texts(texts, *model.value, weights)),
                      pa.array([x.tobytes() for x in numbers], pa.binary()), pa.array([x.tobytes() for x in counts], pa.binary()),
                      pa.nulls(n, pa.binary()), pa.nulls(n, pa.int32()), pa.nulls(n, pa.int64())], names=names)
                 if len(number) >= BLOCK_WORDS:
@@ -219,33 +383,9 @@ def _blocks(docs: DataFrame) -> DataFrame:
         if number:
             yield closed()
 
-    names = ["block", "id", "held_out", "n_bytes", "numbers", "counts", "word", "number", "n"]
+    names = ["block", "id", "held_out", "n_bytes", "score", "numbers", "counts", "word", "number", "n"]
     kind = docs.schema["id"].dataType.simpleString()
-    return docs.mapInArrow(run, f"block long, id {kind}, held_out boolean, n_bytes long, numbers binary, counts binary, word binary, number int, n long")
-
-
-def fit_tables(words: DataFrame) -> np.ndarray:
-    """Bit counts of all training words. Tasks pass on whole tables in pieces; their size does not depend on the words."""
-
-    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        tables = np.zeros((INPUTS, 2 << TABLE_BITS), np.float32)
-        for batch in batches:
-            count_bits([bytes(w) for w in batch["word"]], tables)
-        pieces = tables.reshape(-1, PIECE)
-        full = np.flatnonzero(pieces.any(axis=1))
-        yield pd.DataFrame({"piece": full, "counts": [zlib.compress(pieces[k].tobytes(), 1) for k in full]})
-
-    def add(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        total: dict[int, np.ndarray] = {}
-        for batch in batches:
-            for k, counts in zip(batch["piece"], batch["counts"]):
-                total[k] = total.get(k, 0) + np.frombuffer(zlib.decompress(counts), np.float32)
-        yield pd.DataFrame({"piece": list(total), "counts": [x.tobytes() for x in total.values()]})
-
-    tables = np.zeros((INPUTS * (2 << TABLE_BITS) // PIECE, PIECE), np.float32)
-    for r in words.mapInPandas(count, "piece long, counts binary").repartition("piece").mapInPandas(add, "piece long, counts binary").collect():
-        tables[r["piece"]] = np.frombuffer(r["counts"], np.float32)
-    return tables.reshape(INPUTS, -1)
+    return docs.mapInArrow(run, f"block long, id {kind}, held_out boolean, n_bytes long, score double, numbers binary, counts binary, word binary, number int, n long")
 
 
 def score_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", held_out_col: str = "held_out") -> DataFrame:
@@ -259,69 +399,36 @@ def score_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     spark = docs.sparkSession
     folder = new_run_dir(spark, "context_mixing")
     rows = docs.select(F.col(id_col).alias("id"), F.col(held_out_col).alias("held_out"), F.encode(text_col, "utf-8").alias("text"))
-    in_blocks = write_table(_blocks(rows).withColumn("is_word", F.col("word").isNotNull().cast("int")), f"{folder}/blocks", ["is_word"]).filter("is_word = 1")
+    training = rows.filter("NOT held_out").select("text")
+    paths, size = fit_paths(training)
+    training = training.coalesce(1 + size // TASK_BYTES)
+    model = spark.sparkContext.broadcast((paths, fit_tables(training, paths)))
+    weights = fit_weights(training, model)
+    in_blocks = write_table(_blocks(rows, model, weights).withColumn("is_word", F.col("word").isNotNull().cast("int")), f"{folder}/blocks", ["is_word"]).filter("is_word = 1")
     documents = spark.read.schema(in_blocks.schema).parquet(f"{folder}/blocks").filter("is_word = 0")
     counted = write_table(in_blocks.groupBy("word").agg(F.sum("n").alias("n")), f"{folder}/words")
     sums = counted.agg(F.sum("n"), F.count_if(F.col("n") > 0), F.count("*")).first()
     ends = documents.filter("NOT held_out").count()
     tokens, types = (sums[0] or 0) + ends, (sums[1] or 0) + (ends > 0)
-
-    # As many tasks as the words need, so that each has enough to learn from.
-    end = spark.createDataFrame([(bytearray(END), ends)], "word binary, n long")
-    training = counted.filter("n > 0").coalesce(max(1, sums[2] // TASK_WORDS)).unionByName(end.filter("n > 0"))
-    tables = fit_tables(training)
-    shared = spark.sparkContext.broadcast(tables)
-
-    def learn(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        own, n = equal_weights(), 0
-        for batch in batches:
-            learn_weights([bytes(w) for w in batch["word"]], shared.value, own)
-            n += len(batch)
-        yield pd.DataFrame({"at": np.arange(own.size), "weight": own.ravel().astype(float), "n": float(n)})
-
-    learned = training.mapInPandas(learn, "at int, weight double, n double").groupBy("at").agg((F.try_divide(F.sum(F.col("weight") * F.col("n")), F.sum("n"))).alias("weight"))
-    weights = equal_weights()
-    for r in learned.filter("weight IS NOT NULL").collect():
-        weights.flat[r["at"]] = r["weight"]
-    end_score = float(score_words([END], guesses(tables), weights)[0])
-
-    def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        guessed = guesses(shared.value)
-        for batch in batches:
-            batch["score"] = score_words([bytes(w) for w in batch["word"]], guessed, weights)
-            yield batch
-
-    scored = counted.mapInPandas(score, "word binary, n long, score double")
-    answers = in_blocks.select("block", "number", "word").join(scored, "word").select("block", "number", "n", F.col("score").cast("float").alias("score"))
+    answers = in_blocks.select("block", "number", "word").join(counted, "word").select("block", "number", "n")
     whole = math.log10(tokens + 0.5 * (types + 1))
     end_base = math.log10(ends + 0.5) - whole
 
-    def refined(n: np.ndarray, new_word: np.ndarray) -> np.ndarray:
-        """Probability of words with ``n`` occurrences, given the log10 probability of each as a new word."""
-        if not tokens:
-            return 10.0 ** new_word
-        return np.maximum(n - DISCOUNT, 0) / tokens + np.minimum(DISCOUNT * types, tokens) / tokens * 10.0 ** new_word
-
-    end_chance = refined(np.array([ends]), np.array([end_score]))
-
     def finish(words: pd.DataFrame, found: pd.DataFrame) -> pd.DataFrame:
-        known, base, mixed = (np.zeros(len(words)) for _ in range(3))
+        known, base = np.zeros(len(words)), np.zeros(len(words))
         at = words["number"].to_numpy()
         known[at] = words["n"] > 0
         base[at] = np.log10(words["n"] + 0.5) - whole
-        mixed[at] = refined(words["n"].to_numpy(), words["score"].to_numpy().astype(float))
         out = []
         for numbers, counts in zip(found["numbers"], found["counts"]):
             k, n = np.frombuffer(numbers, np.int32), np.frombuffer(counts, np.int32)
-            before = np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n)
-            own = np.log10(np.repeat(CORPUS_WEIGHT * mixed[k], n) + before).sum() + math.log10(CORPUS_WEIGHT * end_chance[0])
-            score = own - np.log10(CORPUS_WEIGHT + np.arange(n.sum() + 1)).sum()
-            out.append((n.sum() + 1, int(n @ known[k]) + (ends > 0), n @ base[k] + end_base, score))
-        totals = pd.DataFrame(out, columns=["n_tokens", "n_known", "base_score", "score"])
-        return pd.concat([found[["id", "held_out", "n_bytes"]].reset_index(drop=True), totals], axis=1)
+            out.append((n.sum() + 1, int(n @ known[k]) + (ends > 0), n @ base[k] + end_base))
+        totals = pd.DataFrame(out, columns=["n_tokens", "n_known", "base_score"])
+        return pd.concat([found[["id", "held_out", "n_bytes", "score"]].reset_index(drop=True), totals], axis=1)
 
     kind = docs.schema[id_col].dataType.simpleString()
-    result = answers.groupBy("block").cogroup(documents.select("block", "id", "held_out", "n_bytes", "numbers", "counts").groupBy("block")).applyInPandas(
-        finish, f"id {kind}, held_out boolean, n_bytes long, n_tokens long, n_known long, base_score double, score double")
+    result = answers.groupBy("block").cogroup(documents.select("block", "id", "held_out", "n_bytes", "score", "numbers", "counts").groupBy("block")).applyInPandas(
+        finish, f"id {kind}, held_out boolean, n_bytes long, score double, n_tokens long, n_known long, base_score double")
     bits = -F.col("score") * math.log2(10) / F.nullif(F.col("n_bytes"), F.lit(0))
-    return result.withColumns({"train_tokens": F.lit(tokens).cast("long"), "bits_per_byte": bits}).drop("n_bytes")
+    return result.withColumns({"train_tokens": F.lit(tokens).cast("long"), "bits_per_byte": bits}).select(
+        "id", "held_out", "n_tokens", "n_known", "base_score", "score", "train_tokens", "bits_per_byte")

@@ -162,6 +162,21 @@ def test_word_probabilities_add_up_and_scores_are_complete(spark):
     assert [r["n_tokens"] for r in found if r["id"] == 121] == [1]
 
 
+def test_known_words_score_by_the_words_before_them(spark):
+    # Made-up texts in which colours and animals take turns; the last two have the same words, once out of turn.
+    pick = random.Random(5)
+    turns = [" ".join(f"{pick.choice(['red', 'blue', 'green'])} {pick.choice(['fox', 'owl', 'hare'])}" for _ in range(40)) for _ in range(60)]
+    words = turns.pop().split()
+    rows = [(k, text, False) for k, text in enumerate(turns)] + [(100, " ".join(words), True), (101, " ".join(words[::2] + words[1::2]), True)]
+    found = {r["id"]: r for r in context_mixing.score_documents(spark.createDataFrame(rows, "doc_id long, text string, held_out boolean")).collect()}
+    assert found[100]["base_score"] == pytest.approx(found[101]["base_score"]) and found[100]["score"] > found[101]["score"] + 10
+
+
+def test_long_text_is_cut_between_words_and_ends_once(monkeypatch):
+    monkeypatch.setattr(context_mixing, "WORDS_AT_ONCE", 2)
+    assert [b"".join(s) for s in context_mixing.stretches([[b"a", b"b", b"c", b"d"], [], [b"e"]])] == [b"a b c d \n\ne \n"]
+
+
 def test_repeated_windows_and_odd_texts(spark):
     assert text_divergence.repeated_words(b"a b c d e x a b c d e".split()) == 10
     docs = made_up_docs(spark)
