@@ -7,8 +7,9 @@ each from its own context: the last three or five bytes, whatever words they
 belong to, or the word so far together with the word before it. A predictor is a
 table of counts at hashed places. The guesses are combined in the logistic domain
 by weights that are chosen by how often the contexts were seen, and that are
-learned online: each stretch of text is first predicted, with its own counts
-left out, and then corrects the weights.
+learned online: what comes is first predicted from the text counted before it,
+then corrects the weights and is counted. As each predictor tells only 64 states
+of a place apart, the mixed guess of every combination is worked out once.
 
 Within a document the model adapts after every word: what has occurred becomes
 likelier. The probabilities of all texts add up to at most one.
@@ -43,18 +44,21 @@ TABLE_BITS = (16, 22)
 PRIOR = 0.4
 #: A document's own words count as much as the corpus when it has this many.
 CORPUS_WEIGHT = 2000
-RATE = 0.1
+RATE = 0.5
 #: Different words in a block of documents.
 BLOCK_WORDS = 1_000_000
 #: Texts are coded in stretches of about so many bytes; within a text, contexts begin anew after so many words.
-STRETCH = 1 << 16
+STRETCH = 1 << 14
 WORDS_AT_ONCE = 1 << 16
-BYTES_AT_ONCE = 1 << 13
+BYTES_AT_ONCE = 4096
 #: Training text of a task, so that its tables are small beside it.
 TASK_BYTES = 50_000_000
 PIECE = 1 << 16
+#: The number of the piece that holds the weights.
+WEIGHTS = -1
 SPACE, END = 32, 10
 FACTOR = np.uint64(0x9E3779B97F4A7C15)
+MIXER = np.uint64(0xD6E8FEB86659FD93)
 
 
 def _hash(x: np.ndarray) -> np.ndarray:
@@ -64,46 +68,65 @@ def _hash(x: np.ndarray) -> np.ndarray:
     return x
 
 
+def _log_odds(zeros: np.ndarray, ones: np.ndarray) -> np.ndarray:
+    return np.log((ones + PRIOR) / (zeros + PRIOR)).astype(np.float32)
+
+
 def _meanings() -> tuple[np.ndarray, np.ndarray]:
-    """How many 0s and 1s each of the 256 states of a place stands for: exactly up to six, then by total and odds."""
-    few = np.array([(total - ones, ones) for total in range(7) for ones in range(total + 1)], float)
-    totals = np.repeat([10.0, 32.0, 200.0], STEPS)
-    share = 1 / (1 + np.exp(-np.tile(np.linspace(-SPREAD, SPREAD, STEPS), 3)))
+    """How many 0s and 1s each of the 64 states of a place stands for: exactly up to three, then by total and odds."""
+    few = np.array([(total - ones, ones) for total in range(4) for ones in range(total + 1)], float)
+    totals = np.repeat(TOTALS, STEPS)
+    share = 1 / (1 + np.exp(-np.concatenate([np.linspace(-s, s, STEPS) for s in SPREADS])))
     ones = np.clip((totals + 2 * PRIOR) * share - PRIOR, 0, totals)
     return np.concatenate([few[:, 0], totals - ones]), np.concatenate([few[:, 1], ones])
 
 
-def _log_odds(zeros: np.ndarray, ones: np.ndarray) -> np.ndarray:
-    return np.log((np.maximum(ones, 0) + PRIOR) / (np.maximum(zeros, 0) + PRIOR)).astype(np.float32)
+#: Places seen more than three times: the least totals of the groups after the first, what a group's total counts as, and its log odds.
+STEPS, GROUPS = 18, [12, 64]
+TOTALS = [7.0, 28.0, 300.0]
+SPREADS = np.array([3.4, 5.0, 8.0])
+ZEROS, ONES = _meanings()
+ODDS, LEVEL = _log_odds(ZEROS, ONES), np.searchsorted([0.5, 3.5, 31.5], ZEROS + ONES)
+STATE_BITS = 6
+#: A cell is a combination of the predictors' states and the bit that follows.
+CELLS = 2 << STATE_BITS * INPUTS
+GATES = 4 ** INPUTS
+#: Steps that are counted at once. The states that predict are renewed whenever there are four times as many steps.
+STEPS_AT_ONCE, STEPS_AT_FIRST = 1 << 20, 1 << 12
 
 
-def _levels(seen: np.ndarray) -> np.ndarray:
-    return np.searchsorted([0.5, 3.5, 31.5], seen)
+def _nearest(zeros: np.ndarray, ones: np.ndarray) -> np.ndarray:
+    total = zeros + ones
+    group = np.searchsorted(GROUPS, total, side="right")
+    odds = np.clip(_log_odds(zeros, ones) / SPREADS[group], -1, 1)
+    many = 10 + STEPS * group + np.rint((odds + 1) * (STEPS - 1) / 2)
+    return np.where(total <= 3, total * (total + 1) // 2 + ones, many).astype(np.uint8)
 
 
-STEPS, SPREAD = 76, 9.5
-ZEROS, ONES = _meanings()
-ODDS, LEVEL = _log_odds(ZEROS, ONES), _levels(ZEROS + ONES)
-#: The same without one 0, and then without one 1.
-ODDS_WITHOUT = np.concatenate([_log_odds(ZEROS - 1, ONES), _log_odds(ZEROS, ONES - 1)])
-LEVEL_WITHOUT = _levels(ZEROS + ONES - 1)
-GATES = 16
+#: The states of all counts below 256.
+SMALL = _nearest(*np.divmod(np.arange(1 << 16), 256))
 
 
 def states(zeros: np.ndarray, ones: np.ndarray) -> np.ndarray:
-    """The state, one byte, that comes nearest to the counts of each place."""
-    total = zeros + ones
-    odds = np.clip(_log_odds(zeros, ones) / SPREAD, -1, 1)
-    many = 28 + STEPS * np.searchsorted([16, 64], total, side="right") + np.rint((odds + 1) * (STEPS - 1) / 2)
-    return np.where(total <= 6, total * (total + 1) // 2 + ones, many).astype(np.uint8)
+    """The state that comes nearest to the counts of each place."""
+    found = SMALL.take((zeros & 255) << 8 | ones & 255)
+    large = np.flatnonzero((zeros | ones) > 255)
+    found[large] = _nearest(zeros[large], ones[large])
+    return found
 
 
 class Paths:
-    """For every byte after every other, its path in a binary tree; ``pairs`` counts them as 256 * before + byte."""
+    """For every byte after every other, its path in a binary tree; ``pairs`` counts them as 256 * before + byte.
+
+    A step is twice the place of its node, relative to a context's place, plus its bit. The 16 most frequent
+    nodes of a tree are neighbours, so that most steps of a byte find their places together in memory.
+    """
 
     def __init__(self, pairs: np.ndarray, table_bits: int):
         self.table_bits = table_bits
-        nodes, bits, self.lengths = [], [], np.zeros(1 << 16, np.int64)
+        rank = np.arange(256, dtype=np.uint64)
+        place = (_hash(rank >> np.uint64(4)) >> np.uint64(64 - table_bits)).astype(np.int64) & -16 | np.arange(256) & 15
+        steps, self.lengths = [], np.zeros(1 << 16, np.int64)
         for before, counts in enumerate(pairs.reshape(256, 256)):
             least = 1 + int(counts.sum()) // (1 << 14)  # keeps the paths of rare bytes short
             heap = [(int(n) + least, k) for k, n in enumerate(counts)]
@@ -117,13 +140,12 @@ class Paths:
                 at, length = byte, 0
                 while at in above:
                     at, bit = above[at]
-                    nodes.append(before << 9 | at)
-                    bits.append(bit)
+                    steps.append(510 - at << 1 | bit)
                     length += 1
                 self.lengths[before << 8 | byte] = length
         self.first = np.cumsum(self.lengths) - self.lengths
-        self.bits = np.array(bits, np.uint8)
-        self.nodes = (_hash(np.array(nodes, np.uint64)) >> np.uint64(64 - table_bits)).astype(np.int32)
+        steps = np.array(steps)
+        self.steps = place[steps >> 1] << 1 | steps & 1
 
 
 @dataclass
@@ -159,106 +181,162 @@ def stretches(texts: list[list[bytes]]) -> Iterator[list[bytes]]:
         yield group
 
 
+def _openings(stretch: list[bytes]) -> np.ndarray:
+    return np.cumsum([0, *map(len, stretch[:-1])])
+
+
 def pair_bytes(stretch: list[bytes]) -> np.ndarray:
     """Every byte with the one before it; a text begins as if after a space."""
-    pairs = np.frombuffer(b"".join(stretch), np.uint8).astype(np.int64)
-    before = np.concatenate([[SPACE], pairs[:-1]])
-    before[before == END] = SPACE
-    return before << 8 | pairs
+    joined = b" ".join([b"", b"".join(stretch)])
+    pairs = np.ndarray(len(joined) - 1, ">u2", joined, 0, (1,)).astype(np.int64)
+    opening = _openings(stretch)
+    pairs[opening] = pairs[opening] & 255 | SPACE << 8
+    return pairs
 
 
-def code(stretch: list[bytes]) -> Coded:
-    pairs = pair_bytes(stretch)
-    data = pairs & 255
-    wide = data.astype(np.uint64)
+def code(stretch: list[bytes], table_bits: int) -> Coded:
+    pairs, opening = pair_bytes(stretch), _openings(stretch)
+    joined = b"".join([bytes(8), *stretch])
+    data = np.frombuffer(joined, np.uint8, offset=8)
     ends = np.flatnonzero((data == SPACE) | (data == END))
     starts = np.concatenate([[0], ends[:-1] + 1])
     lengths = np.diff(starts, append=len(data))
-    opening = np.cumsum([0, *map(len, stretch[:-1])])
-    past = np.zeros(len(data), np.uint64)
-    for back in range(1, max(ORDERS) + 1):
-        past[back:] |= wide[:-back] << np.uint64(8 * back - 8)
+    # The eight bytes before each, the last one in the highest bits.
+    past = np.ndarray(len(data), "<u8", joined, 0, (1,)).copy()
     for place in range(max(ORDERS)):  # the first bytes of a text have fewer before them
         at = opening + place
-        past[at[at < len(data)]] &= np.uint64((1 << 8 * place) - 1)
-    contexts = np.empty((INPUTS, len(data)), np.uint64)
+        past[at[at < len(data)]] &= np.uint64((1 << 64) - (1 << 64 - 8 * place))
+    contexts = np.empty((len(data), INPUTS + 1), np.int64)
+    down = np.uint64(64 - table_bits)
     for k, order in enumerate(ORDERS):
-        contexts[k] = (past & np.uint64((1 << 8 * order) - 1)) + np.uint64(order << 56)
+        contexts[:, k] = ((past >> np.uint64(64 - 8 * order)) * MIXER) >> down
     # The word so far: differences of running sums of byte times power, brought to the same power.
-    power, inverse = _powers(len(data).bit_length())
-    summed = np.concatenate([np.zeros(1, np.uint64), np.cumsum((wide + np.uint64(1)) * power[:len(data)])])
-    whole = (summed[ends] - summed[starts]) * inverse[starts]
+    power, inverse = _powers(max(len(data).bit_length(), 18))
+    summed = np.zeros(len(data) + 1, np.uint64)
+    np.cumsum((data + np.uint64(1)) * power[:len(data)], out=summed[1:])
+    begun, back = summed[starts], inverse[starts]
+    whole = (summed[ends] - begun) * back
     last = np.concatenate([np.zeros(1, np.uint64), _hash(whole[:-1])])
     last[np.searchsorted(starts, opening)] = 0
-    contexts[-1] = (summed[:-1] - np.repeat(summed[starts], lengths)) * np.repeat(inverse[starts], lengths) + np.repeat(last, lengths)
-    return Coded(pairs, starts, whole, _hash(contexts))
+    so_far = summed[:-1] * np.repeat(back, lengths)
+    so_far += np.repeat(last - begun * back, lengths)
+    contexts[:, INPUTS - 1] = (so_far * MIXER) >> down
+    contexts <<= 1
+    return Coded(pairs, starts, whole, contexts)
 
 
-def _steps(coded: Coded, paths: Paths) -> Iterator[tuple[slice, np.ndarray, np.ndarray, list[np.ndarray]]]:
-    """For each part of the bytes: where their steps begin, the steps' bits, and their places in every predictor's table."""
+def _steps(coded: Coded, paths: Paths) -> Iterator[tuple[int, np.ndarray, list[np.ndarray]]]:
+    """For each part of the bytes: its beginning, where their steps begin, and twice the steps' places in every table plus their bits."""
     for k in range(0, len(coded.pairs), BYTES_AT_ONCE):
-        part = slice(k, k + BYTES_AT_ONCE)
-        pairs = coded.pairs[part]
-        lengths = paths.lengths[pairs]
+        pairs, rows = coded.pairs[k:k + BYTES_AT_ONCE], coded.contexts[k:k + BYTES_AT_ONCE]
+        lengths = paths.lengths.take(pairs)
         begin = np.cumsum(lengths) - lengths
-        at = np.repeat(paths.first[pairs] - begin, lengths)
-        at += np.arange(len(at))
-        nodes = paths.nodes.take(at)
-        contexts = (coded.contexts[:, part] >> np.uint64(64 - paths.table_bits)).astype(np.int64)
-        yield part, begin, paths.bits.take(at), [np.repeat(c, lengths) ^ nodes for c in contexts]
+        rows[:, INPUTS] = paths.first.take(pairs) - begin
+        rows = np.repeat(rows, lengths, axis=0)
+        steps = paths.steps.take(rows[:, INPUTS] + np.arange(len(rows)))
+        yield k, begin, [rows[:, n] ^ steps for n in range(INPUTS)]
 
 
-def count_bits(coded: Coded, paths: Paths, counts: np.ndarray) -> None:
-    """Add to the counts how often each place sees a 0 and a 1."""
-    for _, _, bits, places in _steps(coded, paths):
-        for k in range(INPUTS):
-            np.add.at(counts[k], 2 * places[k] + bits, np.uint32(1))
+def _cells(places: list[np.ndarray], tables: np.ndarray) -> np.ndarray:
+    """The cell of each step: the states of its places, then its bit."""
+    cells = (places[0] & 1).astype(np.int32)
+    for k in range(INPUTS):
+        cells |= tables[k].take(places[k] >> 1).astype(np.int32) << (1 + STATE_BITS * k)
+    return cells
+
+
+def _states_of(cells: np.ndarray) -> list[np.ndarray]:
+    return [cells >> 1 + STATE_BITS * k & (1 << STATE_BITS) - 1 for k in range(INPUTS)]
+
+
+def _gates(found: list[np.ndarray]) -> np.ndarray:
+    """Which weights serve a cell: how often the place of each predictor was seen, in four levels."""
+    return sum(LEVEL[s] << 2 * k for k, s in enumerate(found))
 
 
 def equal_weights() -> np.ndarray:
     """The weights to begin with, a column for each gate."""
-    return np.full((INPUTS, GATES), 1.0 / INPUTS, np.float32)
-
-
-def learn_weights(coded: Coded, paths: Paths, tables: np.ndarray, weights: np.ndarray) -> None:
-    """Correct the weights online; each step is left out of the counts that predict it, as if it were new."""
-    for _, _, bits, places in _steps(coded, paths):
-        seen = [tables[k].take(places[k]) for k in range(INPUTS)]
-        gate = 4 * LEVEL_WITHOUT.take(seen[-1]) + LEVEL_WITHOUT.take(seen[-2])
-        own = bits.astype(np.int64) << 8
-        inputs = [ODDS_WITHOUT.take(own + s) for s in seen]
-        odds = np.zeros(len(bits), np.float32)
-        for k in range(INPUTS):
-            odds += weights[k].take(gate) * inputs[k]
-        error = bits - 1 / (1 + np.exp(-odds))
-        total = np.maximum(np.bincount(gate, minlength=GATES), 100)
-        for k in range(INPUTS):
-            weights[k] += RATE * np.bincount(gate, error * inputs[k], GATES) / total
-
-
-def score_words(coded: Coded, paths: Paths, tables: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    return np.full((INPUTS, GATES), 1.0 / INPUTS)
+
+
+def correct_weights(weights: np.ndarray, seen: np.ndarray) -> None:
+    """Correct the weights by how often each cell was seen."""
+    cells = np.flatnonzero(seen)
+    n, bits, found = seen[cells], cells & 1, _states_of(cells)
+    gate, inputs = _gates(found), [ODDS[s] for s in found]
+    guess = 1 / (1 + np.exp(-sum(weights[k][gate] * inputs[k] for k in range(INPUTS))))
+    size = sum(np.abs(x) for x in inputs)
+    for k in range(INPUTS):
+        bend = np.bincount(gate, n * guess * (1 - guess) * np.abs(inputs[k]) * size, GATES)
+        weights[k] += RATE * np.bincount(gate, n * (bits - guess) * inputs[k], GATES) / (bend + 100)
+
+
+class Learner:
+    """Counts and weights learned from text: what comes is first predicted from what was counted before, then counted."""
+
+    def __init__(self, paths: Paths):
+        self.paths, self.weights = paths, equal_weights()
+        self.counts = np.zeros((INPUTS, 2 << paths.table_bits), np.uint32)
+        self.tables = np.zeros((INPUTS, 1 << paths.table_bits), np.uint8)
+        self.waiting: list[list[np.ndarray]] = []
+        self.steps = self.counted = self.renewed = 0
+
+    def learn(self, coded: Coded) -> None:
+        for _, _, places in _steps(coded, self.paths):
+            self.waiting.append([_cells(places, self.tables), *(x.astype(np.uint32) for x in places)])
+            self.steps += len(places[0])
+            if self.steps >= min(max(4 * self.renewed, STEPS_AT_FIRST), self.counted + STEPS_AT_ONCE):
+                self.count()
+
+    def count(self) -> None:
+        """Learn from the steps that wait; sorted, they reach the large tables in order."""
+        if not self.waiting:
+            return
+        cells, *places = map(np.concatenate, zip(*self.waiting))
+        correct_weights(self.weights, np.bincount(cells, minlength=CELLS))
+        for counts, found in zip(self.counts, places):
+            found.sort()
+            np.add.at(counts, found.astype(np.int64), np.uint32(1))
+        self.waiting, self.counted = [], self.steps
+        if self.steps >= 4 * self.renewed:
+            for piece, table in zip(self.counts.reshape(-1, PIECE), self.tables.reshape(-1, PIECE // 2)):
+                if piece.any():
+                    table[:] = states(piece[0::2], piece[1::2])
+            self.renewed = self.steps
+
+
+def cell_costs(weights: np.ndarray) -> np.ndarray:
+    """Log10 probability of the bit of every cell, given its states."""
+    cells = np.arange(CELLS)
+    found = _states_of(cells)
+    gate = _gates(found)
+    odds = sum(weights[k][gate] * ODDS[s] for k, s in enumerate(found))
+    return (-np.log1p(np.exp(np.clip(odds, -14, 14) * (1 - 2 * (cells & 1)))) / math.log(10)).astype(np.float32)
+
+
+def score_words(coded: Coded, paths: Paths, tables: np.ndarray, costs: np.ndarray) -> np.ndarray:
     """Log10 probability of each word and end, given the text before it."""
-    weighted = [(weights[k][:, None] * ODDS).ravel() for k in range(INPUTS)]
-    by_byte = np.empty(len(coded.pairs))
-    for part, begin, bits, places in _steps(coded, paths):
-        seen = [tables[k].take(places[k]) for k in range(INPUTS)]
-        gate = (4 * LEVEL.take(seen[-1]) + LEVEL.take(seen[-2])) << 8
-        odds = np.zeros(len(bits), np.float32)
-        for k in range(INPUTS):
-            odds += weighted[k].take(gate + seen[k])
-        np.clip(odds, -14, 14, out=odds)
-        odds *= 1 - 2 * bits.astype(np.float32)
-        by_byte[part] = np.add.reduceat(np.log1p(np.exp(odds)), begin)
-    return -np.add.reduceat(by_byte, coded.starts) / math.log(10)
-
-
-def score_texts(texts: list[list[bytes]], paths: Paths, tables: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    scores = np.zeros(len(coded.starts))
+    for k, begin, places in _steps(coded, paths):
+        # A part may begin within a word.
+        first, last = np.searchsorted(coded.starts, [k, k + len(begin)])
+        own = coded.starts[first:last] - k
+        if not len(own) or own[0]:
+            first, own = first - 1, np.concatenate([[0], own])
+        scores[first:last] += np.add.reduceat(costs.take(_cells(places, tables)), begin[own])
+    return scores
+
+
+def score_texts(texts: list[list[bytes]], paths: Paths, tables: np.ndarray, costs: np.ndarray) -> np.ndarray:
     """Log10 probability of each text; words that it had before are likelier than the predictors say."""
-    coded = [code(stretch) for stretch in stretches(texts)]
-    new = np.concatenate([score_words(c, paths, tables, weights) for c in coded])
+    found = []
+    for stretch in stretches(texts):
+        coded = code(stretch, paths.table_bits)
+        found.append((score_words(coded, paths, tables, costs), coded.words))
+    new, words = map(np.concatenate, zip(*found))
     sizes = np.array([len(words) + 1 for words in texts])
     first = np.cumsum(sizes) - sizes
-    words = np.concatenate([c.words for c in coded]) ^ np.repeat(_hash(np.arange(1, len(texts) + 1, dtype=np.uint64)), sizes)
+    words = words ^ np.repeat(_hash(np.arange(1, len(texts) + 1, dtype=np.uint64)), sizes)
     # The place of each word among its equals in the text.
     order = np.argsort(words, kind="stable")
     begins = np.flatnonzero(np.diff(words[order], prepend=~words[order[:1]]))
@@ -293,15 +371,21 @@ def fit_paths(texts: DataFrame) -> tuple[Paths, int]:
     return Paths(pairs, min(max(size.bit_length() - 4, TABLE_BITS[0]), TABLE_BITS[1])), size
 
 
-def fit_tables(texts: DataFrame, paths: Paths) -> np.ndarray:
-    """The states of all places after the training texts. Tasks pass on whole tables in pieces; their size does not depend on the texts."""
+def fit_model(texts: DataFrame, paths: Paths) -> tuple[np.ndarray, np.ndarray]:
+    """The states of all places after the training texts, and the cells' costs by the mean of the weights that the tasks learn.
+
+    Tasks pass on whole tables in pieces; their size does not depend on the texts.
+    """
     size = 1 << paths.table_bits
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros((INPUTS, 2 * size), np.uint32)
+        learner = Learner(paths)
         for stretch in _texts(batches):
-            count_bits(code(stretch), paths, counts)
-        for k, piece in enumerate(counts.reshape(-1, PIECE)):
+            learner.learn(code(stretch, paths.table_bits))
+        learner.count()
+        # Thousandths, so that the sum does not depend on the order of the tasks.
+        weights = np.rint(np.append(learner.weights, 1) * 1000 * learner.steps).astype(np.int64)
+        for k, piece in [(WEIGHTS, weights), *enumerate(learner.counts.reshape(-1, PIECE))]:
             if piece.any():
                 yield pa.record_batch([pa.array([k], pa.int32()), pa.array([zlib.compress(piece.tobytes(), 1)], pa.binary())], names=["piece", "counts"])
 
@@ -309,34 +393,20 @@ def fit_tables(texts: DataFrame, paths: Paths) -> np.ndarray:
         total: dict[int, np.ndarray] = {}
         for batch in batches:
             for k, counts in zip(batch["piece"], batch["counts"]):
-                total[k] = total.get(k, 0) + np.frombuffer(zlib.decompress(counts), np.uint32).astype(np.int64)
-        yield pd.DataFrame({"piece": list(total), "states": [states(x[0::2], x[1::2]).tobytes() for x in total.values()]})
-
-    tables = np.zeros((INPUTS * 2 * size // PIECE, PIECE // 2), np.uint8)
-    for r in texts.mapInArrow(count, "piece int, counts binary").repartition("piece").mapInPandas(add, "piece int, states binary").collect():
-        tables[r["piece"]] = np.frombuffer(r["states"], np.uint8)
-    return tables.reshape(INPUTS, size)
-
-
-def fit_weights(texts: DataFrame, model: Broadcast) -> np.ndarray:
-    """The mean of the weights that the tasks learn, by the bytes they learn from."""
-
-    def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        own, n = equal_weights(), 0
-        for stretch in _texts(batches):
-            coded = code(stretch)
-            learn_weights(coded, *model.value, own)
-            n += len(coded.pairs)
-        yield pa.record_batch([pa.array(np.arange(own.size), pa.int32()), pa.array(own.ravel().astype(float)), pa.array(np.full(own.size, float(n)))], names=["at", "weight", "n"])
+                total[k] = total.get(k, 0) + np.frombuffer(zlib.decompress(counts), np.int64 if k == WEIGHTS else np.uint32).astype(np.int64)
+        yield pd.DataFrame({"piece": list(total), "sums": [(x if k == WEIGHTS else states(x[0::2], x[1::2])).tobytes() for k, x in total.items()]})
 
-    learned = texts.mapInArrow(learn, "at int, weight double, n double").groupBy("at").agg(F.try_divide(F.sum(F.col("weight") * F.col("n")), F.sum("n")).alias("weight"))
-    weights = equal_weights()
-    for r in learned.filter("weight IS NOT NULL").collect():
-        weights.flat[r["at"]] = r["weight"]
-    return weights
+    tables, weights = np.zeros((INPUTS * 2 * size // PIECE, PIECE // 2), np.uint8), equal_weights()
+    for r in texts.mapInArrow(count, "piece int, counts binary").repartition("piece").mapInPandas(add, "piece int, sums binary").collect():
+        if r["piece"] == WEIGHTS:
+            *sums, steps = np.frombuffer(r["sums"], np.int64)
+            weights = np.reshape(sums, weights.shape) / steps
+        else:
+            tables[r["piece"]] = np.frombuffer(r["sums"], np.uint8)
+    return tables.reshape(INPUTS, size), cell_costs(weights)
 
 
-def _blocks(docs: DataFrame, model: Broadcast, weights: np.ndarray) -> DataFrame:
+def _blocks(docs: DataFrame, model: Broadcast) -> DataFrame:
     """Documents ``id, held_out, text`` as word numbers within their block, and the blocks' words.
 
     A row with a ``word`` is a word of a block with its count in training documents;
@@ -373,7 +443,7 @@ def _blocks(docs: DataFrame, model: Broadcast, weights: np.ndarray) -> DataFrame
                 n = len(part)
                 yield pa.record_batch(
                     [pa.array(np.full(n, task << 24 | block), pa.int64()), part.column(0), part.column(1), pa.array([len(t or b"") for t in part.column(2).to_pylist()], pa.int64()),
-                     pa.array(score_texts(texts, *model.value, weights)),
+                     pa.array(score_texts(texts, *model.value)),
                      pa.array([x.tobytes() for x in numbers], pa.binary()), pa.array([x.tobytes() for x in counts], pa.binary()),
                      pa.nulls(n, pa.binary()), pa.nulls(n, pa.int32()), pa.nulls(n, pa.int64())], names=names)
                 if len(number) >= BLOCK_WORDS:
@@ -402,9 +472,8 @@ def score_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     training = rows.filter("NOT held_out").select("text")
     paths, size = fit_paths(training)
     training = training.coalesce(1 + size // TASK_BYTES)
-    model = spark.sparkContext.broadcast((paths, fit_tables(training, paths)))
-    weights = fit_weights(training, model)
-    in_blocks = write_table(_blocks(rows, model, weights).withColumn("is_word", F.col("word").isNotNull().cast("int")), f"{folder}/blocks", ["is_word"]).filter("is_word = 1")
+    model = spark.sparkContext.broadcast((paths, *fit_model(training, paths)))
+    in_blocks = write_table(_blocks(rows, model).withColumn("is_word", F.col("word").isNotNull().cast("int")), f"{folder}/blocks", ["is_word"]).filter("is_word = 1")
     documents = spark.read.schema(in_blocks.schema).parquet(f"{folder}/blocks").filter("is_word = 0")
     counted = write_table(in_blocks.groupBy("word").agg(F.sum("n").alias("n")), f"{folder}/words")
     sums = counted.agg(F.sum("n"), F.count_if(F.col("n") > 0), F.count("*")).first()

@@ -3,6 +3,7 @@
 import datetime
 import random
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -172,6 +173,26 @@ def test_known_words_score_by_the_words_before_them(spark):
     assert found[100]["base_score"] == pytest.approx(found[101]["base_score"]) and found[100]["score"] > found[101]["score"] + 10
 
 
+def test_one_pass_counts_every_step_and_learns_weights(monkeypatch):
+    monkeypatch.setattr(context_mixing, "STEPS_AT_ONCE", 5000)
+    pick = random.Random(4)
+    texts = [[pick.choice([b"red", b"blue", b"green", b"fox"]) for _ in range(50)] for _ in range(80)]
+    stretches = list(context_mixing.stretches(texts))
+    pairs = sum(np.bincount(context_mixing.pair_bytes(s), minlength=1 << 16) for s in stretches)
+    paths = context_mixing.Paths(pairs, 16)
+    learner = context_mixing.Learner(paths)
+    for stretch in stretches:
+        learner.learn(context_mixing.code(stretch, 16))
+    learner.count()
+    assert (learner.counts.sum(axis=1) == pairs @ paths.lengths).all() and not np.allclose(learner.weights, context_mixing.equal_weights())
+    costs = context_mixing.cell_costs(learner.weights)
+    assert np.allclose(10.0 ** costs[0::2] + 10.0 ** costs[1::2], 1, atol=1e-5)
+    # Cutting a stretch within words changes no score.
+    whole = context_mixing.score_texts(texts, paths, learner.tables, costs)
+    monkeypatch.setattr(context_mixing, "BYTES_AT_ONCE", 7)
+    assert np.allclose(context_mixing.score_texts(texts, paths, learner.tables, costs), whole, atol=1e-3)
+
+
 def test_long_text_is_cut_between_words_and_ends_once(monkeypatch):
     monkeypatch.setattr(context_mixing, "WORDS_AT_ONCE", 2)
     assert [b"".join(s) for s in context_mixing.stretches([[b"a", b"b", b"c", b"d"], [], [b"e"]])] == [b"a b c d \n\ne \n"]
